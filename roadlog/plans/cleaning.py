@@ -17,6 +17,7 @@ from roadlog.functions import (day_part, month_name, pack_clean, parse_date, par
                                time_12h, year_month)
 from roadlog.operators.coords import with_coord_flags
 from roadlog.operators.dedup import duplicate_rows, keep_first
+from roadlog.plans import sql_parts as _q
 from roadlog.session import run_dir
 from roadlog.sources import landed
 from roadlog.sources.csv_io import write_csv
@@ -180,3 +181,81 @@ def flag_missing_coords(spark: SparkSession, root: str) -> DataFrame:
 def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
     """The earliest delivered row of each crash, all 31 columns."""
     return keep_first(landed.crashes(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SECS = _q.seconds("crash_time")
+
+
+def _time_features_sql(src: str) -> str:
+    return f"SELECT *, {_q.ts('crash_date')} AS ts, {_SECS} AS secs FROM {src}"
+
+
+def _features_sql(src: str) -> str:
+    return f"""
+SELECT *, {_q.ym('ts')} AS crash_date_YM, strftime(ts, '%B') AS crash_date_Month,
+       CASE WHEN secs IS NOT NULL THEN {_q.hms('secs')} END AS time_text,
+       CASE WHEN secs IS NOT NULL THEN printf('%02d:%02d %s',
+            CASE WHEN (secs // 3600) % 12 = 0 THEN 12 ELSE (secs // 3600) % 12 END,
+            (secs % 3600) // 60, CASE WHEN secs // 3600 < 12 THEN 'AM' ELSE 'PM' END) END AS t12,
+       {_q.day_part('secs // 3600')} AS part,
+       CASE WHEN secs IS NULL THEN NULL WHEN secs // 3600 >= 23 OR secs // 3600 <= 6 THEN 'Night'
+            ELSE 'Morning' END AS part_written,
+       {_q.number('latitude')} AS lat_num, {_q.number('longitude')} AS lon_num,
+       {_q.flag()} AS flagged
+FROM ({_time_features_sql(src)})
+"""
+
+
+def _notebook_list(cols) -> str:
+    items = ", ".join(cols)
+    lst = f"list_filter([{items}], lambda x: x IS NOT NULL AND x NOT IN ('', 'Unspecified', 'unspecified', 'nan'))"
+    return _q.first_seen(lst)
+
+
+MONTHLY_COUNTS_SQL = f"""
+WITH d AS (SELECT {_q.ts('crash_date')} AS ts FROM ({_q.FIRST_CRASHES}))
+SELECT {_q.ym('ts')} AS crash_date_YM, strftime(ts, '%B') AS crash_date_Month, count(*) AS n_crashes
+FROM d WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+CLEAN_CRASHES_SQL = f"""
+WITH f AS ({_features_sql('(' + _q.FIRST_CRASHES + ')')})
+SELECT ts AS crash_date, crash_date_YM, crash_date_Month, t12 AS crash_time_fmat_12hr,
+       part AS hour_classification, time_text AS crash_time, borough, zip_code, location,
+       on_street_name, off_street_name, cross_street_name, {', '.join(schemas.COUNT_COLUMNS)},
+       collision_id, flagged AS flag_orig_latlong_missing, lat_num AS Lat_x, lon_num AS Lon_y,
+       {_notebook_list(schemas.FACTOR_COLUMNS)} AS combined_contributing_factors,
+       {_notebook_list(schemas.VEHICLE_TYPE_COLUMNS)} AS combined_vehicle_types
+FROM f WHERE NOT flagged
+"""
+
+COORDINATE_REJECTS_SQL = f"""
+SELECT collision_id, latitude, longitude, borough, zip_code, on_street_name, off_street_name,
+       cross_street_name, true AS flag_orig_latlong_missing
+FROM ({_q.FIRST_CRASHES}) WHERE {_q.flag()}
+"""
+
+USABLE_COUNTS_SQL = f"""
+SELECT count(*) AS total, count(*) FILTER (WHERE {_q.flag()}) AS rejected,
+       count(*) FILTER (WHERE NOT {_q.flag()}) AS usable
+FROM ({_q.FIRST_CRASHES})
+"""
+
+CRASH_TIME_FEATURES_SQL = f"""
+WITH f AS ({_features_sql('(SELECT DISTINCT ON (_seq) * FROM crashes)')})
+SELECT _seq, collision_id, ts AS crash_date, crash_date_YM, crash_date_Month, time_text AS crash_time,
+       t12 AS crash_time_fmat_12hr, part AS hour_classification,
+       part_written AS hour_classification_as_written
+FROM f
+"""
+
+FLAG_MISSING_COORDS_SQL = f"""
+WITH f AS ({_features_sql('(SELECT DISTINCT ON (_seq) * FROM crashes)')})
+SELECT _seq, collision_id, lat_num AS latitude_num, lon_num AS longitude_num, flagged AS flag,
+       CASE WHEN NOT flagged THEN lat_num END AS Lat_x, CASE WHEN NOT flagged THEN lon_num END AS Lon_y
+FROM f
+"""
+
+DEDUP_KEEP_FIRST_SQL = _q.FIRST_CRASHES

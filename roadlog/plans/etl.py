@@ -29,6 +29,7 @@ from roadlog.functions import combine_to_string, composite_key, parse_date, sent
 from roadlog.operators.columns import drop_columns, rename_columns
 from roadlog.operators.dedup import duplicate_rows, keep_first, keep_last, page_duplicate_audit
 from roadlog.operators.joins import attach_children, key_violations, require_unique
+from roadlog.plans import sql_parts as _q
 from roadlog.session import log_dir, new_run_id, run_dir
 from roadlog.sources import landed
 from roadlog.sources.audit_log import append_audit
@@ -281,3 +282,91 @@ def wide_table_csv_readback(spark: SparkSession, root: str) -> DataFrame:
     from roadlog.sources.csv_io import read_csv
     etl = etl_from_root(spark, root)
     return read_csv(spark, f"{etl.folder}/final_collision_data")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CRASH_KEEP = [c for c in schemas.CRASH_COLUMNS if c not in CRASH_DROPPED and c != "crash_date"]
+_FACTORS = _q.etl_factor_list(schemas.FACTOR_COLUMNS)
+
+TRANSFORM_CRASHES_SQL = f"""
+WITH last AS ({_q.LAST_CRASHES}),
+f AS (SELECT *, {_FACTORS} AS fl FROM last)
+SELECT {_q.ts('crash_date')} AS crash_date, {', '.join(_CRASH_KEEP)},
+       array_to_string({_q.first_seen('fl')}, ', ') AS event_collision_factors
+FROM f
+"""
+
+_VEHICLE_OUT = ["unique_id", "collision_id", *[c for c in schemas.VEHICLE_COLUMNS
+                if c not in ("unique_id", "collision_id", "crash_date", "crash_time",
+                             "contributing_factor_1", "contributing_factor_2")]]
+_VEHICLE_ROWS = f"""
+SELECT {', '.join(_VEHICLE_OUT)},
+       contributing_factor_1 AS vehicle_contributing_factor_1,
+       contributing_factor_2 AS vehicle_contributing_factor_2,
+       concat(coalesce(collision_id, 'nan'), '_', coalesce(unique_id, 'nan')) AS merge_key_vehicle,
+       _seq
+FROM vehicles
+"""
+
+TRANSFORM_VEHICLES_SQL = f"""
+SELECT * EXCLUDE (_seq) FROM ({_VEHICLE_ROWS})
+QUALIFY row_number() OVER (PARTITION BY merge_key_vehicle ORDER BY _seq) = 1
+"""
+
+VEHICLE_DUPLICATES_SQL = f"""
+SELECT * EXCLUDE (_seq) FROM ({_VEHICLE_ROWS})
+QUALIFY count(*) OVER (PARTITION BY merge_key_vehicle) > 1
+"""
+
+_PERSON_OUT = [c for c in schemas.PERSON_COLUMNS if c not in ("crash_date", "crash_time")]
+_PERSON_SELECT = ", ".join(
+    f"{c} AS person_{c}" if c.startswith("contributing_factor") else c for c in _PERSON_OUT)
+
+TRANSFORM_PERSONS_SQL = f"""
+SELECT {_PERSON_SELECT},
+       concat(coalesce(collision_id, 'nan'), '_',
+              CASE WHEN vehicle_id IS NULL OR {_q.strip('vehicle_id')} = '' THEN 'NULL'
+                   ELSE vehicle_id END) AS merge_key_person
+FROM persons
+"""
+
+CRASH_VEHICLE_MERGE_SQL = f"""
+WITH tc AS ({TRANSFORM_CRASHES_SQL}), tv AS ({TRANSFORM_VEHICLES_SQL})
+SELECT tc.*, tv.* EXCLUDE (collision_id, merge_key_vehicle),
+       concat(coalesce(tc.collision_id, 'nan'), '_',
+              CASE WHEN tv.unique_id IS NULL OR {_q.strip('tv.unique_id')} = '' THEN 'NULL'
+                   ELSE tv.unique_id END) AS merge_key_vehicle
+FROM tc LEFT JOIN tv ON tc.collision_id IS NOT DISTINCT FROM tv.collision_id
+"""
+
+COLLISION_WIDE_TABLE_SQL = f"""
+WITH cvm AS ({CRASH_VEHICLE_MERGE_SQL}), tp AS ({TRANSFORM_PERSONS_SQL})
+SELECT cvm.*, tp.unique_id AS unique_id_person, tp.collision_id AS collision_id_person,
+       tp.person_id, tp.person_type, tp.vehicle_id AS vehicle_id_person,
+       tp.* EXCLUDE (unique_id, collision_id, person_id, person_type, vehicle_id)
+FROM cvm LEFT JOIN tp ON cvm.merge_key_vehicle = tp.merge_key_person
+"""
+
+LOOKUP_BY_KEY_SQL = f"SELECT * FROM ({COLLISION_WIDE_TABLE_SQL}) WHERE collision_id = '3876543'"
+
+JOIN_KEY_VIOLATIONS_SQL = f"""
+WITH tc AS ({TRANSFORM_CRASHES_SQL}), cvm AS ({CRASH_VEHICLE_MERGE_SQL})
+SELECT 'crash_vehicle' AS join_name, collision_id AS key_value, count(*) AS copies
+FROM tc GROUP BY collision_id HAVING count(*) > 1
+UNION ALL
+SELECT 'vehicle_person', merge_key_vehicle, count(*) FROM cvm
+GROUP BY merge_key_vehicle HAVING count(*) > 1
+"""
+
+WIDE_TABLE_DROPPED_PERSONS_SQL = f"""
+WITH tc AS ({TRANSFORM_CRASHES_SQL}), cvm AS ({CRASH_VEHICLE_MERGE_SQL}),
+tp AS ({TRANSFORM_PERSONS_SQL})
+SELECT unique_id, collision_id, vehicle_id, merge_key_person,
+       CASE WHEN collision_id IS NULL
+                 OR collision_id NOT IN (SELECT collision_id FROM tc WHERE collision_id IS NOT NULL)
+            THEN 'no_crash'
+            WHEN merge_key_person LIKE '%\\_NULL' ESCAPE '\\' THEN 'no_vehicle_id'
+            ELSE 'unknown_vehicle' END AS reason
+FROM tp WHERE merge_key_person NOT IN (SELECT merge_key_vehicle FROM cvm)
+"""
