@@ -11,6 +11,7 @@ from roadlog.functions import parse_date, parse_digits, parse_number, parse_time
 from roadlog.operators.dedup import duplicate_rows, keep_last, page_duplicate_audit, page_duplicate_flags
 from roadlog.operators.joins import already_seen
 from roadlog.operators.ordering import head_rows as first_rows
+from roadlog.plans import sql_parts as _q
 from roadlog.session import log_dir, new_run_id, run_dir
 from roadlog.sources import landed
 from roadlog.sources.audit_log import append_audit
@@ -198,3 +199,120 @@ def correction_diff(spark: SparkSession, root: str) -> DataFrame:
     return changed.select("collision_id", cells.alias("d"), F.col("first._seq").alias("first_seq"),
                           F.col("last._seq").alias("last_seq")).select(
         "collision_id", "d.column_name", "d.first_value", "d.last_value", "first_seq", "last_seq")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+KEY_UNIQUENESS_SQL = """
+SELECT 'crashes' AS table_name, 'collision_id' AS key_column, count(collision_id) AS non_null,
+       count(DISTINCT collision_id) AS distinct_values,
+       count(collision_id) - count(DISTINCT collision_id) AS repeated FROM crashes
+UNION ALL
+SELECT 'vehicles', 'unique_id', count(unique_id), count(DISTINCT unique_id),
+       count(unique_id) - count(DISTINCT unique_id) FROM vehicles
+UNION ALL
+SELECT 'persons', 'unique_id', count(unique_id), count(DISTINCT unique_id),
+       count(unique_id) - count(DISTINCT unique_id) FROM persons
+"""
+
+_ALL_CRASH = [*schemas.CRASH_COLUMNS, "_page", "_seq"]
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, "
+    f"'{'bigint' if c.startswith('_') else 'string'}' AS data_type, "
+    f"count({c}) AS non_null, count(*) AS row_count FROM crashes"
+    for i, c in enumerate(_ALL_CRASH))
+
+NULL_PRESENCE_SQL = """
+SELECT 'latitude' AS column_name, count(*) FILTER (WHERE latitude IS NULL) > 0 AS has_nulls,
+       count(*) FILTER (WHERE latitude IS NULL) AS null_rows FROM crashes
+UNION ALL
+SELECT 'longitude', count(*) FILTER (WHERE longitude IS NULL) > 0,
+       count(*) FILTER (WHERE longitude IS NULL) FROM crashes
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT collision_id, _page, _seq, count(*) OVER (PARTITION BY collision_id) AS copies FROM crashes
+QUALIFY count(*) OVER (PARTITION BY collision_id) > 1
+"""
+
+HEAD_ROWS_SQL = "SELECT * FROM crashes ORDER BY _seq LIMIT 5"
+
+_FLAGS = """
+SELECT collision_id, _page, _seq,
+       count(*) OVER (PARTITION BY collision_id, _page) > 1 AS within_page,
+       coalesce(collision_id IS NOT NULL
+                AND min(_page) OVER (PARTITION BY collision_id) < _page, false) AS seen_earlier
+FROM crashes
+"""
+
+PAGE_DUPLICATE_AUDIT_SQL = f"SELECT * FROM ({_FLAGS}) WHERE within_page OR seen_earlier"
+
+PAGE_DUPLICATE_COUNTS_SQL = f"""
+SELECT _page, count(*) AS rows_fetched, count(*) FILTER (WHERE within_page) AS within_page,
+       count(*) FILTER (WHERE seen_earlier) AS seen_earlier,
+       count(*) FILTER (WHERE within_page OR seen_earlier) AS either
+FROM ({_FLAGS}) GROUP BY 1
+"""
+
+ORPHAN_CHILDREN_SQL = """
+WITH ids AS (SELECT DISTINCT collision_id FROM crashes WHERE collision_id IS NOT NULL)
+SELECT 'vehicles' AS table_name, count(*) AS landed_rows,
+       count(*) FILTER (WHERE v.collision_id IS NULL) AS null_parent,
+       count(*) FILTER (WHERE v.collision_id IS NOT NULL AND ids.collision_id IS NULL) AS orphan_rows,
+       count(DISTINCT v.collision_id) FILTER (WHERE ids.collision_id IS NULL) AS orphan_ids
+FROM vehicles v LEFT JOIN ids ON v.collision_id = ids.collision_id
+UNION ALL
+SELECT 'persons', count(*), count(*) FILTER (WHERE p.collision_id IS NULL),
+       count(*) FILTER (WHERE p.collision_id IS NOT NULL AND ids.collision_id IS NULL),
+       count(DISTINCT p.collision_id) FILTER (WHERE ids.collision_id IS NULL)
+FROM persons p LEFT JOIN ids ON p.collision_id = ids.collision_id
+"""
+
+
+def _quality_row(name: str, parsed: str, zero: bool) -> str:
+    z = f"count(*) FILTER (WHERE {parsed} = 0)" if zero else "CAST(NULL AS BIGINT)"
+    return (f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE {name} IS NULL) AS null_rows, "
+            f"count(*) FILTER (WHERE {name} IS NOT NULL AND {parsed} IS NULL) AS bad_rows, "
+            f"{z} AS zero_rows FROM crashes")
+
+
+CRASH_COLUMN_QUALITY_SQL = "\nUNION ALL\n".join([
+    _quality_row("crash_date", _q.ts("crash_date"), False),
+    _quality_row("crash_time", _q.seconds("crash_time"), False),
+    _quality_row("latitude", _q.number("latitude"), True),
+    _quality_row("longitude", _q.number("longitude"), True),
+    _quality_row("number_of_persons_injured", _q.digits("number_of_persons_injured"), False),
+    _quality_row("number_of_persons_killed", _q.digits("number_of_persons_killed"), False),
+])
+
+_LISTED = " + ".join(f"(CASE WHEN {c} IS NOT NULL AND {_q.strip(c)} <> '' THEN 1 ELSE 0 END)"
+                     for c in schemas.VEHICLE_TYPE_COLUMNS)
+
+
+def _crash_child_counts_sql() -> str:
+    from roadlog.plans.etl import TRANSFORM_VEHICLES_SQL
+    return f"""
+WITH k AS (SELECT collision_id, ({_LISTED})::INT AS listed_types FROM ({_q.LAST_CRASHES})
+           WHERE collision_id IS NOT NULL),
+v AS (SELECT collision_id, count(*) AS n FROM ({TRANSFORM_VEHICLES_SQL}) GROUP BY 1),
+p AS (SELECT collision_id, count(DISTINCT unique_id) AS n FROM persons WHERE unique_id IS NOT NULL GROUP BY 1)
+SELECT k.collision_id, listed_types, coalesce(v.n, 0) AS vehicles, coalesce(p.n, 0) AS persons,
+       listed_types <> coalesce(v.n, 0) AS mismatch
+FROM k LEFT JOIN v ON k.collision_id = v.collision_id LEFT JOIN p ON k.collision_id = p.collision_id
+"""
+
+
+CRASH_CHILD_COUNTS_SQL = _crash_child_counts_sql()
+
+_OTHERS = [c for c in schemas.CRASH_COLUMNS if c != "collision_id"]
+CORRECTION_DIFF_SQL = f"""
+WITH r AS (SELECT * FROM crashes WHERE collision_id IS NOT NULL),
+f AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY _seq) = 1),
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY _seq DESC) = 1),
+cells AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT f.collision_id, '{c}' AS column_name, f.{c} AS first_value, l.{c} AS last_value, "
+    f"f._seq AS first_seq, l._seq AS last_seq FROM f JOIN l ON f.collision_id = l.collision_id "
+    f"WHERE f._seq <> l._seq AND f.{c} IS DISTINCT FROM l.{c}" for c in _OTHERS) + """)
+SELECT * FROM cells
+"""

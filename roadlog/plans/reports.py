@@ -21,7 +21,8 @@ from roadlog.operators.coords import coords_missing
 from roadlog.functions.numbers import parse_number
 from roadlog.plans.current import (crash_facts, current_crashes, current_persons, is_ejected,
                                    is_injured)
-from roadlog.plans.etl import transform_vehicles
+from roadlog.plans import sql_parts as _q
+from roadlog.plans.etl import TRANSFORM_VEHICLES_SQL, transform_vehicles
 from roadlog.sources import landed
 
 
@@ -279,3 +280,184 @@ def occupancy_check(spark: SparkSession, root: str) -> DataFrame:
                         F.coalesce("__n", F.lit(0)).cast("bigint").alias("persons_linked"))
     return out.withColumn("mismatch", F.when(F.col("occupants_reported").isNotNull(),
                                              F.col("occupants_reported") != F.col("persons_linked")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CUR = f"""cur AS (SELECT *, {_q.ts('crash_date')} AS ts, {_q.upper_('borough')} AS b,
+       {_q.count_('number_of_persons_injured')} AS inj, {_q.count_('number_of_persons_killed')} AS kil
+       FROM ({_q.CURRENT_CRASHES}))"""
+_PCUR = f"pcur AS ({_q.CURRENT_PERSONS})"
+_INJ = "(bodily_injury IS NOT NULL AND bodily_injury NOT IN ('Does Not Apply', 'Unknown'))"
+_EJ = "(ejection IN ('Ejected', 'Partially Ejected'))"
+_TV = f"tv AS (SELECT *, {_q.lower_('vehicle_type')} AS vt FROM ({TRANSFORM_VEHICLES_SQL}))"
+_FACTOR_SET = _q.first_seen(_q.etl_factor_list(schemas.FACTOR_COLUMNS))
+
+INJURIES_BY_BOROUGH_MONTH_SQL = f"""
+WITH {_CUR}
+SELECT b AS borough, {_q.ym('ts')} AS crash_date_YM, count(*) AS crashes,
+       sum(inj)::BIGINT AS persons_injured, sum(kil)::BIGINT AS persons_killed,
+       sum({_q.count_('number_of_pedestrians_injured')})::BIGINT AS pedestrians_injured,
+       sum({_q.count_('number_of_cyclist_injured')})::BIGINT AS cyclist_injured,
+       sum({_q.count_('number_of_motorist_injured')})::BIGINT AS motorist_injured
+FROM cur WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+CRASHES_BY_DAY_PART_SQL = f"""
+WITH {_CUR}
+SELECT {_q.day_part(_q.seconds('crash_time') + ' // 3600')} AS hour_classification, b AS borough,
+       count(*) AS crashes, sum(inj)::BIGINT AS persons_injured
+FROM cur GROUP BY 1, 2
+"""
+
+TOP_CONTRIBUTING_FACTORS_SQL = f"""
+WITH {_CUR},
+cited AS (SELECT year(ts) AS year, unnest({_FACTOR_SET}) AS factor FROM cur WHERE ts IS NOT NULL),
+counts AS (SELECT year, factor, count(*) AS crashes FROM cited GROUP BY 1, 2)
+SELECT year::INT AS year, rank::INT AS rank, factor, crashes FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY crashes DESC, factor) AS rank FROM counts)
+WHERE rank <= 10
+"""
+
+VEHICLE_TYPE_MIX_SQL = f"""
+WITH {_TV}
+SELECT vt AS vehicle_type, count(*) AS vehicles, count(DISTINCT collision_id) AS crashes
+FROM tv GROUP BY 1
+"""
+
+PERSON_OUTCOMES_BY_TYPE_SQL = f"""
+WITH {_PCUR}
+SELECT person_type, count(*) AS persons, count(*) FILTER (WHERE {_INJ}) AS injured,
+       count(*) FILTER (WHERE {_EJ}) AS ejected
+FROM pcur GROUP BY 1
+"""
+
+_AGE = _q.digits("person_age")
+PERSON_AGE_BANDS_SQL = f"""
+WITH {_PCUR}, a AS (SELECT person_type, CASE WHEN {_AGE} BETWEEN 0 AND 120 THEN {_AGE} END AS age FROM pcur)
+SELECT person_type, CASE WHEN age IS NULL THEN 'invalid' WHEN age <= 17 THEN '0-17'
+       WHEN age <= 24 THEN '18-24' WHEN age <= 44 THEN '25-44' WHEN age <= 64 THEN '45-64'
+       ELSE '65+' END AS age_band, count(*) AS persons
+FROM a GROUP BY 1, 2
+"""
+
+DANGEROUS_INTERSECTIONS_SQL = f"""
+WITH {_CUR},
+g AS (SELECT b AS borough, {_q.upper_('on_street_name')} AS on_street,
+             {_q.upper_('off_street_name')} AS off_street, count(*) AS crashes,
+             sum(inj)::BIGINT AS injured, sum(kil)::BIGINT AS killed
+      FROM cur WHERE {_q.upper_('on_street_name')} IS NOT NULL
+                 AND {_q.upper_('off_street_name')} IS NOT NULL
+      GROUP BY 1, 2, 3)
+SELECT rank::INT AS rank, borough, on_street, off_street, crashes, injured, killed FROM (
+  SELECT *, row_number() OVER (ORDER BY injured + killed DESC, crashes DESC, borough NULLS LAST,
+                               on_street, off_street) AS rank FROM g)
+WHERE rank <= 25
+"""
+
+SEVERITY_BY_VEHICLE_TYPE_SQL = f"""
+WITH {_CUR}, {_TV}
+SELECT vt AS vehicle_type, count(DISTINCT cur.collision_id) AS crashes,
+       count(DISTINCT cur.collision_id) FILTER (WHERE inj > 0) AS injury_crashes,
+       count(DISTINCT cur.collision_id) FILTER (WHERE inj > 0) / count(DISTINCT cur.collision_id) AS injury_share
+FROM tv JOIN cur ON tv.collision_id = cur.collision_id GROUP BY 1
+"""
+
+PERSONS_PER_CRASH_HISTOGRAM_SQL = f"""
+WITH {_CUR},
+pc AS (SELECT collision_id, count(DISTINCT unique_id) AS n FROM persons
+       WHERE unique_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(n, 0) AS persons_in_crash, count(*) AS crashes
+FROM cur LEFT JOIN pc ON cur.collision_id = pc.collision_id GROUP BY 1
+"""
+
+YEAR_OVER_YEAR_MONTHLY_SQL = f"""
+WITH {_CUR},
+m AS (SELECT {_q.ym('ts')} AS ym, count(*) AS n FROM cur WHERE ts IS NOT NULL GROUP BY 1)
+SELECT a.ym AS crash_date_YM, a.n AS n_crashes, p.n AS n_prev_year,
+       (a.n - p.n) / p.n AS yoy_change
+FROM m a LEFT JOIN m p
+  ON p.ym = printf('%04d-%s', CAST(substr(a.ym, 1, 4) AS INT) - 1, substr(a.ym, 6, 2))
+"""
+
+ROLLING_INJURIES_28D_SQL = f"""
+WITH {_CUR},
+d AS (SELECT CAST(ts AS DATE) AS crash_day, count(*) AS crashes, sum(inj)::BIGINT AS persons_injured
+      FROM cur WHERE ts IS NOT NULL GROUP BY 1)
+SELECT a.crash_day, a.crashes, a.persons_injured,
+       (SELECT sum(b.persons_injured) FROM d b
+        WHERE b.crash_day BETWEEN a.crash_day - INTERVAL 27 DAY AND a.crash_day)::BIGINT AS injured_28d
+FROM d a
+"""
+
+WEEKDAY_HOUR_COUNTS_SQL = f"""
+WITH {_CUR}, t AS (SELECT ts, {_q.seconds('crash_time')} AS secs FROM cur)
+SELECT isodow(ts)::INT AS weekday, (secs // 3600)::INT AS hour, count(*) AS crashes
+FROM t WHERE ts IS NOT NULL AND secs IS NOT NULL GROUP BY 1, 2
+"""
+
+FATAL_CRASH_PERSONS_SQL = f"""
+WITH {_CUR}, {_PCUR}
+SELECT cur.collision_id, cur.ts AS crash_date, cur.b AS borough, pcur.unique_id, pcur.person_type,
+       pcur.person_age, pcur.bodily_injury, pcur.complaint
+FROM pcur JOIN cur ON pcur.collision_id = cur.collision_id WHERE cur.kil > 0
+"""
+
+PEDESTRIAN_ACTIONS_SQL = f"""
+WITH {_PCUR}
+SELECT ped_action, ped_location, count(*) AS persons, count(*) FILTER (WHERE {_INJ}) AS injured
+FROM pcur WHERE person_type = 'Pedestrian' GROUP BY 1, 2
+"""
+
+BOROUGH_MONTH_ROLLUP_SQL = f"""
+WITH {_CUR}, y AS (SELECT b, year(ts)::INT AS yr, inj FROM cur WHERE ts IS NOT NULL)
+SELECT 'borough_year' AS level, b AS borough, yr AS year, count(*) AS crashes,
+       sum(inj)::BIGINT AS persons_injured FROM y GROUP BY b, yr
+UNION ALL
+SELECT 'borough', b, NULL, count(*), sum(inj)::BIGINT FROM y GROUP BY b
+UNION ALL
+SELECT 'total', NULL, NULL, count(*), sum(inj)::BIGINT FROM y
+"""
+
+DRIVER_LICENSE_BY_BOROUGH_SQL = f"""
+WITH {_CUR}, {_TV}
+SELECT cur.b AS borough, tv.driver_license_status, count(*) AS vehicles
+FROM tv JOIN cur ON tv.collision_id = cur.collision_id GROUP BY 1, 2
+"""
+
+SAFETY_EQUIPMENT_OUTCOMES_SQL = f"""
+WITH {_PCUR}
+SELECT safety_equipment, count(*) AS persons, count(*) FILTER (WHERE {_INJ}) AS injured,
+       count(*) FILTER (WHERE {_EJ}) AS ejected,
+       count(*) FILTER (WHERE {_INJ}) / count(*) AS injured_share
+FROM pcur WHERE person_type = 'Occupant' GROUP BY 1
+"""
+
+ZIP_MISSING_COORDINATE_RATES_SQL = f"""
+WITH {_CUR}
+SELECT NULLIF({_q.strip('zip_code')}, '') AS zip_code, count(*) AS crashes,
+       count(*) FILTER (WHERE {_q.flag()}) AS flagged,
+       count(*) FILTER (WHERE {_q.flag()}) / count(*) AS flagged_share
+FROM cur GROUP BY 1
+"""
+
+FACTOR_PAIRS_SQL = f"""
+WITH {_CUR},
+f AS (SELECT collision_id, unnest({_FACTOR_SET}) AS factor FROM cur)
+SELECT a.factor AS factor_a, b.factor AS factor_b, count(*) AS crashes
+FROM f a JOIN f b ON a.collision_id = b.collision_id AND a.factor < b.factor
+GROUP BY 1, 2
+"""
+
+OCCUPANCY_CHECK_SQL = f"""
+WITH {_TV},
+pl AS (SELECT collision_id, vehicle_id, count(DISTINCT unique_id) AS n FROM persons
+       WHERE unique_id IS NOT NULL GROUP BY 1, 2),
+v AS (SELECT merge_key_vehicle, tv.collision_id, unique_id,
+             TRY_CAST({_q.digits('vehicle_occupants')} AS INT) AS occ, coalesce(pl.n, 0) AS linked
+      FROM tv LEFT JOIN pl ON tv.collision_id = pl.collision_id AND tv.unique_id = pl.vehicle_id
+      WHERE tv.unique_id IS NOT NULL)
+SELECT merge_key_vehicle, collision_id, unique_id, occ AS occupants_reported, linked AS persons_linked,
+       CASE WHEN occ IS NULL THEN NULL ELSE occ <> linked END AS mismatch
+FROM v
+"""
