@@ -27,23 +27,33 @@ def top_k(df: DataFrame, order_by: list[Column], k: int = 1, offset: int = 0) ->
     return df.orderBy(*order_by).offset(offset).limit(k)
 
 
-def with_position(df: DataFrame, order_by: list[Column], name: str = "position") -> DataFrame:
-    """Number the rows 1..n in sort order without a single-partition window.
-
-    The sorted table is range partitioned; each partition numbers its own
-    rows and adds the row count of the partitions before it, taken from a
-    per-partition count (one row per partition).  The sorted rows are
-    checkpointed first so both passes see the same partitioning.
+def running_sum(df: DataFrame, order_by: list[Column], value: Column | None = None,
+                name: str = "running") -> DataFrame:
+    """Running total of ``value`` (or a running row count) in sort order,
+    without a single-partition window.
+
+    The table is range partitioned by the sort; each partition sums its own
+    rows and adds the total of the partitions before it, taken from a
+    per-partition aggregate (one row per partition, broadcast).  The sorted
+    rows are checkpointed first so both passes see the same partitioning.
     """
-    sorted_df = df.orderBy(*order_by).withColumn("__part", F.spark_partition_id())
+    value = F.lit(1) if value is None else value
+    sorted_df = (df.withColumn("__v", value).orderBy(*order_by)
+                 .withColumn("__part", F.spark_partition_id()))
     sorted_df = sorted_df.checkpoint(eager=True)
-    sizes = sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    sizes = sorted_df.groupBy("__part").agg(F.sum("__v").alias("__n"))
     offsets = sizes.select(
         "__part",
-        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)))
+        F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
         .alias("__before"))
-    local = Window.partitionBy("__part").orderBy(*order_by)
-    numbered = sorted_df.withColumn("__local", F.row_number().over(local))
+    local = Window.partitionBy("__part").orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    numbered = sorted_df.withColumn("__local", F.sum("__v").over(local))
     return (numbered.join(F.broadcast(offsets), "__part")
             .withColumn(name, F.coalesce(F.col("__before"), F.lit(0)) + F.col("__local"))
-            .drop("__part", "__before", "__local"))
+            .drop("__part", "__before", "__local", "__v"))
+
+
+def with_position(df: DataFrame, order_by: list[Column], name: str = "position") -> DataFrame:
+    """Number the rows 1..n in sort order (see :func:`running_sum`)."""
+    return running_sum(df, order_by, None, name)

@@ -289,14 +289,19 @@ def wide_table_csv_readback(spark: SparkSession, root: str) -> DataFrame:
 _CRASH_KEEP = [c for c in schemas.CRASH_COLUMNS if c not in CRASH_DROPPED and c != "crash_date"]
 _FACTORS = _q.etl_factor_list(schemas.FACTOR_COLUMNS)
 
-TRANSFORM_CRASHES_SQL = f"""
-WITH last AS ({_q.LAST_CRASHES}),
+def transform_crashes_sql(source: str) -> str:
+    """Reference SQL of the crash transform over already de-duplicated crashes."""
+    return f"""
+WITH last AS ({source}),
 f AS (SELECT *, {_FACTORS} AS fl FROM last)
 SELECT {_q.ts('crash_date')} AS crash_date, {', '.join(_CRASH_KEEP)},
        array_to_string({_q.first_seen('fl')}, ', ') AS event_collision_factors
 FROM f
 """
 
+
+TRANSFORM_CRASHES_SQL = transform_crashes_sql(_q.LAST_CRASHES)
+
 _VEHICLE_OUT = ["unique_id", "collision_id", *[c for c in schemas.VEHICLE_COLUMNS
                 if c not in ("unique_id", "collision_id", "crash_date", "crash_time",
                              "contributing_factor_1", "contributing_factor_2")]]
@@ -331,8 +336,9 @@ SELECT {_PERSON_SELECT},
 FROM persons
 """
 
-CRASH_VEHICLE_MERGE_SQL = f"""
-WITH tc AS ({TRANSFORM_CRASHES_SQL}), tv AS ({TRANSFORM_VEHICLES_SQL})
+def crash_vehicle_merge_sql(crashes_sql: str) -> str:
+    return f"""
+WITH tc AS ({crashes_sql}), tv AS ({TRANSFORM_VEHICLES_SQL})
 SELECT tc.*, tv.* EXCLUDE (collision_id, merge_key_vehicle),
        concat(coalesce(tc.collision_id, 'nan'), '_',
               CASE WHEN tv.unique_id IS NULL OR {_q.strip('tv.unique_id')} = '' THEN 'NULL'
@@ -340,14 +346,21 @@ SELECT tc.*, tv.* EXCLUDE (collision_id, merge_key_vehicle),
 FROM tc LEFT JOIN tv ON tc.collision_id IS NOT DISTINCT FROM tv.collision_id
 """
 
-COLLISION_WIDE_TABLE_SQL = f"""
-WITH cvm AS ({CRASH_VEHICLE_MERGE_SQL}), tp AS ({TRANSFORM_PERSONS_SQL})
+
+def wide_table_sql(crashes_sql: str) -> str:
+    """Reference SQL of the wide table for a given transformed-crash query."""
+    return f"""
+WITH cvm AS ({crash_vehicle_merge_sql(crashes_sql)}), tp AS ({TRANSFORM_PERSONS_SQL})
 SELECT cvm.*, tp.unique_id AS unique_id_person, tp.collision_id AS collision_id_person,
        tp.person_id, tp.person_type, tp.vehicle_id AS vehicle_id_person,
        tp.* EXCLUDE (unique_id, collision_id, person_id, person_type, vehicle_id)
 FROM cvm LEFT JOIN tp ON cvm.merge_key_vehicle = tp.merge_key_person
 """
 
+
+CRASH_VEHICLE_MERGE_SQL = crash_vehicle_merge_sql(TRANSFORM_CRASHES_SQL)
+COLLISION_WIDE_TABLE_SQL = wide_table_sql(TRANSFORM_CRASHES_SQL)
+
 LOOKUP_BY_KEY_SQL = f"SELECT * FROM ({COLLISION_WIDE_TABLE_SQL}) WHERE collision_id = '3876543'"
 
 JOIN_KEY_VIOLATIONS_SQL = f"""
