@@ -66,7 +66,7 @@ class FeedUpsert:
     def last_commit(self) -> dict | None:
         path = f"{self.state_dir}/commits"
         try:
-            df = self.spark.read.json(path)
+            df = self.spark.read.option("recursiveFileLookup", "true").json(path)
         except Exception:
             return None
         top = df.orderBy(F.col("batch").desc()).limit(1).collect()
@@ -81,7 +81,7 @@ class FeedUpsert:
     def _commit(self, batch: int, last_page: int, table_path: str) -> None:
         record = {"batch": batch, "last_page": last_page, "table_path": table_path}
         (self.spark.createDataFrame([json.dumps(record)], "string").coalesce(1)
-         .write.mode("errorifexists").text(f"{self.state_dir}/commits/batch={batch:09d}"))
+         .write.mode("errorifexists").text(f"{self.state_dir}/commits/commit-{batch:09d}"))
 
     def run(self, crashes: DataFrame, pages: DataFrame, pages_per_batch: int | None = None,
             max_batches: int | None = None) -> DataFrame:
@@ -220,3 +220,22 @@ FROM r JOIN pp ON r._page = pp._page
 """
 
 WIDE_TABLE_AFTER_FEED_SQL = wide_table_sql(transform_crashes_sql(CRASH_FEED_UPSERT_SQL))
+
+STREAM_MONTHLY_COUNTS_SQL = f"""
+WITH t AS ({CRASH_FEED_UPSERT_SQL}), d AS (SELECT {_q.ts('crash_date')} AS ts FROM t)
+SELECT {_q.ym('ts')} AS crash_date_YM, strftime(ts, '%B') AS crash_date_Month, count(*) AS n_crashes
+FROM d WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_PAGE_AUDIT_SQL = f"""
+WITH r AS ({JSON_PAGE_SCAN_SQL})
+SELECT collision_id, _page, _seq, within_page, seen_earlier FROM (
+  SELECT collision_id, _page, _seq,
+         count(*) OVER (PARTITION BY collision_id, _page) > 1 AS within_page,
+         coalesce(collision_id IS NOT NULL AND (
+             min(_page) OVER (PARTITION BY collision_id) < _page
+             OR collision_id IN (SELECT collision_id FROM crashes WHERE collision_id IS NOT NULL)),
+           false) AS seen_earlier
+  FROM r)
+WHERE within_page OR seen_earlier
+"""
