@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space plus the ASCII separators \x1c-\x1f, i.e. what
-# Python's str.strip() removes.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+# The characters Python's str.strip() removes: every code point for which
+# str.isspace() holds (all of them lie below U+3001).
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
 def _col(c) -> Column:
@@ -16,8 +15,9 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Removes white space from both ends (Spark's ``trim`` strips only spaces)."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Removes white space from both ends, as Python's ``str.strip()`` does
+    (Spark's one-argument ``trim`` strips only spaces)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c) -> Column:

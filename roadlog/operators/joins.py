@@ -29,35 +29,68 @@ def require_unique(df: DataFrame, keys, what: str = "join") -> None:
         raise CardinalityError(f"{what}: left join key repeats, e.g. {[r.asDict() for r in sample]}")
 
 
+def hot_keys(children: DataFrame, key: str, share: float = 1 / 2000) -> list[tuple]:
+    """Child keys holding at least ``share`` of all child rows, with their
+    row counts.  At most ``1 / share`` keys can qualify, so the list is
+    bounded whatever the data size."""
+    total = children.count()
+    if total == 0:
+        return []
+    threshold = max(2, int(total * share))
+    counts = children.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") >= threshold).collect()
+    return [(r["__k"], r["__n"], threshold) for r in hot]
+
+
 def attach_children(parent: DataFrame, children: DataFrame, parent_key: str,
                     child_key: str, null_safe: bool = False,
-                    drop_child_key: bool = False) -> DataFrame:
+                    drop_child_key: bool = False, hot_share: float = 1 / 2000) -> DataFrame:
     """Left join of a parent table (one row per key) to its children.
 
     Every parent appears once per matching child, or once with null child
     columns when it has none; children without a parent are dropped.  The
     parent and child columns must not clash except for the keys.
 
-    Written as an inner join plus the parents whose key no child carries
-    (an anti join against the children's distinct keys).  Adaptive
-    execution can split a skewed partition on either side of an inner join,
-    so a parent with a third of all children is spread over many tasks,
-    which a plain left outer join would not allow for the child side.
+    Skew: a parent key whose children exceed ``hot_share`` of all child
+    rows (one crash may hold a third of all persons) is salted.  Its
+    children are spread over ``ceil(rows / (share * total))`` salts by a
+    hash of the whole row, and its parent row is repeated once per salt, so
+    the key's work is split over that many tasks.  Salted copies of a hot
+    parent that meet no child are dropped afterwards (a hot key always has
+    children), which keeps the result exactly that of the plain left join.
+    The list of hot keys is bounded by ``1 / hot_share`` and is broadcast.
     """
-    cond = (parent[parent_key].eqNullSafe(children[child_key]) if null_safe
-            else parent[parent_key] == children[child_key])
     child_cols = [c for c in children.columns if not (drop_child_key and c == child_key)]
     out_cols = parent.columns + child_cols
-    matched = parent.join(children, cond, "inner").select(
-        *[parent[c] for c in parent.columns], *[children[c] for c in child_cols])
-    child_keys = children.select(F.col(child_key).alias("__ck")).distinct()
-    anti_cond = (parent[parent_key].eqNullSafe(child_keys["__ck"]) if null_safe
-                 else parent[parent_key] == child_keys["__ck"])
-    types = dict(children.dtypes)
-    unmatched = parent.join(child_keys, anti_cond, "left_anti").select(
-        *[parent[c] for c in parent.columns],
-        *[F.lit(None).cast(types[c]).alias(c) for c in child_cols])
-    return matched.unionByName(unmatched).select(*out_cols)
+    hot = hot_keys(children, child_key, hot_share)
+
+    def matches(pk, ck):
+        return pk.eqNullSafe(ck) if null_safe else pk == ck
+
+    if not hot:
+        joined = parent.join(children, matches(parent[parent_key], children[child_key]), "left")
+        return joined.select(*[parent[c] for c in parent.columns], *[children[c] for c in child_cols])
+
+    spark = parent.sparkSession
+    key_type = dict(children.dtypes)[child_key]
+    salts = spark.createDataFrame(
+        [(k, max(1, -(-n // t))) for k, n, t in hot], f"__hk {key_type}, __salts int")
+    salts = F.broadcast(salts)
+    kids = children.join(salts, matches(children[child_key], salts["__hk"]), "left")
+    kids = kids.withColumn("__salt", F.when(F.col("__salts").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(*[F.col(c) for c in children.columns]), F.col("__salts"))))
+    kids = kids.select(*[children[c] for c in children.columns], "__salt",
+                       F.lit(True).alias("__child"))
+    parents = parent.join(salts, matches(parent[parent_key], salts["__hk"]), "left")
+    parents = parents.select(*[parent[c] for c in parent.columns],
+                             F.col("__salts").isNotNull().alias("__hot"),
+                             F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1))
+                             .alias("__psalt"))
+    cond = matches(parents[parent_key], kids[child_key]) & (parents["__psalt"] == kids["__salt"])
+    joined = parents.join(kids, cond, "left")
+    kept = joined.where(~F.col("__hot") | F.col("__child").isNotNull())
+    return kept.select(*[parents[c] for c in parent.columns], *[kids[c] for c in child_cols]) \
+        .select(*out_cols)
 
 
 def already_seen(batch: DataFrame, existing: DataFrame, key: str = "collision_id",

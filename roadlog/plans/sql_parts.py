@@ -7,6 +7,8 @@ DuckDB so a second, independent engine confirms the Spark plans.
 
 from __future__ import annotations
 
+from roadlog.functions.text import WHITESPACE
+
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?"
 CLOCK_24 = r"([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?"
 CLOCK_12 = r"(0?[1-9]|1[0-2]):([0-5][0-9]) ([AaPp][Mm])"
@@ -14,7 +16,7 @@ DECIMAL = r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?"
 
 
 def strip(x: str) -> str:
-    return rf"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+    return f"trim({x}, '{WHITESPACE}')"
 
 
 def ts(x: str) -> str:
