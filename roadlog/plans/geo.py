@@ -164,3 +164,22 @@ FROM c LEFT JOIN i ON flagged AND c.nb = i.nb AND c.nn = i.nn AND c.nf = i.nf
 
 
 IMPUTE_COORDS_SQL = f"SELECT collision_id, Lat_x, Lon_y, coord_source FROM ({_impute_sql(_q.FIRST_CRASHES)})"
+
+
+def _clean_imputed_sql() -> str:
+    from roadlog.plans.cleaning import _features_sql, _notebook_list
+    from roadlog import schemas
+    features = _features_sql("(" + _q.FIRST_CRASHES + ")")
+    return f"""
+WITH f AS ({_impute_sql('(' + features + ')')})
+SELECT ts AS crash_date, crash_date_YM, crash_date_Month, t12 AS crash_time_fmat_12hr,
+       part AS hour_classification, time_text AS crash_time, borough, zip_code, location,
+       on_street_name, off_street_name, cross_street_name, {', '.join(schemas.COUNT_COLUMNS)},
+       collision_id, flagged AS flag_orig_latlong_missing, Lat_x, Lon_y,
+       {_notebook_list(schemas.FACTOR_COLUMNS)} AS combined_contributing_factors,
+       {_notebook_list(schemas.VEHICLE_TYPE_COLUMNS)} AS combined_vehicle_types, coord_source
+FROM f WHERE Lat_x IS NOT NULL
+"""
+
+
+CLEAN_CRASHES_IMPUTED_SQL = _clean_imputed_sql()

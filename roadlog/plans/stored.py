@@ -59,7 +59,8 @@ def top_k_offset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sort_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Films in year order (nulls first) with a visible position."""
+    """Films in year order with a visible position; nulls sort first in
+    ascending order, as in SQLite."""
     movies = landed.movies(spark, root)
     order = [F.col("year").asc_nulls_first(), F.col("title").asc(), F.col("score").asc_nulls_first()]
     return with_position(movies, order).select(F.col("position").cast("bigint"), "title", "year",
@@ -70,11 +71,11 @@ TABLE_LOAD_SQL = "SELECT title, year, score FROM movie"
 
 TOP_K_OFFSET_SQL = """
 SELECT position::INT AS position, title, year FROM (
-  SELECT *, row_number() OVER (ORDER BY year DESC, title, score DESC NULLS LAST) AS position FROM movie)
+  SELECT *, row_number() OVER (ORDER BY year DESC NULLS LAST, title NULLS FIRST, score DESC NULLS LAST) AS position FROM movie)
 WHERE position <= 2
 """
 
 SORT_ROWS_SQL = """
-SELECT row_number() OVER (ORDER BY year NULLS FIRST, title, score NULLS FIRST) AS position,
+SELECT row_number() OVER (ORDER BY year NULLS FIRST, title NULLS FIRST, score NULLS FIRST) AS position,
        title, year, score FROM movie
 """
