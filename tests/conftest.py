@@ -1,8 +1,5 @@
-import math
 import os
 import sys
-from datetime import date, datetime
-from decimal import Decimal
 
 import pytest
 
@@ -30,48 +27,3 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_dir(), "odd")
-
-
-TABLES = ("crashes", "vehicles", "persons", "crash_feed_pages", "geo_replies", "movie")
-
-
-def duck(root: str):
-    import duckdb
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9)
-    if isinstance(v, Decimal):
-        return round(float(v), 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, date):
-        return v
-    return v
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, con, sql):
-    got = rows_of_spark(df)
-    want = rows_of_duck(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

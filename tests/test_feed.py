@@ -10,7 +10,7 @@ from roadlog.sources import landed
 from roadlog.sources.json_pages import scan_pages
 from roadlog.streaming.feed_stream import run_feed_stream
 
-from conftest import duck, rows_of_duck, rows_of_spark
+from oracle import duck, rows_of_duck, rows_of_spark
 
 
 def _rows(df):

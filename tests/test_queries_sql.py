@@ -8,7 +8,7 @@ import pytest
 
 from roadlog.plans import audits, cleaning, etl, feed, geo, reports, stored
 
-from conftest import duck, rows_of_duck, rows_of_spark
+from oracle import duck, rows_of_duck, rows_of_spark
 
 CASES = [
     ("collision_wide_table", etl.collision_wide_table, etl.COLLISION_WIDE_TABLE_SQL),
