@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlog.functions.records import parse_coord_pair, resolver_request
+from roadlog.session import ship_with_tasks
 
 Resolver = Callable[[str], tuple[int, str | None]]
 
@@ -47,6 +48,7 @@ def resolve_with_retries(resolver: Resolver, request: str, attempts: int = 3,
 def resolve_requests(requests: DataFrame, resolver: Resolver, attempts: int = 3,
                      wait_seconds: float = 60.0, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Resolve a column ``request_text`` of distinct requests in Python workers."""
+    ship_with_tasks(__name__)
 
     def run(batches):
         for pdf in batches:

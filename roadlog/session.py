@@ -11,6 +11,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import time
 import uuid
@@ -88,3 +89,16 @@ def log_dir(spark: SparkSession, name: str) -> str:
 
 def new_run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send ``module_name``'s functions and classes to Python workers by value.
+
+    Python code that runs inside tasks (``mapInPandas`` functions, Python
+    data sources) is normally pickled by reference, so every worker must be
+    able to import this library.  Registering the module for pickling by
+    value ships its code with each task instead, so the jobs also run where
+    the library is installed on the driver only.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
