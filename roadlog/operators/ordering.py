@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlog.session import shared_dir
+
 
 def sort_rows(df: DataFrame, col: str, desc: bool = False, nulls: str | None = None) -> DataFrame:
     """Sort on one column; ``nulls`` is ``'first'``, ``'last'`` or None for
@@ -38,6 +40,7 @@ def running_sum(df: DataFrame, order_by: list[Column], value: Column | None = No
     rows are checkpointed first so both passes see the same partitioning.
     """
     value = F.lit(1) if value is None else value
+    shared_dir(df.sparkSession)
     sorted_df = (df.withColumn("__v", value).orderBy(*order_by)
                  .withColumn("__part", F.spark_partition_id()))
     sorted_df = sorted_df.checkpoint(eager=True)

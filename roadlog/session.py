@@ -62,10 +62,14 @@ def shared_dir(spark: SparkSession) -> str:
     ``spark.checkpoint.dir`` wins.  Without it (a local session, as in tests)
     a fresh folder is made once per session and also used for checkpoints.
     """
-    for key in (CHECKPOINT_CONF, SHARED_CONF):
-        value = _conf(spark, key)
-        if value:
-            return value.rstrip("/")
+    checkpoint = _conf(spark, CHECKPOINT_CONF)
+    if checkpoint:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(checkpoint)
+        return checkpoint.rstrip("/")
+    value = _conf(spark, SHARED_CONF)
+    if value:
+        return value.rstrip("/")
     path = tempfile.mkdtemp(prefix="roadlog-")
     spark.conf.set(SHARED_CONF, path)
     spark.sparkContext.setCheckpointDir(os.path.join(path, "checkpoints"))
