@@ -89,3 +89,32 @@ def test_stored_table_load_and_checks(spark):
     assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, movies.collect()), key=repr)
     again = load_movies(spark, spark.read.schema(schemas.MOVIE_SCHEMA).parquet(path), "movie_test")
     assert again.count() == 6
+
+
+_OUTSIDE_SCRIPT = """
+import sys
+sys.path.insert(0, {repo!r})
+from roadlog import schemas
+from roadlog.session import build_session
+from roadlog.sources.paged_http import read_paged
+spark = build_session("local[2]", "paged-outside", 2, extra={{"spark.checkpoint.dir": {ckpt!r}}})
+df = read_paged(spark, "file://{folder}/p", schemas.CRASH_SCHEMA, page_size=2,
+                template="{{url}}-{{offset}}.json")
+print("ROWS", df.count())
+"""
+
+
+def test_paged_source_runs_where_workers_cannot_import_the_library(spark, tmp_path):
+    """Python workers start in the process's working folder; from a folder
+    outside the repository they cannot import the library, so the source's
+    code must travel with the tasks."""
+    import subprocess
+    import sys
+    folder = _local(run_dir(spark, "test_paged_outside"))
+    _serve(folder, [[{"collision_id": "1"}, {"collision_id": "2"}], [{"collision_id": "3"}]])
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = _OUTSIDE_SCRIPT.format(repo=repo, ckpt=str(tmp_path / "ckpt"), folder=folder)
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env,
+                          capture_output=True, text=True, timeout=300)
+    assert "ROWS 3" in done.stdout, done.stderr[-2000:]
