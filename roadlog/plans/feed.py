@@ -12,9 +12,11 @@ a restarted run that re-applies a batch changes nothing.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlog import schemas
 from roadlog.operators.dedup import keep_last
@@ -24,10 +26,20 @@ from roadlog.plans import sql_parts as _q
 from roadlog.plans.etl import run_etl, transform_crashes_sql, wide_table_sql
 from roadlog.session import run_dir
 from roadlog.sources import landed
+from roadlog.sources.bucketed_table import BucketedTable
 from roadlog.sources.json_pages import scan_pages
 
 ORDER_COLS = ("__origin", "_seq", "_page")
 
+# A crash row with its delivery order: origin 0 for landed rows, 1 for feed records.
+STATE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in schemas.CRASH_COLUMNS]
+    + [T.StructField("_seq", T.LongType()), T.StructField("_page", T.LongType()),
+       T.StructField("__origin", T.IntegerType())])
+SEEN_SCHEMA = T.StructType([
+    T.StructField("collision_id", T.StringType()), T.StructField("_page", T.LongType()),
+    T.StructField("_seq", T.LongType()), T.StructField("batch", T.IntegerType())])
+
 
 def delivery_rows(crashes: DataFrame, records: DataFrame) -> DataFrame:
     """Landed crash rows and feed records with their delivery order."""
@@ -50,18 +62,22 @@ def merge_feed(crashes: DataFrame, pages: DataFrame) -> DataFrame:
 class FeedUpsert:
     """Restartable page-by-page merge of feed pages into the crash table.
 
-    State lives in ``state_dir``: table versions under ``table/v=<n>``, one
-    commit record per finished batch under ``commits`` (batch number, last
-    page applied, table version) and the log of records whose crash was
-    already loaded under ``seen_log``.  A batch is committed only after its
-    table version is fully written; a run stopped before the commit leaves
-    an unreferenced version folder, and the restarted run writes the next
-    version afresh.  Nothing is ever deleted or overwritten.
+    The table is a :class:`BucketedTable` under ``state_dir/table``: a
+    batch reads and rewrites only the buckets its crash ids fall in, so its
+    cost follows the batch, not the table.  One commit record per finished
+    batch (batch number, last page applied, the table manifest and the
+    batch's seen-log folder) lives under ``commits``.  A batch is committed
+    only after its table buckets and log are fully written; a run stopped
+    before the commit leaves folders that no commit names, and the
+    restarted run writes the batch afresh.  Nothing is ever deleted or
+    overwritten.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 16):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
+        self.store = BucketedTable(spark, f"{self.state_dir}/table", "collision_id", STATE_SCHEMA,
+                                   buckets)
 
     def last_commit(self) -> dict | None:
         path = f"{self.state_dir}/commits"
@@ -76,58 +92,78 @@ class FeedUpsert:
         commit = self.last_commit()
         if commit is None:
             return None
-        return self.spark.read.parquet(commit["table_path"])
+        return self.store.read(self.store.load_manifest(commit["manifest_path"]))
 
-    def _commit(self, batch: int, last_page: int, table_path: str) -> None:
-        record = {"batch": batch, "last_page": last_page, "table_path": table_path}
+    def seen_log(self) -> DataFrame:
+        """Feed records whose crash was already loaded, from committed batches."""
+        path = f"{self.state_dir}/commits"
+        try:
+            logs = [r["seen_path"] for r in self.spark.read.option("recursiveFileLookup", "true")
+                    .json(path).where(F.col("seen_path").isNotNull()).select("seen_path").collect()]
+        except Exception:
+            logs = []
+        if not logs:
+            return self.spark.createDataFrame([], SEEN_SCHEMA)
+        return self.spark.read.schema(SEEN_SCHEMA).parquet(*logs)
+
+    def _commit(self, batch: int, last_page: int, manifest_path: str,
+                seen_path: str | None) -> None:
+        record = {"batch": batch, "last_page": last_page, "manifest_path": manifest_path,
+                  "seen_path": seen_path}
         (self.spark.createDataFrame([json.dumps(record)], "string").coalesce(1)
          .write.mode("errorifexists").text(f"{self.state_dir}/commits/commit-{batch:09d}"))
 
+    def _initialise(self, crashes: DataFrame) -> dict:
+        version = f"{0:09d}-{uuid.uuid4().hex[:8]}"
+        manifest = self.store.write(latest_rows(delivery_rows(crashes, crashes.limit(0))), version)
+        manifest_path = self.store.save_manifest(manifest, version)
+        self._commit(0, -1, manifest_path, None)
+        return {"batch": 0, "last_page": -1, "manifest_path": manifest_path}
+
+    def apply(self, records: DataFrame, batch: int, manifest: dict[int, str]) -> tuple[dict, str]:
+        """Merge one batch of feed records; returns the new manifest and the
+        folder of the batch's seen log."""
+        tag = f"{batch:09d}-{uuid.uuid4().hex[:8]}"
+        staged = f"{self.state_dir}/batches/b={tag}"
+        records.select(*schemas.CRASH_COLUMNS, "_seq", "_page", F.lit(1).alias("__origin")) \
+            .write.mode("errorifexists").parquet(staged)
+        records = self.spark.read.parquet(staged)
+        touched = self.store.buckets_of(records)
+        old = self.store.read(manifest, touched)
+        seen_path = f"{self.state_dir}/seen_log/b={tag}"
+        already_seen(records, old.select("collision_id")).select(
+            "collision_id", "_page", "_seq", F.lit(batch).alias("batch")) \
+            .write.mode("errorifexists").parquet(seen_path)
+        merged = latest_rows(old.unionByName(records))
+        return self.store.write(merged, tag, touched, manifest), seen_path
+
     def run(self, crashes: DataFrame, pages: DataFrame, pages_per_batch: int | None = None,
             max_batches: int | None = None) -> DataFrame:
         """Apply pending pages (page_id above the last commit) in batches of
         ``pages_per_batch`` pages (all at once when None), stopping after
         ``max_batches`` batches when given.  Returns the current table."""
-        commit = self.last_commit()
-        if commit is None:
-            state = latest_rows(delivery_rows(crashes, crashes.limit(0)))
-            batch, last_page = 0, -1
-        else:
-            state = self.spark.read.parquet(commit["table_path"])
-            batch, last_page = commit["batch"], commit["last_page"]
+        commit = self.last_commit() or self._initialise(crashes)
+        batch, last_page = commit["batch"], commit["last_page"]
+        manifest = self.store.load_manifest(commit["manifest_path"])
         pending_ids = pages.where(F.col("page_id") > last_page).select("page_id")
         done = 0
         while max_batches is None or done < max_batches:
-            bounds = pending_ids.where(F.col("page_id") > last_page).agg(
-                F.min("page_id").alias("lo"), F.count(F.lit(1)).alias("n")).collect()[0]
-            if bounds["n"] == 0 and commit is not None:
-                break
-            if bounds["n"] == 0:
-                hi = last_page
-                chunk = pages.limit(0)
-            elif pages_per_batch is None:
-                hi = pending_ids.agg(F.max("page_id")).collect()[0][0]
-                chunk = pages.where((F.col("page_id") > last_page) & (F.col("page_id") <= hi))
+            pending = pending_ids.where(F.col("page_id") > last_page)
+            if pages_per_batch is None:
+                hi = pending.agg(F.max("page_id")).collect()[0][0]
             else:
-                his = (pending_ids.where(F.col("page_id") > last_page).orderBy("page_id")
-                       .limit(pages_per_batch).agg(F.max("page_id")).collect())
-                hi = his[0][0]
-                chunk = pages.where((F.col("page_id") > last_page) & (F.col("page_id") <= hi))
-            records = scan_pages(chunk)
+                hi = (pending.orderBy("page_id").limit(pages_per_batch)
+                      .agg(F.max("page_id")).collect()[0][0])
+            if hi is None:
+                break
+            chunk = pages.where((F.col("page_id") > last_page) & (F.col("page_id") <= hi))
             batch += 1
-            seen = already_seen(records, state.select("collision_id"))
-            seen.select("collision_id", "_page", "_seq").withColumn("batch", F.lit(batch)).write \
-                .mode("append").parquet(f"{self.state_dir}/seen_log")
-            merged = latest_rows(state.unionByName(
-                records.select(*schemas.CRASH_COLUMNS, "_seq", "_page", F.lit(1).alias("__origin"))))
-            table_path = f"{self.state_dir}/table/v={batch:09d}"
-            merged.write.mode("errorifexists").parquet(table_path)
-            self._commit(batch, hi, table_path)
-            state = self.spark.read.parquet(table_path)
-            commit = {"batch": batch, "last_page": hi, "table_path": table_path}
+            manifest, seen_path = self.apply(scan_pages(chunk), batch, manifest)
+            version = f"{batch:09d}-{uuid.uuid4().hex[:8]}"
+            self._commit(batch, hi, self.store.save_manifest(manifest, version), seen_path)
             last_page = hi
             done += 1
-        return state
+        return self.store.read(manifest)
 
 
 def crash_feed_upsert(spark: SparkSession, root: str) -> DataFrame:

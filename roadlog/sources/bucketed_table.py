@@ -1,0 +1,91 @@
+"""A keyed table stored as Parquet in hash buckets of its key, with versions.
+
+A merge that touches a few keys should not rewrite the whole table.  Rows
+are stored by bucket, ``pmod(xxhash64(key), buckets)``, one folder per
+bucket per version.  A manifest lists, for every bucket, the folder that
+holds its current rows.  A merge reads only the buckets its keys fall in,
+writes their merged rows into a new version folder, and saves a manifest
+in which only those buckets point to new folders.  A key always falls in
+the same bucket, so merging the touched buckets gives the same table as
+merging everything.
+
+Nothing is overwritten or deleted: every version stays readable through
+its manifest, and a version folder that no committed manifest names (a run
+stopped midway) is never read.
+
+Sizing: choose ``buckets`` so that one bucket holds about a gigabyte.  A
+merge then reads and writes about a gigabyte per touched bucket, whatever
+the size of the whole table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "__bucket"
+
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("bucket", T.IntegerType(), False),
+    T.StructField("path", T.StringType(), False),
+])
+
+
+class BucketedTable:
+    """Versions of one keyed table under ``folder`` (see the module docstring)."""
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, schema: T.StructType,
+                 buckets: int = 16):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.key = key
+        self.schema = schema
+        self.buckets = buckets
+
+    def bucket(self) -> Column:
+        """The bucket of each row's key; a null key has a bucket of its own value."""
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """Buckets that the keys of ``rows`` fall in (at most ``buckets`` values)."""
+        return sorted(r[0] for r in rows.select(self.bucket().alias(BUCKET)).distinct().collect())
+
+    def read(self, manifest: dict[int, str], buckets: list[int] | None = None) -> DataFrame:
+        """Current rows of the given buckets (all buckets when None)."""
+        wanted = manifest if buckets is None else [b for b in buckets if b in manifest]
+        paths = [manifest[b] for b in sorted(wanted)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, rows: DataFrame, version: str, buckets: list[int] | None = None,
+              manifest: dict[int, str] | None = None) -> dict[int, str]:
+        """Write ``rows``, which must hold whole buckets, as ``version``.
+
+        ``buckets`` lists the buckets the rows fall in (found from the rows
+        when None).  Returns ``manifest`` with those buckets pointing to the
+        new folders.  Each bucket is written by one task, so a version has
+        one file per bucket.
+        """
+        path = f"{self.folder}/data/v={version}"
+        out = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket())
+        out.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        if buckets is None:
+            marker = f"/{BUCKET}="
+            files = self.spark.read.parquet(path).inputFiles()
+            buckets = sorted({int(f.split(marker, 1)[1].split("/", 1)[0]) for f in files})
+        updated = dict(manifest or {})
+        updated.update({b: f"{path}/{BUCKET}={b}" for b in buckets})
+        return updated
+
+    def save_manifest(self, manifest: dict[int, str], version: str) -> str:
+        """Write a manifest (one row per bucket) and return its path."""
+        path = f"{self.folder}/manifests/v={version}"
+        rows = [(b, p) for b, p in sorted(manifest.items())]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write \
+            .mode("errorifexists").parquet(path)
+        return path
+
+    def load_manifest(self, path: str) -> dict[int, str]:
+        return {r["bucket"]: r["path"] for r in self.spark.read.parquet(path).collect()}

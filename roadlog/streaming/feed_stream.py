@@ -6,9 +6,11 @@ A Structured Streaming query reads the folder (``maxFilesPerTrigger`` pages
 files per micro-batch), turns each page into crash records and hands every
 micro-batch to :class:`FeedStreamProcessor` through ``foreachBatch``.
 
-The processor keeps versioned state under ``state_dir``: one crash table
-version and one monthly-count version per batch, and a commit record per
-batch.  A batch whose commit record exists is skipped, so a batch re-run
+The processor keeps versioned state under ``state_dir``: the crash table
+as a :class:`~roadlog.sources.bucketed_table.BucketedTable` (a batch reads
+and rewrites only the buckets its crash ids fall in), one monthly-count
+version and one duplicate-log folder per batch, and a commit record per
+batch naming them.  A batch whose commit record exists is skipped, so a batch re-run
 after a restart is applied once.  The stream's own checkpoint records which
 files were consumed, so a restart resumes after the last committed batch.
 Nothing is ever overwritten or deleted.
@@ -30,15 +32,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlog import schemas
 from roadlog.functions import month_name, parse_date, year_month
 from roadlog.operators.dedup import page_duplicate_flags
-from roadlog.plans.feed import delivery_rows, latest_rows
+from roadlog.plans.feed import STATE_SCHEMA, delivery_rows, latest_rows
+from roadlog.sources.bucketed_table import BucketedTable
 from roadlog.sources.json_pages import scan_pages
 
 ORIGIN_FEED = 1
 
+AUDIT_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in schemas.CRASH_COLUMNS]
+    + [T.StructField("_seq", T.LongType()), T.StructField("_page", T.LongType()),
+       T.StructField("within_page", T.BooleanType()), T.StructField("seen_earlier", T.BooleanType()),
+       T.StructField("batch", T.LongType())])
+
 
 def _month_counts(rows: DataFrame, sign: int = 1) -> DataFrame:
     d = parse_date("crash_date")
@@ -50,9 +60,11 @@ def _month_counts(rows: DataFrame, sign: int = 1) -> DataFrame:
 class FeedStreamProcessor:
     """``foreachBatch`` handler that merges feed records into versioned state."""
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 16):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
+        self.store = BucketedTable(spark, f"{self.state_dir}/table", "collision_id", STATE_SCHEMA,
+                                   buckets)
 
     # -------------------------------------------------------------- state
     def commits(self) -> list[dict]:
@@ -67,16 +79,23 @@ class FeedStreamProcessor:
         return done[-1] if done else None
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.latest()["table_path"]).select(*schemas.CRASH_COLUMNS)
+        manifest = self.store.load_manifest(self.latest()["manifest_path"])
+        return self.store.read(manifest).select(*schemas.CRASH_COLUMNS)
 
     def monthly_counts(self) -> DataFrame:
         return self.spark.read.parquet(self.latest()["counts_path"])
 
     def duplicate_log(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state_dir}/duplicate_log")
-
-    def _commit(self, batch: int, table_path: str, counts_path: str) -> None:
-        record = {"batch": batch, "table_path": table_path, "counts_path": counts_path}
+        """Flagged records of every committed batch."""
+        logs = [c["audit_path"] for c in self.commits() if c.get("audit_path")]
+        if not logs:
+            return self.spark.createDataFrame([], AUDIT_SCHEMA)
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(*logs)
+
+    def _commit(self, batch: int, manifest_path: str, counts_path: str,
+                audit_path: str | None) -> None:
+        record = {"batch": batch, "manifest_path": manifest_path, "counts_path": counts_path,
+                  "audit_path": audit_path}
         (self.spark.createDataFrame([json.dumps(record)], "string").coalesce(1).write
          .mode("errorifexists").text(f"{self.state_dir}/commits/commit-{batch + 1:09d}"))
 
@@ -84,12 +103,12 @@ class FeedStreamProcessor:
         """Write version 0 from the landed crashes unless state exists."""
         if self.latest() is not None:
             return
-        tag = uuid.uuid4().hex[:8]
-        table_path = f"{self.state_dir}/table/v=000000000-{tag}"
-        latest_rows(delivery_rows(crashes, crashes.limit(0))).write.parquet(table_path)
-        counts_path = f"{self.state_dir}/counts/v=000000000-{tag}"
-        _month_counts(self.spark.read.parquet(table_path)).write.parquet(counts_path)
-        self._commit(-1, table_path, counts_path)
+        version = f"{0:09d}-{uuid.uuid4().hex[:8]}"
+        manifest = self.store.write(latest_rows(delivery_rows(crashes, crashes.limit(0))), version)
+        manifest_path = self.store.save_manifest(manifest, version)
+        counts_path = f"{self.state_dir}/counts/v={version}"
+        _month_counts(self.store.read(manifest)).write.parquet(counts_path)
+        self._commit(-1, manifest_path, counts_path, None)
 
     # -------------------------------------------------------------- batches
     def __call__(self, records: DataFrame, batch_id: int) -> None:
@@ -97,38 +116,42 @@ class FeedStreamProcessor:
         if any(c["batch"] == batch_id for c in done):
             return
         base = done[-1]
-        state = self.spark.read.parquet(base["table_path"])
-        records = records.select(*schemas.CRASH_COLUMNS, "_seq", "_page").persist()
-        try:
-            self._audit(records, state, batch_id)
-            tag = uuid.uuid4().hex[:8]
-            batch_rows = records.withColumn("__origin", F.lit(ORIGIN_FEED))
-            merged = latest_rows(state.unionByName(batch_rows))
-            table_path = f"{self.state_dir}/table/v={batch_id + 1:09d}-{tag}"
-            merged.write.parquet(table_path)
-            new_state = self.spark.read.parquet(table_path)
-
-            keys = records.select(F.col("collision_id").alias("__k")).distinct()
-            touched_old = state.join(keys, state["collision_id"].eqNullSafe(keys["__k"]), "left_semi")
-            touched_new = new_state.join(keys, new_state["collision_id"].eqNullSafe(keys["__k"]),
-                                         "left_semi")
-            delta = _month_counts(touched_new).unionByName(_month_counts(touched_old, -1))
-            prev_counts = self.spark.read.parquet(base["counts_path"])
-            counts = (prev_counts.unionByName(delta)
-                      .groupBy("crash_date_YM", "crash_date_Month")
-                      .agg(F.sum("n_crashes").cast("bigint").alias("n_crashes"))
-                      .where(F.col("n_crashes") > 0))
-            counts_path = f"{self.state_dir}/counts/v={batch_id + 1:09d}-{tag}"
-            counts.write.parquet(counts_path)
-            self._commit(batch_id, table_path, counts_path)
-        finally:
-            records.unpersist()
-
-    def _audit(self, records: DataFrame, state: DataFrame, batch_id: int) -> None:
-        """Append this batch's repeated and already-seen records to the log.
+        manifest = self.store.load_manifest(base["manifest_path"])
+        version = f"{batch_id + 1:09d}-{uuid.uuid4().hex[:8]}"
+        staged = f"{self.state_dir}/batches/b={version}"
+        records.select(*schemas.CRASH_COLUMNS, "_seq", "_page").write.parquet(staged)
+        records = self.spark.read.parquet(staged)
+
+        # Only the buckets this batch's ids fall in are read and rewritten.
+        touched = self.store.buckets_of(records)
+        state = self.store.read(manifest, touched)
+        audit_path = self._audit(records, state, batch_id, version)
+        merged = latest_rows(state.unionByName(records.withColumn("__origin", F.lit(ORIGIN_FEED))))
+        new_manifest = self.store.write(merged, version, touched, manifest)
+        new_state = self.store.read(new_manifest, touched)
+
+        keys = records.select(F.col("collision_id").alias("__k")).distinct()
+        touched_old = state.join(keys, state["collision_id"].eqNullSafe(keys["__k"]), "left_semi")
+        touched_new = new_state.join(keys, new_state["collision_id"].eqNullSafe(keys["__k"]),
+                                     "left_semi")
+        delta = _month_counts(touched_new).unionByName(_month_counts(touched_old, -1))
+        prev_counts = self.spark.read.parquet(base["counts_path"])
+        counts = (prev_counts.unionByName(delta)
+                  .groupBy("crash_date_YM", "crash_date_Month")
+                  .agg(F.sum("n_crashes").cast("bigint").alias("n_crashes"))
+                  .where(F.col("n_crashes") > 0))
+        counts_path = f"{self.state_dir}/counts/v={version}"
+        counts.write.parquet(counts_path)
+        self._commit(batch_id, self.store.save_manifest(new_manifest, version), counts_path,
+                     audit_path)
+
+    def _audit(self, records: DataFrame, state: DataFrame, batch_id: int, version: str) -> str:
+        """Write this batch's repeated and already-seen records; returns the folder.
 
         Ids already in the state were loaded, or delivered on an earlier
-        batch (earlier pages); within the batch, page order decides.
+        batch (earlier pages); within the batch, page order decides.  The
+        folder is named in the batch's commit, so a batch re-run after a
+        stop is logged once.
         """
         flags = page_duplicate_flags(records)
         known = (state.select(F.col("collision_id").alias("__known"))
@@ -137,8 +160,11 @@ class FeedStreamProcessor:
                    .withColumn("seen_earlier", F.col("seen_earlier") | F.col("__known").isNotNull())
                    .drop("__known")
                    .where(F.col("within_page") | F.col("seen_earlier")))
-        (flagged.withColumn("batch", F.lit(batch_id)).write.mode("append")
-         .parquet(f"{self.state_dir}/duplicate_log"))
+        path = f"{self.state_dir}/duplicate_log/b={version}"
+        flagged.withColumn("batch", F.lit(batch_id)).select(
+            *[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA.fields]) \
+            .write.mode("errorifexists").parquet(path)
+        return path
 
 
 def feed_page_stream(spark: SparkSession, landing_dir: str, pages_files_per_batch: int = 1) -> DataFrame:

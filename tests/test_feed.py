@@ -73,3 +73,29 @@ def test_replay_law(spark, root):
     assert after == sorted(after)
     distinct = landed.crashes(spark, root).select("collision_id").distinct().count()
     assert after[-1] == distinct
+
+
+def test_small_batch_rewrites_only_its_buckets(spark):
+    import os
+    from roadlog.plans.feed import delivery_rows, latest_rows
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    crashes = landed.crashes(spark, root)
+    upsert = FeedUpsert(spark, run_dir(spark, "test_buckets"), buckets=16)
+    upsert.run(crashes, landed.feed_pages(spark, root).limit(0))
+    before = upsert.store.load_manifest(upsert.last_commit()["manifest_path"])
+    assert len(before) == 16
+    # Two corrections made up for the test: later deliveries of two crashes
+    # with a changed borough.
+    ids = [r[0] for r in crashes.where(F.col("collision_id").isNotNull())
+           .select("collision_id").distinct().orderBy("collision_id").limit(2).collect()]
+    records = (crashes.where(F.col("collision_id").isin(ids))
+               .withColumn("borough", F.lit("CORRECTED"))
+               .withColumn("_seq", F.col("_seq") + F.lit(10 ** 9)))
+    after, _ = upsert.apply(records, 1, before)
+    changed = {b for b in before if before[b] != after[b]}
+    assert changed == set(upsert.store.buckets_of(records))
+    assert 1 <= len(changed) <= 2
+    want = latest_rows(delivery_rows(crashes, records))
+    assert _rows(upsert.store.read(after)) == _rows(want)
+    merged = upsert.store.read(after).where(F.col("collision_id").isin(ids))
+    assert {r["borough"] for r in merged.collect()} == {"CORRECTED"}
