@@ -175,13 +175,13 @@ def feed_page_stream(spark: SparkSession, landing_dir: str, pages_files_per_batc
 
 
 def run_feed_stream(spark: SparkSession, crashes: DataFrame, landing_dir: str, state_dir: str,
-                    pages_files_per_batch: int = 1) -> FeedStreamProcessor:
+                    pages_files_per_batch: int = 1, buckets: int = 16) -> FeedStreamProcessor:
     """Consume every landed page file not yet consumed, then stop.
 
     Restarting with the same ``state_dir`` resumes from the stream
     checkpoint; already committed batches are never applied twice.
     """
-    processor = FeedStreamProcessor(spark, state_dir)
+    processor = FeedStreamProcessor(spark, state_dir, buckets)
     processor.initialise(crashes)
     query = (feed_page_stream(spark, landing_dir, pages_files_per_batch).writeStream
              .foreachBatch(processor)
