@@ -109,7 +109,7 @@ class FeedUpsert:
     def _commit(self, batch: int, last_page: int, manifest_path: str,
                 seen_path: str | None) -> None:
         record = {"batch": batch, "last_page": last_page, "manifest_path": manifest_path,
-                  "seen_path": seen_path}
+                  "seen_path": seen_path, "buckets": self.store.buckets}
         (self.spark.createDataFrame([json.dumps(record)], "string").coalesce(1)
          .write.mode("errorifexists").text(f"{self.state_dir}/commits/commit-{batch:09d}"))
 
@@ -118,7 +118,8 @@ class FeedUpsert:
         manifest = self.store.write(latest_rows(delivery_rows(crashes, crashes.limit(0))), version)
         manifest_path = self.store.save_manifest(manifest, version)
         self._commit(0, -1, manifest_path, None)
-        return {"batch": 0, "last_page": -1, "manifest_path": manifest_path}
+        return {"batch": 0, "last_page": -1, "manifest_path": manifest_path,
+                "buckets": self.store.buckets}
 
     def apply(self, records: DataFrame, batch: int, manifest: dict[int, str]) -> tuple[dict, str]:
         """Merge one batch of feed records; returns the new manifest and the
@@ -143,6 +144,7 @@ class FeedUpsert:
         ``pages_per_batch`` pages (all at once when None), stopping after
         ``max_batches`` batches when given.  Returns the current table."""
         commit = self.last_commit() or self._initialise(crashes)
+        self.store.check_buckets(commit.get("buckets"))
         batch, last_page = commit["batch"], commit["last_page"]
         manifest = self.store.load_manifest(commit["manifest_path"])
         pending_ids = pages.where(F.col("page_id") > last_page).select("page_id")

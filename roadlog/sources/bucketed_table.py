@@ -43,6 +43,12 @@ class BucketedTable:
         self.schema = schema
         self.buckets = buckets
 
+    def check_buckets(self, recorded: int | None) -> None:
+        """Fail when state written with another bucket count is reopened:
+        a key would then be looked up in the wrong bucket."""
+        if recorded is not None and recorded != self.buckets:
+            raise ValueError(f"state was written with {recorded} buckets, not {self.buckets}")
+
     def bucket(self) -> Column:
         """The bucket of each row's key; a null key has a bucket of its own value."""
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")

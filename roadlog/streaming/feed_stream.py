@@ -95,13 +95,15 @@ class FeedStreamProcessor:
     def _commit(self, batch: int, manifest_path: str, counts_path: str,
                 audit_path: str | None) -> None:
         record = {"batch": batch, "manifest_path": manifest_path, "counts_path": counts_path,
-                  "audit_path": audit_path}
+                  "audit_path": audit_path, "buckets": self.store.buckets}
         (self.spark.createDataFrame([json.dumps(record)], "string").coalesce(1).write
          .mode("errorifexists").text(f"{self.state_dir}/commits/commit-{batch + 1:09d}"))
 
     def initialise(self, crashes: DataFrame) -> None:
         """Write version 0 from the landed crashes unless state exists."""
-        if self.latest() is not None:
+        latest = self.latest()
+        if latest is not None:
+            self.store.check_buckets(latest.get("buckets"))
             return
         version = f"{0:09d}-{uuid.uuid4().hex[:8]}"
         manifest = self.store.write(latest_rows(delivery_rows(crashes, crashes.limit(0))), version)

@@ -99,3 +99,13 @@ def test_small_batch_rewrites_only_its_buckets(spark):
     assert _rows(upsert.store.read(after)) == _rows(want)
     merged = upsert.store.read(after).where(F.col("collision_id").isin(ids))
     assert {r["borough"] for r in merged.collect()} == {"CORRECTED"}
+
+
+def test_reopening_state_with_other_buckets_fails(spark):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    crashes, pages = landed.crashes(spark, root), landed.feed_pages(spark, root)
+    state = run_dir(spark, "test_bucket_count")
+    FeedUpsert(spark, state, buckets=8).run(crashes, pages.limit(0))
+    with pytest.raises(ValueError, match="buckets"):
+        FeedUpsert(spark, state, buckets=16).run(crashes, pages)
