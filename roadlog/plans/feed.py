@@ -121,18 +121,29 @@ class FeedUpsert:
         return {"batch": 0, "last_page": -1, "manifest_path": manifest_path,
                 "buckets": self.store.buckets}
 
-    def apply(self, records: DataFrame, batch: int, manifest: dict[int, str]) -> tuple[dict, str]:
+    def apply(self, records: DataFrame, batch: int, manifest: dict[int, str] | None,
+              crashes: DataFrame | None = None) -> tuple[dict, str]:
         """Merge one batch of feed records; returns the new manifest and the
-        folder of the batch's seen log."""
+        folder of the batch's seen log.
+
+        With no manifest yet, the batch is merged with the landed
+        ``crashes`` and the result is the table's first version, so a fresh
+        run writes the whole table once.
+        """
         tag = f"{batch:09d}-{uuid.uuid4().hex[:8]}"
         staged = f"{self.state_dir}/batches/b={tag}"
         records.select(*schemas.CRASH_COLUMNS, "_seq", "_page", F.lit(1).alias("__origin")) \
             .write.mode("errorifexists").parquet(staged)
         records = self.spark.read.parquet(staged)
-        touched = self.store.buckets_of(records)
-        old = self.store.read(manifest, touched)
+        if manifest is None:
+            touched, old = None, latest_rows(delivery_rows(crashes, crashes.limit(0)))
+            loaded = crashes.select("collision_id")
+        else:
+            touched = self.store.buckets_of(records)
+            old = self.store.read(manifest, touched)
+            loaded = old.select("collision_id")
         seen_path = f"{self.state_dir}/seen_log/b={tag}"
-        already_seen(records, old.select("collision_id")).select(
+        already_seen(records, loaded).select(
             "collision_id", "_page", "_seq", F.lit(batch).alias("batch")) \
             .write.mode("errorifexists").parquet(seen_path)
         merged = latest_rows(old.unionByName(records))
@@ -143,10 +154,13 @@ class FeedUpsert:
         """Apply pending pages (page_id above the last commit) in batches of
         ``pages_per_batch`` pages (all at once when None), stopping after
         ``max_batches`` batches when given.  Returns the current table."""
-        commit = self.last_commit() or self._initialise(crashes)
-        self.store.check_buckets(commit.get("buckets"))
-        batch, last_page = commit["batch"], commit["last_page"]
-        manifest = self.store.load_manifest(commit["manifest_path"])
+        commit = self.last_commit()
+        if commit is None:
+            batch, last_page, manifest = 0, -1, None
+        else:
+            self.store.check_buckets(commit.get("buckets"))
+            batch, last_page = commit["batch"], commit["last_page"]
+            manifest = self.store.load_manifest(commit["manifest_path"])
         pending_ids = pages.where(F.col("page_id") > last_page).select("page_id")
         done = 0
         while max_batches is None or done < max_batches:
@@ -160,11 +174,13 @@ class FeedUpsert:
                 break
             chunk = pages.where((F.col("page_id") > last_page) & (F.col("page_id") <= hi))
             batch += 1
-            manifest, seen_path = self.apply(scan_pages(chunk), batch, manifest)
+            manifest, seen_path = self.apply(scan_pages(chunk), batch, manifest, crashes)
             version = f"{batch:09d}-{uuid.uuid4().hex[:8]}"
             self._commit(batch, hi, self.store.save_manifest(manifest, version), seen_path)
             last_page = hi
             done += 1
+        if manifest is None:
+            manifest = self.store.load_manifest(self._initialise(crashes)["manifest_path"])
         return self.store.read(manifest)
 
 
