@@ -36,6 +36,10 @@ STATE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in schemas.CRASH_COLUMNS]
     + [T.StructField("_seq", T.LongType()), T.StructField("_page", T.LongType()),
        T.StructField("__origin", T.IntegerType())])
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch", T.LongType()), T.StructField("last_page", T.LongType()),
+    T.StructField("manifest_path", T.StringType()), T.StructField("seen_path", T.StringType()),
+    T.StructField("buckets", T.LongType())])
 SEEN_SCHEMA = T.StructType([
     T.StructField("collision_id", T.StringType()), T.StructField("_page", T.LongType()),
     T.StructField("_seq", T.LongType()), T.StructField("batch", T.IntegerType())])
@@ -82,7 +86,8 @@ class FeedUpsert:
     def last_commit(self) -> dict | None:
         path = f"{self.state_dir}/commits"
         try:
-            df = self.spark.read.option("recursiveFileLookup", "true").json(path)
+            df = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                  .json(path))
         except Exception:
             return None
         top = df.orderBy(F.col("batch").desc()).limit(1).collect()
@@ -98,7 +103,8 @@ class FeedUpsert:
         """Feed records whose crash was already loaded, from committed batches."""
         path = f"{self.state_dir}/commits"
         try:
-            logs = [r["seen_path"] for r in self.spark.read.option("recursiveFileLookup", "true")
+            logs = [r["seen_path"] for r in self.spark.read.schema(COMMIT_SCHEMA)
+                    .option("recursiveFileLookup", "true")
                     .json(path).where(F.col("seen_path").isNotNull()).select("seen_path").collect()]
         except Exception:
             logs = []

@@ -43,6 +43,10 @@ from roadlog.sources.json_pages import scan_pages
 
 ORIGIN_FEED = 1
 
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch", T.LongType()), T.StructField("manifest_path", T.StringType()),
+    T.StructField("counts_path", T.StringType()), T.StructField("audit_path", T.StringType()),
+    T.StructField("buckets", T.LongType())])
 AUDIT_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in schemas.CRASH_COLUMNS]
     + [T.StructField("_seq", T.LongType()), T.StructField("_page", T.LongType()),
@@ -69,7 +73,8 @@ class FeedStreamProcessor:
     # -------------------------------------------------------------- state
     def commits(self) -> list[dict]:
         try:
-            rows = self.spark.read.option("recursiveFileLookup", "true").json(f"{self.state_dir}/commits").collect()
+            rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                    .json(f"{self.state_dir}/commits").collect())
         except Exception:
             return []
         return sorted((r.asDict() for r in rows), key=lambda r: r["batch"])
