@@ -80,6 +80,32 @@ def duplicate_crash_rows(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def person_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered person row whose ``unique_id`` repeats (null ids are
+    one key), with the group's row count and its number of distinct
+    contents apart from the arrival columns.
+
+    The ETL keeps every person row, so a person delivered twice is counted
+    twice downstream.  ``variants`` of 1 marks pure repeats that can be
+    dropped; more than 1 marks conflicting deliveries.  The distinct count is
+    shuffled on (id, content) before the per-id count, so a repeated id is
+    spread over many tasks.  The report is written as CSV, even when empty.
+    """
+    persons = landed.persons(spark, root)
+    groups = (persons.groupBy(F.col("unique_id").alias("__k"))
+              .agg(F.count(F.lit(1)).alias("copies"),
+                   F.count_distinct(F.struct(*schemas.PERSON_COLUMNS)).alias("variants"))
+              .where("copies > 1"))
+    out = persons.join(groups, persons["unique_id"].eqNullSafe(groups["__k"]), "inner").select(
+        "unique_id", "collision_id", "person_id", "vehicle_id", "person_type", "_page", "_seq",
+        "copies", "variants")
+    folder = run_dir(spark, "person_duplicate_report")
+    out.write.mode("errorifexists").parquet(f"{folder}/stage")
+    out = spark.read.parquet(f"{folder}/stage")
+    write_csv(out, f"{folder}/duplicate_unique_ids_person")
+    return out
+
+
 def head_rows(spark: SparkSession, root: str) -> DataFrame:
     """The first five delivered crash rows in arrival order."""
     return first_rows(landed.crashes(spark, root), 5, "_seq")
@@ -235,6 +261,15 @@ SELECT collision_id, _page, _seq, count(*) OVER (PARTITION BY collision_id) AS c
 QUALIFY count(*) OVER (PARTITION BY collision_id) > 1
 """
 
+PERSON_DUPLICATE_REPORT_SQL = f"""
+WITH g AS (SELECT unique_id AS k, count(*) AS copies,
+                  count(DISTINCT row({', '.join(schemas.PERSON_COLUMNS)})) AS variants
+           FROM persons GROUP BY unique_id HAVING count(*) > 1)
+SELECT p.unique_id, p.collision_id, p.person_id, p.vehicle_id, p.person_type, p._page, p._seq,
+       g.copies, g.variants
+FROM persons p JOIN g ON p.unique_id IS NOT DISTINCT FROM g.k
+"""
+
 HEAD_ROWS_SQL = "SELECT * FROM crashes ORDER BY _seq LIMIT 5"
 
 _FLAGS = """

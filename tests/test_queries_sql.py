@@ -38,6 +38,7 @@ CASES = [
     ("column_profile", audits.column_profile, audits.COLUMN_PROFILE_SQL),
     ("null_presence", audits.null_presence, audits.NULL_PRESENCE_SQL),
     ("duplicate_rows", audits.duplicate_crash_rows, audits.DUPLICATE_ROWS_SQL),
+    ("person_duplicate_report", audits.person_duplicate_report, audits.PERSON_DUPLICATE_REPORT_SQL),
     ("page_duplicate_audit", audits.page_duplicate_audit_job, audits.PAGE_DUPLICATE_AUDIT_SQL),
     ("page_duplicate_counts", audits.page_duplicate_counts, audits.PAGE_DUPLICATE_COUNTS_SQL),
     ("orphan_children", audits.orphan_children, audits.ORPHAN_CHILDREN_SQL),
