@@ -11,7 +11,6 @@ a restarted run that re-applies a batch changes nothing.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,7 @@ from roadlog.plans.etl import run_etl, transform_crashes_sql, wide_table_sql
 from roadlog.session import run_dir
 from roadlog.sources import landed
 from roadlog.sources.bucketed_table import BucketedTable
+from roadlog.sources.commit_log import CommitLog
 from roadlog.sources.json_pages import scan_pages
 
 ORDER_COLS = ("__origin", "_seq", "_page")
@@ -82,16 +82,10 @@ class FeedUpsert:
         self.state_dir = state_dir.rstrip("/")
         self.store = BucketedTable(spark, f"{self.state_dir}/table", "collision_id", STATE_SCHEMA,
                                    buckets)
+        self.log = CommitLog(spark, f"{self.state_dir}/commits", COMMIT_SCHEMA)
 
     def last_commit(self) -> dict | None:
-        path = f"{self.state_dir}/commits"
-        try:
-            df = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                  .json(path))
-        except Exception:
-            return None
-        top = df.orderBy(F.col("batch").desc()).limit(1).collect()
-        return top[0].asDict() if top else None
+        return self.log.latest()
 
     def table(self) -> DataFrame | None:
         commit = self.last_commit()
@@ -101,13 +95,7 @@ class FeedUpsert:
 
     def seen_log(self) -> DataFrame:
         """Feed records whose crash was already loaded, from committed batches."""
-        path = f"{self.state_dir}/commits"
-        try:
-            logs = [r["seen_path"] for r in self.spark.read.schema(COMMIT_SCHEMA)
-                    .option("recursiveFileLookup", "true")
-                    .json(path).where(F.col("seen_path").isNotNull()).select("seen_path").collect()]
-        except Exception:
-            logs = []
+        logs = [c["seen_path"] for c in self.log.read() if c.get("seen_path")]
         if not logs:
             return self.spark.createDataFrame([], SEEN_SCHEMA)
         return self.spark.read.schema(SEEN_SCHEMA).parquet(*logs)
@@ -116,8 +104,7 @@ class FeedUpsert:
                 seen_path: str | None) -> None:
         record = {"batch": batch, "last_page": last_page, "manifest_path": manifest_path,
                   "seen_path": seen_path, "buckets": self.store.buckets}
-        (self.spark.createDataFrame([json.dumps(record)], "string").coalesce(1)
-         .write.mode("errorifexists").text(f"{self.state_dir}/commits/commit-{batch:09d}"))
+        self.log.write(batch, record)
 
     def _initialise(self, crashes: DataFrame) -> dict:
         version = f"{0:09d}-{uuid.uuid4().hex[:8]}"

@@ -1,0 +1,64 @@
+"""Numbered commit records: one small JSON record per commit, written once.
+
+A commit is written only after everything it names is fully written, so a
+run stopped midway leaves no commit for its unfinished work.  Readers list
+the commit folders (a file listing, not a Spark job) and read only the
+records they need: finding the latest commit reads one record however many
+commits exist.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_DIR = re.compile(r"/commit-(\d+)/")
+
+
+class CommitLog:
+    """Commit records under ``folder``, numbered ``commit-<n>``."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.schema = schema
+
+    def folders(self) -> dict[int, str]:
+        """Commit number -> the folder of its record."""
+        try:
+            files = (self.spark.read.option("recursiveFileLookup", "true")
+                     .text(self.folder).inputFiles())
+        except AnalysisException:
+            return {}
+        found = {}
+        for path in files:
+            match = _COMMIT_DIR.search(path)
+            if match:
+                found[int(match.group(1))] = path[: match.end() - 1]
+        return found
+
+    def read(self, numbers: list[int] | None = None) -> list[dict]:
+        """Records of the given commits (all when None), in commit order."""
+        folders = self.folders()
+        chosen = sorted(folders) if numbers is None else sorted(n for n in numbers if n in folders)
+        if not chosen:
+            return []
+        rows = (self.spark.read.schema(self.schema).json([folders[n] for n in chosen])
+                .select("*", F.col("_metadata.file_path").alias("__file")).collect())
+        rows = sorted(rows, key=lambda r: int(_COMMIT_DIR.search(r["__file"]).group(1)))
+        return [{k: v for k, v in r.asDict().items() if k != "__file"} for r in rows]
+
+    def latest(self) -> dict | None:
+        folders = self.folders()
+        if not folders:
+            return None
+        return self.read([max(folders)])[0]
+
+    def write(self, number: int, record: dict) -> None:
+        (self.spark.createDataFrame([json.dumps(record)], "string").coalesce(1).write
+         .mode("errorifexists").text(f"{self.folder}/commit-{number:09d}"))

@@ -27,7 +27,6 @@ Nothing is ever overwritten or deleted.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +38,7 @@ from roadlog.functions import month_name, parse_date, year_month
 from roadlog.operators.dedup import page_duplicate_flags
 from roadlog.plans.feed import STATE_SCHEMA, delivery_rows, latest_rows
 from roadlog.sources.bucketed_table import BucketedTable
+from roadlog.sources.commit_log import CommitLog
 from roadlog.sources.json_pages import scan_pages
 
 ORIGIN_FEED = 1
@@ -69,19 +69,14 @@ class FeedStreamProcessor:
         self.state_dir = state_dir.rstrip("/")
         self.store = BucketedTable(spark, f"{self.state_dir}/table", "collision_id", STATE_SCHEMA,
                                    buckets)
+        self.log = CommitLog(spark, f"{self.state_dir}/commits", COMMIT_SCHEMA)
 
     # -------------------------------------------------------------- state
     def commits(self) -> list[dict]:
-        try:
-            rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                    .json(f"{self.state_dir}/commits").collect())
-        except Exception:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["batch"])
+        return sorted(self.log.read(), key=lambda r: r["batch"])
 
     def latest(self) -> dict | None:
-        done = self.commits()
-        return done[-1] if done else None
+        return self.log.latest()
 
     def table(self) -> DataFrame:
         manifest = self.store.load_manifest(self.latest()["manifest_path"])
@@ -101,8 +96,7 @@ class FeedStreamProcessor:
                 audit_path: str | None) -> None:
         record = {"batch": batch, "manifest_path": manifest_path, "counts_path": counts_path,
                   "audit_path": audit_path, "buckets": self.store.buckets}
-        (self.spark.createDataFrame([json.dumps(record)], "string").coalesce(1).write
-         .mode("errorifexists").text(f"{self.state_dir}/commits/commit-{batch + 1:09d}"))
+        self.log.write(batch + 1, record)
 
     def initialise(self, crashes: DataFrame) -> None:
         """Write version 0 from the landed crashes unless state exists."""
@@ -119,10 +113,9 @@ class FeedStreamProcessor:
 
     # -------------------------------------------------------------- batches
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        done = self.commits()
-        if any(c["batch"] == batch_id for c in done):
+        if batch_id + 1 in self.log.folders():
             return
-        base = done[-1]
+        base = self.log.latest()
         manifest = self.store.load_manifest(base["manifest_path"])
         version = f"{batch_id + 1:09d}-{uuid.uuid4().hex[:8]}"
         staged = f"{self.state_dir}/batches/b={version}"

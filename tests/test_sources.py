@@ -118,3 +118,17 @@ def test_paged_source_runs_where_workers_cannot_import_the_library(spark, tmp_pa
     done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env,
                           capture_output=True, text=True, timeout=300)
     assert "ROWS 3" in done.stdout, done.stderr[-2000:]
+
+
+def test_commit_log_reads_latest_and_keeps_order(spark):
+    from pyspark.sql import types as T
+    from roadlog.sources.commit_log import CommitLog
+    schema = T.StructType([T.StructField("batch", T.LongType()), T.StructField("note", T.StringType())])
+    log = CommitLog(spark, run_dir(spark, "test_commit_log"), schema)
+    assert log.latest() is None and log.read() == []
+    for n in (3, 0, 12, 1):
+        log.write(n, {"batch": n, "note": f"n{n}"})
+    assert sorted(log.folders()) == [0, 1, 3, 12]
+    assert [r["batch"] for r in log.read()] == [0, 1, 3, 12]
+    assert log.latest() == {"batch": 12, "note": "n12"}
+    assert [r["note"] for r in log.read([3, 7])] == ["n3"]
