@@ -101,9 +101,11 @@ def run_cleaning(spark: SparkSession, crashes: DataFrame, folder: str | None = N
     """
     folder = folder or run_dir(spark, "clean_crashes")
     write_csv(crashes, f"{folder}/raw_collision_data")
-    dups = duplicate_rows(crashes, "collision_id").orderBy("collision_id", "_seq")
+    duplicate_rows(crashes, "collision_id").write.mode("errorifexists").parquet(
+        f"{folder}/stage/duplicates")
+    dups = spark.read.parquet(f"{folder}/stage/duplicates")
     if not dups.isEmpty():
-        write_csv(dups, f"{folder}/collision_data_duplicates")
+        write_csv(dups.orderBy("collision_id", "_seq"), f"{folder}/collision_data_duplicates")
 
     analysis = analysis_rows(crashes)
     analysis.write.mode("errorifexists").parquet(f"{folder}/stage/analysis")
