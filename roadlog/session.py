@@ -59,8 +59,10 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder for job outputs, read from the session.
 
-    ``spark.checkpoint.dir`` wins.  Without it (a local session, as in tests)
-    a fresh folder is made once per session and also used for checkpoints.
+    ``spark.checkpoint.dir`` wins.  Without it, a local session (as in
+    tests) gets a fresh folder, made once per session and also used for
+    checkpoints; any other session fails, since a folder on the driver's
+    disk is not shared with executors.
     """
     checkpoint = _conf(spark, CHECKPOINT_CONF)
     if checkpoint:
@@ -70,6 +72,9 @@ def shared_dir(spark: SparkSession) -> str:
     value = _conf(spark, SHARED_CONF)
     if value:
         return value.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder on storage that every executor "
+                         "can reach; a folder on the driver's disk cannot be shared")
     path = tempfile.mkdtemp(prefix="roadlog-")
     spark.conf.set(SHARED_CONF, path)
     spark.sparkContext.setCheckpointDir(os.path.join(path, "checkpoints"))
