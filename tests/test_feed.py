@@ -109,3 +109,31 @@ def test_reopening_state_with_other_buckets_fails(spark):
     FeedUpsert(spark, state, buckets=8).run(crashes, pages.limit(0))
     with pytest.raises(ValueError, match="buckets"):
         FeedUpsert(spark, state, buckets=16).run(crashes, pages)
+
+
+def test_batch_replayed_after_a_crash_before_commit_applies_once(spark):
+    import os
+    from roadlog.streaming.feed_stream import FeedStreamProcessor
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    crashes, pages = landed.crashes(spark, root), landed.feed_pages(spark, root)
+    records = scan_pages(pages)
+    processor = FeedStreamProcessor(spark, run_dir(spark, "test_crash_replay"))
+    processor.initialise(crashes)
+
+    # Stop the batch after its table buckets and log are written but before
+    # its commit, as a lost driver would.
+    def fail(manifest, version):
+        raise RuntimeError("stopped before commit")
+    processor.store.save_manifest = fail
+    with pytest.raises(RuntimeError):
+        processor(records, 0)
+    assert [c["batch"] for c in processor.commits()] == [-1]
+    del processor.store.save_manifest
+
+    processor(records, 0)
+    processor(records, 0)
+    assert [c["batch"] for c in processor.commits()] == [-1, 0]
+    assert _rows(processor.table()) == _rows(merge_feed(crashes, pages))
+    logged = processor.duplicate_log()
+    assert logged.count() > 0
+    assert logged.count() == logged.select("_seq", "_page").distinct().count()
