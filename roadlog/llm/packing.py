@@ -14,7 +14,6 @@ sequence, the two are fixed for good.  Best-fit decreasing packs the rest.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
 
@@ -31,35 +30,42 @@ ship_with_tasks(__name__)
 
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 400_000
+#: Words a worker remembers, about 250 MB.
+CACHED_WORDS = 1_200_000
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
           "task int, nth long")
 
 
-def token_bytes(tokenizer_json: str):
-    """Function from a list of texts to their ids as little-endian 32-bit bytes.
+class TokenCache(dict):
+    """Token ids, as little-endian 32-bit bytes, of words between white space.
 
-    The tokenizer never joins characters across white space, so it runs once
-    per distinct word between spaces and line ends; repeated words come from a
-    cache of bounded size.
+    The tokenizer never joins characters across white space, so it has to run
+    once per distinct word only.  It also always parts a full stop or comma from
+    a letter before it, and ignores the case of A-Z.
     """
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    cache: dict[str, bytes] = {"": b""}
-    between = re.compile("[ \n]")
 
-    def encode(texts: list[str | None]) -> list[bytes]:
-        if len(cache) > CACHED_WORDS:
-            cache.clear()
-            cache[""] = b""
-        split = [between.split(t or "") for t in texts]
-        new = list({w for words in split for w in words if w not in cache})
-        for word, got in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-            cache[word] = np.array(got.ids, dtype="<u4").tobytes()
-        return [b"".join(map(cache.__getitem__, words)) for words in split]
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+        super().__init__({"": b""})
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
-    return encode
+    def __missing__(self, word: str) -> bytes:
+        if word[-1] in ".," and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word != word.lower():
+            ids = self[word.lower()]
+        else:
+            got = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = np.array(got, dtype="<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+            self[""] = b""
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
@@ -71,27 +77,28 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
     within the task that made them.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
-        model = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"model": f.read()})
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def cut(frames):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = token_bytes(model.value)
+        # A worker keeps broadcast values between tasks, and with them the words it has seen.
+        state = shared.value
+        if "words" not in state:
+            state["words"] = TokenCache(state["model"])
+        words = state["words"]
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for frame in frames:
-            for first in range(0, len(frame), 500):
-                part = frame.iloc[first:first + 500]
-                rows = []
-                for doc, ids in zip(part["doc_id"], encode(list(part["text"]))):
-                    ids += end
-                    for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        piece = ids[at:at + 4 * capacity]
-                        n = len(piece) // 4
-                        rows.append((doc, k, at // 4, n, zlib.crc32(piece), task, seen[n]))
-                        seen[n] += 1
-                out = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
-                yield out.astype({"doc_id": "Int64"})
+            rows = []
+            for doc, text in zip(frame["doc_id"], frame["text"]):
+                ids = words.encode(text) + end
+                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
+                    piece = ids[at:at + 4 * capacity]
+                    n = len(piece) // 4
+                    rows.append((doc, k, at // 4, n, zlib.crc32(piece), task, seen[n]))
+                    seen[n] += 1
+            out = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
+            yield out.astype({"doc_id": "Int64"})
 
     return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
 
