@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlog.session import run_dir
 
@@ -20,3 +21,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: A table of up to so many rows of ids is sent to every executor; a longer one is joined.
+BROADCAST_ROWS = 1_000_000
+
+
+def join_few(df: DataFrame, few: DataFrame, on: str, how: str, size: int) -> DataFrame:
+    """Join ``df`` with ``few``, without moving ``df`` if ``few`` is small.
+
+    ``size`` is the counted number of ids that ``few`` holds.
+    """
+    return df.join(F.broadcast(few) if size <= BROADCAST_ROWS else few, on, how)
