@@ -7,9 +7,10 @@ similar documents share, and shortens them until the expected recall at the
 threshold reaches its target.  Candidates are verified on their actual shingles.
 
 A group of n similar documents is not compared pair by pair.  Under each node,
-documents are first compared with one representative; those that still belong to
-different groups afterwards are then compared with every other member, so no
-group is left apart that a pair would join.
+documents are first compared with one representative.  Those that still stand
+outside their node's largest group afterwards are then compared with all of it,
+block by block, and with each other, so no candidate pair that would join two
+groups is left out.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ TREES = 32
 DEPTH = 12
 STEP = 4
 BLOCK = 4096
+#: Bytes of text on each side of a comparison of blocks.
+BLOCK_BYTES = 4 << 20
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -46,6 +49,17 @@ def shingles(text: str | None) -> set[tuple]:
     return set(zip(*(words[i:] for i in range(SHINGLE))))
 
 
+def shingle_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each run of five words, in their order."""
+    n = min(SHINGLE, len(words))
+    ids = np.fromiter(map(zlib.crc32, words), dtype=np.uint64, count=len(words))
+    mixed = np.zeros(len(ids) - n + 1, dtype=np.uint64)
+    for i in range(n):
+        mixed = (mixed ^ ids[i:len(ids) - n + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
 def depths(similarity: float = SIMILARITY, recall: float = RECALL) -> list[int]:
     """Prefix lengths to try, ending with the first that reaches ``recall``.
 
@@ -66,13 +80,7 @@ def _multipliers() -> np.ndarray:
 
 def nodes(words: list[bytes], multipliers: np.ndarray, levels: list[int]) -> np.ndarray:
     """The tree nodes of a document: one row for each prefix length, one column for each tree."""
-    n = min(SHINGLE, len(words))
-    ids = np.fromiter(map(zlib.crc32, words), dtype=np.uint64, count=len(words))
-    mixed = np.zeros(len(ids) - n + 1, dtype=np.uint64)
-    for i in range(n):
-        mixed = (mixed ^ ids[i:len(ids) - n + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    hashes = (mixed >> np.uint64(16)).astype(np.uint32)
+    hashes = (shingle_hashes(words) >> np.uint64(16)).astype(np.uint32)
     minima = np.full(len(multipliers), 0xFFFFFFFF, dtype=np.uint32)
     for at in range(0, len(hashes), BLOCK):
         np.minimum(minima, (hashes[at:at + BLOCK, None] * multipliers).min(0), out=minima)
@@ -122,6 +130,52 @@ def verify(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -
             .select("a", "b", "one", "two").mapInPandas(check, "a long, b long"))
 
 
+def _similar_in_blocks(members: pd.DataFrame, others: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Pairs (a, b) of ``others`` and ``members`` (id, text) that seem so similar by their hashes."""
+    hashes = [np.unique(shingle_hashes(words_of(t))) for t in members["text"]]
+    sizes = np.array([len(h) for h in hashes])
+    owner, hashes = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(hashes)
+    order = np.argsort(hashes, kind="stable")
+    owner, hashes = owner[order], hashes[order]
+    found = []
+    for a, text in zip(others["id"], others["text"]):
+        own = np.unique(shingle_hashes(words_of(text)))
+        low, high = np.searchsorted(hashes, own), np.searchsorted(hashes, own, side="right")
+        runs = high - low
+        at = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs) + np.repeat(low, runs)
+        shared = np.bincount(owner[at], minlength=len(sizes))
+        close = shared >= similarity * (len(own) + sizes - shared) - 1e-9
+        found += [(a, b) for b in members["id"].to_numpy()[close] if a != b]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def compare_with_groups(apart: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Likely similar pairs of the documents ``apart`` (id, label) and the members of group ``label``.
+
+    Both sides of a group are cut into blocks of bounded size and every block
+    meets every other, so a large group is spread over many tasks.
+    """
+    def blocks(rows, name):
+        parts = F.ceil((F.sum(F.octet_length("text")) + 1) / BLOCK_BYTES).cast("int")
+        return rows.groupBy("label").agg(parts.alias(name))
+
+    others = stage(apart.distinct().join(texts, "id"), "apart_texts")
+    members = stage(groups.join(apart.select("label").distinct(), "label").join(texts, "id"), "group_texts")
+    sizes = stage(blocks(members, "blocks").join(blocks(others, "lots"), "label"), "block_counts")
+    part = lambda n: F.pmod(F.hash("id"), F.col(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = members.join(sizes, "label").select("id", "text", "label", part("blocks").alias("block"), each("lots").alias("lot"))
+    right = others.join(sizes, "label").select("id", "text", "label", part("lots").alias("lot"), each("blocks").alias("block"))
+    key = ["label", "block", "lot"]
+
+    def compare(members, others):
+        if members.empty or others.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        return _similar_in_blocks(members, others, similarity)
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInPandas(compare, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id (``label``) that each linked ``id`` is connected with.
 
@@ -143,6 +197,11 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def groups_of(signed: DataFrame, labels: DataFrame) -> DataFrame:
+    """The group (``label``) of every document; an unlinked one is its own."""
+    return signed.select("id").join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+
+
 def _members(signed: DataFrame, level: int, groups: DataFrame | None) -> DataFrame:
     """Documents under each node of one level, with the group each belongs to."""
     rows = signed.select("id", F.explode(F.get("nodes", F.lit(level))).alias("node"))
@@ -192,10 +251,12 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     sizes = members.groupBy("node", "label").count()
     main = sizes.groupBy("node").agg(F.max_by("label", F.struct("count", "label")).alias("main"),
                                      F.count("*").alias("groups")).where("groups > 1")
-    apart = members.join(main, "node").where("label != main").select("node", F.col("id").alias("a"), F.col("label").alias("own"))
-    pairs = (apart.join(members, "node").where("own != label").select("a", F.col("id").alias("b"))
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-             .join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
+    apart = stage(members.join(main, "node").where("label != main"), "apart")
+    with_main = compare_with_groups(apart.select("id", F.col("main").alias("label")), groups_of(forest, groups),
+                                    texts, similarity)
+    others = apart.select("node", F.col("id").alias("b"), F.col("label").alias("other"))
+    with_others = apart.join(others, "node").where("label != other and id > b").select(F.col("id").alias("a"), "b")
+    pairs = with_main.union(with_others).distinct().join(tried, ["a", "b"], "left_anti")
     links = links.union(stage(verify(stage(pairs, "pairs"), texts, similarity), "links"))
     groups = components(links)
 
