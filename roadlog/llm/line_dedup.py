@@ -26,19 +26,20 @@ COMMON_WORDS = 1000
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.split(F.lower(text), " ")
 
 
-def _ids(words: Column) -> Column:
-    """Distinct words as numbers that sort longer, and so rarer, words first."""
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w).bitwiseAND((1 << 56) - 1).bitwiseOR(
-        F.shiftleft((63 - F.least(F.length(w), F.lit(63))).cast("long"), 56))))
+def _id(word: Column) -> Column:
+    """A number for a word; longer words, which are rarer, have smaller ones."""
+    return F.xxhash64(word).bitwiseAND((1 << 56) - 1).bitwiseOR(
+        F.shiftleft((63 - F.least(F.length(word), F.lit(63))).cast("long"), 56))
 
 
 def common_words(docs: DataFrame, count: int = COMMON_WORDS) -> list[int]:
     """The commonest words of all documents, the rarest of them first."""
-    words = docs.select(F.explode(_ids(_words(F.col("text")))).alias("word")).groupBy("word").count()
-    return [r[0] for r in words.orderBy(F.desc("count"), "word").limit(count).collect()][::-1]
+    words = docs.select(F.explode(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
+    return [r[0] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
+            .select(_id(F.col("word"))).collect()][::-1]
 
 
 def _by_rarity(ids: Column, common: list[int]) -> Column:
@@ -70,7 +71,7 @@ def _with_prefix(lines: DataFrame, *keep: str) -> DataFrame:
 
 def _described(lines: DataFrame, common: list[int], percent: int, min_words: int) -> DataFrame:
     """Words of each line (id, line, text), rarest first, with what the filters need."""
-    return (lines.withColumn("ids", _ids(_words(F.col("text")))).withColumn("n", F.size("ids"))
+    return (lines.withColumn("ids", F.transform(F.array_distinct(_words(F.col("text"))), _id)).withColumn("n", F.size("ids"))
             .where(F.col("n") >= min_words).withColumn("words", _by_rarity(F.col("ids"), common))
             .select("id", "line", "n", "words",
                     F.expr("aggregate(words, 0L, (a, w) -> a ^ shiftleft(1L, cast(w & 63 as int)))").alias("bits"),
@@ -101,7 +102,9 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     texts = (join_few(docs, wanted, "id", "inner", count).withColumn("all", split)
              .select("id", F.explode("wanted").alias("line"), "all")
              .select("id", "line", F.get("all", F.col("line")).alias("text")))
-    rows = _with_prefix(stage(_described(texts, common, percent, min_words), "likely_line_words"), "words")
+    # 32 bits of a word's number are enough within a pair of lines, and halve what the join moves.
+    texts = _described(texts, common, percent, min_words).withColumn("words", F.transform("words", lambda w: F.hash(w)))
+    rows = _with_prefix(stage(texts, "likely_line_words"), "words")
     near = rows.alias("a").join(rows.alias("b"), _similar("a", "b", percent, True), "left_semi")
     return copies.union(near.select("id", "line")).distinct()
 
@@ -110,7 +113,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int
     """``docs`` without the lines that repeat an earlier line of any document.
 
     Lines repeat when the Jaccard similarity of their distinct words is at least
-    ``percent``; case and punctuation don't count.  Lines of fewer than
+    ``percent``; words stand between spaces, and case doesn't count.  Lines of fewer than
     ``min_words`` distinct words stay.  Every document stays too, with an empty
     text if all its lines go.  A null text stays null.  Rows that repeat a
     ``doc_id`` are one document; a null id comes before all others.
