@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from roadlog.functions.text import _col
 
 # ISO date, optionally followed by T and a time of day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?\z"
 # 24-hour clock, one or two hour digits, optional seconds.
-CLOCK_24_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
+CLOCK_24_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
 # 12-hour clock with AM or PM in any case after one space.
-CLOCK_12_PATTERN = r"^(0?[1-9]|1[0-2]):([0-5][0-9]) ([AaPp][Mm])$"
+CLOCK_12_PATTERN = r"^(0?[1-9]|1[0-2]):([0-5][0-9]) ([AaPp][Mm])\z"
 
 MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July",
                "August", "September", "October", "November", "December")

@@ -76,9 +76,11 @@ def attach_children(parent: DataFrame, children: DataFrame, parent_key: str,
     salts = spark.createDataFrame(
         [(k, max(1, -(-n // t))) for k, n, t in hot], f"__hk {key_type}, __salts int")
     salts = F.broadcast(salts)
+    # A row's own id spreads a hot key evenly and needs no other column to be read.
+    spread = [c for c in ("_seq", "unique_id") if c in children.columns] or children.columns
     kids = children.join(salts, matches(children[child_key], salts["__hk"]), "left")
     kids = kids.withColumn("__salt", F.when(F.col("__salts").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in children.columns]), F.col("__salts"))))
+        F.pmod(F.xxhash64(*spread), F.col("__salts"))))
     kids = kids.select(*[children[c] for c in children.columns], "__salt",
                        F.lit(True).alias("__child"))
     parents = parent.join(salts, matches(parent[parent_key], salts["__hk"]), "left")

@@ -119,8 +119,7 @@ def page_duplicate_audit_job(spark: SparkSession, root: str) -> DataFrame:
     folder = run_dir(spark, "page_duplicate_audit")
     flagged.write.mode("errorifexists").parquet(f"{folder}/stage")
     staged = spark.read.parquet(f"{folder}/stage")
-    append_audit(staged.drop("within_page", "seen_earlier"), log_dir(spark, "crash_duplicates"),
-                 new_run_id())
+    append_audit(staged, log_dir(spark, "crash_duplicates"), new_run_id())
     return staged.select("collision_id", "_page", "_seq", "within_page", "seen_earlier")
 
 

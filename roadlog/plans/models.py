@@ -59,14 +59,15 @@ def _candidate_keys(df: DataFrame, levels) -> DataFrame:
             .select("collision_id", F.col("k.level").alias("level"), F.col("k.key").alias("key")))
 
 
-def fit_coordinates(train: DataFrame, levels=ADDRESS_LEVELS, min_support: int = 2) -> DataFrame:
+def fit_coordinates(train: DataFrame, levels=ADDRESS_LEVELS) -> DataFrame:
     """Per address key of every level: median latitude and longitude, and the
     level's learned error.
 
     A level's error is the pooled within-key spread (in km) of the training
     crashes sharing a key; a level whose keys do not locate crashes (say,
     street names reused all over the city) scores badly and is used only
-    after better ones.  Keys seen fewer than ``min_support`` times are not used.
+    after better ones.  A level in which no key repeats has no measured error
+    and comes last.
     """
     keyed = _candidate_keys(train, levels).join(train.select("collision_id", "lat", "lon"),
                                                 "collision_id")
@@ -74,10 +75,10 @@ def fit_coordinates(train: DataFrame, levels=ADDRESS_LEVELS, min_support: int =
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.var_samp("lat"), F.lit(0.0)).alias("var_lat"),
         F.coalesce(F.var_samp("lon"), F.lit(0.0)).alias("var_lon"))
-    per_key = per_key.where(F.col("n") >= min_support)
     sq_km = (F.col("var_lat") * KM_PER_DEG_LAT ** 2 + F.col("var_lon") * KM_PER_DEG_LON ** 2)
     level_error = per_key.groupBy("level").agg(
-        F.sqrt(F.sum((F.col("n") - 1) * sq_km) / F.sum(F.col("n") - 1)).alias("level_error_km"))
+        F.coalesce(F.sqrt(F.try_divide(F.sum((F.col("n") - 1) * sq_km), F.sum(F.col("n") - 1))),
+                   F.lit(float("inf"))).alias("level_error_km"))
     lat = exact_medians(keyed.select("key", "lat"), "key", "lat", "pred_lat")
     lon = exact_medians(keyed.select("key", "lon"), "key", "lon", "pred_lon")
     return (per_key.select("level", "key").join(level_error, "level")

@@ -9,7 +9,7 @@ from roadlog.operators.ordering import top_k, with_position
 from roadlog.schemas import MOVIE_SCHEMA
 from roadlog.session import run_dir
 from roadlog.sources import landed
-from roadlog.sources.catalog import (append_rows, create_table, insert_bound, scan_table,
+from roadlog.sources.catalog import (append_rows, create_table, insert_literals, scan_table,
                                      table_exists)
 
 TABLE = "movie_store"
@@ -24,7 +24,7 @@ def in_file_order(df: DataFrame) -> DataFrame:
 def load_movies(spark: SparkSession, movies: DataFrame, name: str = TABLE,
                 literal_rows: int = 2) -> DataFrame:
     """Create ``name``, insert the first ``literal_rows`` rows (file order) as
-    one statement, then append all remaining rows; return the stored rows.
+    literals in one statement, then append all others through a bound table; return the stored rows.
 
     Raises when the table is missing afterwards, or when the existence check
     reports a table that was never created.
@@ -37,7 +37,7 @@ def load_movies(spark: SparkSession, movies: DataFrame, name: str = TABLE,
     ordered = in_file_order(movies)
     head = ordered.orderBy("__file", "__row").limit(literal_rows)
     first = [tuple(r) for r in head.select("title", "year", "score").collect()]
-    insert_bound(spark, name, first, ["title", "year", "score"])
+    insert_literals(spark, name, first)
     rest = ordered.join(head.select("__file", "__row"), ["__file", "__row"], "left_anti")
     append_rows(rest.select("title", "year", "score"), name)
     return scan_table(spark, name)

@@ -21,24 +21,26 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def insert_bound(spark: SparkSession, name: str, rows: list[tuple], columns: list[str]) -> None:
-    """Insert a few rows as one statement with bound parameters, so values
-    (apostrophes included) never become SQL text."""
-    if not rows:
-        return
-    groups, args = [], {}
-    for i, row in enumerate(rows):
-        marks = []
-        for c, v in zip(columns, row):
-            args[f"{c}_{i}"] = v
-            marks.append(f":{c}_{i}")
-        groups.append("(" + ", ".join(marks) + ")")
-    spark.sql(f"INSERT INTO {name} VALUES " + ", ".join(groups), args=args)
+def sql_literal(value) -> str:
+    """A text, number or null as SQL text."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"{value!r}D" if isinstance(value, float) else repr(value)
+
+
+def insert_literals(spark: SparkSession, name: str, rows: list[tuple]) -> None:
+    """Insert a few rows as one statement of literals."""
+    if rows:
+        groups = ", ".join("(" + ", ".join(map(sql_literal, row)) + ")" for row in rows)
+        spark.sql(f"INSERT INTO {name} VALUES {groups}")
 
 
 def append_rows(df: DataFrame, name: str) -> None:
-    """Append a DataFrame's rows to a stored table (by position, as INSERT)."""
-    df.write.insertInto(name, overwrite=False)
+    """Append a DataFrame's rows to a stored table (by position), with the rows
+    bound to the statement as a parameter."""
+    df.sparkSession.sql(f"INSERT INTO {name} SELECT * FROM {{rows}}", rows=df)
 
 
 def scan_table(spark: SparkSession, name: str, cols=None) -> DataFrame:
