@@ -6,76 +6,193 @@ rarest few, so only lines that do are compared.  Lengths, the position of the
 shared word and a bitmap of each line's words rule out most of those without
 reading the lines; the rest are verified on all their words.
 
-Everything is DataFrame code.  Equal lines are reduced to their first occurrence
-before the join, and the join asks only whether an earlier match exists, so
-large groups of copies never turn into pairs.
+Words are hashed and put in order by numpy inside the tasks; Spark groups and
+joins the lines.  Lines of equal words are reduced to their first occurrence before
+the join, and the join asks only whether an earlier match exists, so large
+groups of copies never turn into pairs.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlog.llm.staging import join_few, stage, table
+from roadlog.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 #: Similarity in percent, and distinct words that a line must have to be compared.
 PERCENT = 80
 MIN_WORDS = 5
-#: Words that are ordered by their counts; all others are rarer.
-COMMON_WORDS = 1000
-
-
-def _words(text: Column) -> Column:
-    return F.split(F.lower(text), " ")
-
-
-def _id(word: Column) -> Column:
-    """A number for a word; longer words, which are rarer, have smaller ones."""
-    return F.xxhash64(word).bitwiseAND((1 << 56) - 1).bitwiseOR(
-        F.shiftleft((63 - F.least(F.length(word), F.lit(63))).cast("long"), 56))
 
+#: A block of lines is hashed at once: at most so many lines, and characters unless one line has more.
+BLOCK_LINES = 1 << 13
+BLOCK_CHARS = 1 << 19
+#: A word's number: 8 bits for how common it is, then 43 bits of its hash.
+WORD_BITS = 51
+HASH_BITS = 43
+#: Words are counted by the first 16 bits of their hash, so the counts have a fixed size.
+COUNTED_BITS = 16
 
-def common_words(docs: DataFrame, count: int = COMMON_WORDS) -> list[int]:
-    """The commonest words of all documents, the rarest of them first."""
-    words = docs.select(F.explode(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
-    return [r[0] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
-            .select(_id(F.col("word"))).collect()][::-1]
+_BASE = 0x9E3779B97F4A7C15
+_powers: list[np.ndarray] = []
 
 
-def _by_rarity(ids: Column, common: list[int]) -> Column:
-    known = F.lit(common).cast("array<bigint>") if common else F.array().cast("array<bigint>")
-    return F.concat(F.sort_array(F.array_except(ids, known)), F.array_intersect(known, ids))
+def _powers_of_base(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2^64, and their inverses."""
+    if not _powers or len(_powers[0]) < size:
+        _powers[:] = [np.multiply.accumulate(np.full(size, b, dtype=np.uint64))
+                      for b in (_BASE, pow(_BASE, -1, 1 << 64))]
+    return _powers[0], _powers[1]
 
 
-def _prefix(n: Column, percent: int) -> Column:
-    """How many of the rarest words two similar lines must share one of."""
-    return n - F.floor((n * percent + 99) / 100) + 1
+def word_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of ``lines``, and the number of its line.
 
-
-def _similar(later: str, earlier: str, percent: int, verify: bool) -> Column:
-    """Join condition of a line and an earlier one that share a word."""
-    a, b = (lambda c: F.col(f"{later}.{c}")), (lambda c: F.col(f"{earlier}.{c}"))
-    shared = F.floor((percent * (a("n") + b("n")) + 99 + percent) / (100 + percent))
-    rest = F.least(a("n") - a("pos"), b("n") - b("pos"))
-    differ = F.bit_count(a("bits").bitwiseXOR(b("bits")))
-    found = ((a("word") == b("word"))
-             & ((b("id") < a("id")) | ((b("id") == a("id")) & (b("line") < a("line"))))
-             & (b("n") * 100 >= a("n") * percent) & (a("n") * 100 >= b("n") * percent)
-             & (rest >= shared) & (differ <= a("n") + b("n") - 2 * shared))
-    return found & (F.size(F.array_intersect(a("words"), b("words"))) >= shared) if verify else found
-
-
-def _with_prefix(lines: DataFrame, *keep: str) -> DataFrame:
+    Words stand between spaces; case doesn't count.
+    """
+    data = np.frombuffer(("\n".join(lines) + "\n").lower().encode("utf-8", "replace"), dtype=np.uint8)
+    powers, inverses = _powers_of_base(len(data))
+    ends = np.flatnonzero((data == 32) | (data == 10))
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(data * powers[:len(data)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * inverses[starts]
+    for shift in (32, 29):
+        hashes = (hashes ^ (hashes >> np.uint64(shift))) * np.uint64(0xD6E8FEB86659FD93)
+    last = data[ends] == 10
+    return hashes ^ (hashes >> np.uint64(32)), np.cumsum(last) - last
+
+
+def ordered_words(lines: list[str], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the distinct words of each line, rarest first, and how many each line has."""
+    hashes, line = word_hashes(lines)
+    rank = ranks[hashes >> np.uint64(64 - COUNTED_BITS)].astype(np.uint64)
+    keys = ((line.astype(np.uint64) << np.uint64(WORD_BITS)) | (rank << np.uint64(HASH_BITS))
+            | (hashes >> np.uint64(64 - HASH_BITS)))
+    keys.sort()
+    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
+    counts = np.bincount((keys >> np.uint64(WORD_BITS)).astype(np.int64), minlength=len(lines))
+    return keys & np.uint64((1 << WORD_BITS) - 1), counts
+
+
+def _blocks(rows):
+    """Cuts (id, line number, line) into blocks of bounded size."""
+    block, size = [], 0
+    for row in rows:
+        if block and (len(block) == BLOCK_LINES or size + len(row[2]) > BLOCK_CHARS):
+            yield tuple(zip(*block))
+            block, size = [], 0
+        block.append(row)
+        size += len(row[2])
+    if block:
+        yield tuple(zip(*block))
+
+
+def _lines(batches):
+    """(id, line number, line) of texts; of the lines ``wanted`` only, if the batches name them."""
+    for batch in batches:
+        wanted = batch.column("wanted") if "wanted" in batch.schema.names else None
+        for i, (key, text) in enumerate(zip(batch.column("id").to_pylist(), batch.column("text"))):
+            lines = text.as_py().split("\n")
+            for at in range(len(lines)) if wanted is None else wanted[i].as_py():
+                if at < len(lines):  # rows that repeat an id may have fewer
+                    yield key, at, lines[at]
+
+
+def word_ranks(docs: DataFrame) -> np.ndarray:
+    """How common words are, by the first bits of their hash: four steps for each doubling."""
+    def count(batches):
+        total = np.zeros(1 << COUNTED_BITS, dtype=np.int64)
+        for _, _, lines in _blocks(_lines(batches)):
+            total += np.bincount((word_hashes(lines)[0] >> np.uint64(64 - COUNTED_BITS)).astype(np.int64),
+                                 minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["part", "count"])
+
+    counts = np.zeros(1 << COUNTED_BITS)
+    for part, n in docs.select("id", "text").mapInArrow(count, "part int, count long").groupBy("part").agg(F.sum("count")).collect():
+        counts[part] = n
+    return (4 * np.log2(counts + 1)).astype(np.uint8)
+
+
+def described_lines(docs: DataFrame, ranks: np.ndarray, percent: int, min_words: int, all_words: bool) -> DataFrame:
+    """Lines of enough words: ``n`` words, their bitmap ``bits`` and the rarest of them, ``prefix``.
+
+    Adds a digest of the words (``key``), or the words themselves if ``all_words``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def describe(batches):
+        for ids, numbers, lines in _blocks(_lines(batches)):
+            words, n = ordered_words(lines, shared.value)
+            ends = np.cumsum(n)
+            starts = ends - n
+            bits = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), starts).view(np.int64)
+            rows = np.flatnonzero(n >= min_words)
+            # Two similar lines share one of so many of their rarest words.
+            sizes = np.where(n >= min_words, n - (n * percent + 99) // 100 + 1, 0)
+            in_prefix = np.arange(len(words)) - np.repeat(starts, n) < np.repeat(sizes, n)
+            prefix = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes[rows])]).astype(np.int32),
+                                              words[in_prefix].astype(np.uint32).view(np.int32))
+            if all_words:
+                of_rows = np.repeat(n >= min_words, n)
+                last = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n[rows])]).astype(np.int32),
+                                                words[of_rows].view(np.int64))
+            else:
+                last = pa.array([blake2b(words[starts[i]:ends[i]], digest_size=16).digest() for i in rows], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.array(ids, dtype=np.int64)[rows]), pa.array(np.array(numbers, dtype=np.int32)[rows]),
+                 pa.array(n[rows].astype(np.int32)), pa.array(bits[rows]), prefix, last],
+                ["id", "line", "n", "bits", "prefix", "words" if all_words else "key"])
+
+    return docs.mapInArrow(describe, "id long, line int, n int, bits long, prefix array<int>, "
+                           + ("words array<long>" if all_words else "key binary"))
+
+
+def _earlier(a: str, b: str) -> Column:
+    """Whether the line of ``b`` comes before that of ``a``."""
+    return F.expr(f"{b}.id < {a}.id or ({b}.id = {a}.id and {b}.line < {a}.line)")
+
+
+def _shared(a: str, b: str, percent: int) -> Column:
+    """How many words two lines must share to be similar."""
+    return F.expr(f"({percent} * ({a}.n + {b}.n) + {99 + percent}) div {100 + percent}")
+
+
+def _may_match(a: str, b: str, percent: int) -> Column:
+    """Join condition of a line ``a`` and an earlier one, ``b``, that share a rare word."""
+    need = _shared(a, b, percent)
+    rest = F.expr(f"least({a}.n - {a}.pos, {b}.n - {b}.pos)")
+    return (F.expr(f"{a}.word = {b}.word") & _earlier(a, b)
+            & F.expr(f"{b}.n * 100 >= {a}.n * {percent} and {a}.n * 100 >= {b}.n * {percent}") & (rest >= need)
+            & (F.expr(f"bit_count({a}.bits ^ {b}.bits) - {a}.n - {b}.n") <= -2 * need))
+
+
+def _verified(a: str, b: str, percent: int) -> Column:
+    return F.size(F.array_intersect(f"{a}.words", f"{b}.words")) >= _shared(a, b, percent)
+
+
+def _by_word(lines: DataFrame, *keep: str) -> DataFrame:
     return lines.select("id", "line", "n", "bits", *keep, F.posexplode("prefix").alias("pos", "word"))
 
 
-def _described(lines: DataFrame, common: list[int], percent: int, min_words: int) -> DataFrame:
-    """Words of each line (id, line, text), rarest first, with what the filters need."""
-    return (lines.withColumn("ids", F.transform(F.array_distinct(_words(F.col("text"))), _id)).withColumn("n", F.size("ids"))
-            .where(F.col("n") >= min_words).withColumn("words", _by_rarity(F.col("ids"), common))
-            .select("id", "line", "n", "words",
-                    F.expr("aggregate(words, 0L, (a, w) -> a ^ shiftleft(1L, cast(w & 63 as int)))").alias("bits"),
-                    F.slice("words", F.lit(1), _prefix(F.col("n"), percent).cast("int")).alias("prefix")))
+def _match_first_of_word(lines: DataFrame, percent: int) -> DataFrame:
+    """Lines that are similar to the first line with one of their rare words."""
+    rows = _by_word(lines)
+    heads = rows.groupBy("word").agg(F.min(F.struct("id", "line", "n", "bits", "pos")).alias("b")).select("word", "b.*")
+    pairs = (rows.alias("a").join(heads.alias("b"), _may_match("a", "b", percent))
+             .select("a.id", "a.line", F.col("b.id").alias("id2"), F.col("b.line").alias("line2")).distinct())
+    words = lines.select("id", "line", "n", "words")
+    return (pairs.join(words.withColumnsRenamed({"id": "id2", "line": "line2"}).select("id2", "line2", F.struct("n", "words").alias("b")),
+                       ["id2", "line2"])
+            .join(words.select("id", "line", F.struct("n", "words").alias("a")), ["id", "line"])
+            .where(_verified("a", "b", percent)).select("id", "line").distinct())
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
@@ -83,30 +200,33 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
 
     Lines are ordered by document id, then position, both from the smallest.
     """
-    common = common_words(docs)
-    split = F.split("text", "\n")
-    lines = _described(docs.select("id", F.posexplode(split).alias("line", "text")), common, percent, min_words)
-    lines = stage(lines.withColumn("key", F.xxhash64("words")).withColumn("key2", F.hash("words")).drop("words"),
-                  "lines")
+    ranks = word_ranks(docs)
+    lines = stage(described_lines(docs, ranks, percent, min_words, False), "lines")
     first = F.min(F.struct("id", "line", "n", "bits", "prefix")).alias("first")
-    firsts = stage(lines.groupBy("key", "key2").agg(first).select("first.*"), "first_lines")
+    firsts = stage(lines.groupBy("key").agg(first).select("first.*"), "first_lines")
     copies = lines.select("id", "line").join(firsts, ["id", "line"], "left_anti")
 
-    rows = _with_prefix(firsts)
-    later = rows.alias("a").join(rows.alias("b"), _similar("a", "b", percent, False), "left_semi")
-    earlier = rows.alias("b").join(rows.alias("a"), _similar("a", "b", percent, False), "left_semi")
-    likely = stage(later.select("id", "line").union(earlier.select("id", "line")).distinct(), "likely_lines")
+    rows = _by_word(firsts)
+    later = rows.alias("a").join(rows.alias("b"), _may_match("a", "b", percent), "left_semi")
+    earlier = rows.alias("b").join(rows.alias("a"), _may_match("a", "b", percent), "left_semi")
+    likely = stage(later.select("id", "line", F.lit(True).alias("later"))
+                   .union(earlier.select("id", "line", F.lit(False)))
+                   .groupBy("id", "line").agg(F.max("later").alias("later")), "likely_lines")
 
     count = likely.count()
     wanted = likely.groupBy("id").agg(F.collect_list("line").alias("wanted"))
-    texts = (join_few(docs, wanted, "id", "inner", count).withColumn("all", split)
-             .select("id", F.explode("wanted").alias("line"), "all")
-             .select("id", "line", F.get("all", F.col("line")).alias("text")))
-    # 32 bits of a word's number are enough within a pair of lines, and halve what the join moves.
-    texts = _described(texts, common, percent, min_words).withColumn("words", F.transform("words", lambda w: F.hash(w)))
-    rows = _with_prefix(stage(texts, "likely_line_words"), "words")
-    near = rows.alias("a").join(rows.alias("b"), _similar("a", "b", percent, True), "left_semi")
-    return copies.union(near.select("id", "line")).distinct()
+    texts = join_few(docs, wanted, "id", "inner", count).select("id", "text", "wanted")
+    words = stage(described_lines(texts, ranks, percent, min_words, True), "likely_line_words")
+    near = stage(_match_first_of_word(words, percent), "near_first_lines")
+
+    # What is left has no match among those first lines, but may have one elsewhere.
+    open_lines = stage(words.join(likely.where("later").join(near, ["id", "line"], "left_anti"), ["id", "line"], "left_semi"),
+                       "open_lines")
+    partners = _by_word(words).alias("b").join(_by_word(open_lines).alias("a"), _may_match("a", "b", percent), "left_semi")
+    partners = words.join(partners.select("id", "line").distinct(), ["id", "line"], "left_semi")
+    others = _by_word(open_lines, "words").alias("a").join(
+        _by_word(partners, "words").alias("b"), _may_match("a", "b", percent) & _verified("a", "b", percent), "left_semi")
+    return copies.union(near).union(others.select("id", "line")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:

@@ -229,6 +229,22 @@ def test_repeated_lines_equal_brute_force(docs, texts, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_of_rows_that_repeat_an_id(spark):
+    line, other = "one two three four five six", "seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(1, line), (1, f"x\n{other}"), (2, f"{other}\n{line} ")], "doc_id long, text string")
+    got = {(r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert (2, "") in got and (1, line) in got
+
+
+def test_word_hashes_tell_words_apart():
+    lines = ["Ab ab  a", "", "ba é É " + "z" * 5000]
+    hashes, line = line_dedup.word_hashes(lines)
+    words = [(i, w) for i, text in enumerate(lines) for w in text.lower().split(" ")]
+    assert line.tolist() == [i for i, _ in words]
+    assert len(dict(zip(hashes.tolist(), (w for _, w in words)))) == len({w for _, w in words})
+    assert all(hashes[i] == hashes[j] for i, (_, a) in enumerate(words) for j, (_, b) in enumerate(words) if a == b)
+
+
 def _prose(rng, letters):
     return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 7))) for _ in range(40))
 
