@@ -38,6 +38,10 @@ WORD_BITS = 51
 HASH_BITS = 43
 #: Words are counted by the first 16 bits of their hash, so the counts have a fixed size.
 COUNTED_BITS = 16
+#: Lines of so many words also have a bitmap of 128 bits, and one of 512 bits.
+HALF_FROM = 64
+WIDE_FROM = 256
+MAPS = ("bits", "half", "wide")
 
 _BASE = 0x9E3779B97F4A7C15
 _powers: list[np.ndarray] = []
@@ -121,8 +125,29 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
     return (4 * np.log2(counts + 1)).astype(np.uint8)
 
 
+def bitmaps(words: np.ndarray, n: np.ndarray) -> list[pa.Array]:
+    """Bitmaps that change by at most one bit for each word by which two lines differ.
+
+    ``bits`` has 64 bits.  ``half`` has those of every other word, so that it and what
+    it leaves of ``bits`` make 128.  ``wide`` has 512.
+    """
+    def of(chosen, sizes):
+        return np.bitwise_xor.reduceat(chosen, np.cumsum(sizes) - sizes).view(np.int64)
+
+    bit = np.uint64(1) << (words & np.uint64(63))
+    part = (words >> np.uint64(6)) & np.uint64(7)
+    long = n >= WIDE_FROM
+    wide = np.zeros((8, len(n)), dtype=np.int64)
+    if long.any():
+        mine = np.repeat(long, n)
+        for k in range(8):
+            wide[k, long] = of(np.where(part[mine] == k, bit[mine], np.uint64(0)), n[long])
+    return [pa.array(of(bit, n)), pa.array(of(bit * (part & np.uint64(1)), n), mask=n < HALF_FROM),
+            pa.StructArray.from_arrays([pa.array(w) for w in wide], [f"w{k}" for k in range(8)], mask=pa.array(~long))]
+
+
 def described_lines(docs: DataFrame, ranks: np.ndarray, percent: int, min_words: int, all_words: bool) -> DataFrame:
-    """Lines of enough words: ``n`` words, their bitmap ``bits`` and the rarest of them, ``prefix``.
+    """Lines of enough words: ``n`` words, their bitmaps (``maps``) and the rarest of them, ``prefix``.
 
     Adds a digest of the words (``key``), or the words themselves if ``all_words``.
     """
@@ -133,7 +158,6 @@ def described_lines(docs: DataFrame, ranks: np.ndarray, percent: int, min_words:
             words, n = ordered_words(lines, shared.value)
             ends = np.cumsum(n)
             starts = ends - n
-            bits = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), starts).view(np.int64)
             rows = np.flatnonzero(n >= min_words)
             # Two similar lines share one of so many of their rarest words.
             sizes = np.where(n >= min_words, n - (n * percent + 99) // 100 + 1, 0)
@@ -148,10 +172,11 @@ def described_lines(docs: DataFrame, ranks: np.ndarray, percent: int, min_words:
                 last = pa.array([blake2b(words[starts[i]:ends[i]], digest_size=16).digest() for i in rows], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.array(ids, dtype=np.int64)[rows]), pa.array(np.array(numbers, dtype=np.int32)[rows]),
-                 pa.array(n[rows].astype(np.int32)), pa.array(bits[rows]), prefix, last],
-                ["id", "line", "n", "bits", "prefix", "words" if all_words else "key"])
+                 pa.array(n[rows].astype(np.int32)), *[m.take(pa.array(rows)) for m in bitmaps(words, n)], prefix, last],
+                ["id", "line", "n", *MAPS, "prefix", "words" if all_words else "key"])
 
-    return docs.mapInArrow(describe, "id long, line int, n int, bits long, prefix array<int>, "
+    wide = ", ".join(f"w{k}: long" for k in range(8))
+    return docs.mapInArrow(describe, f"id long, line int, n int, bits long, half long, wide struct<{wide}>, prefix array<int>, "
                            + ("words array<long>" if all_words else "key binary"))
 
 
@@ -165,13 +190,20 @@ def _shared(a: str, b: str, percent: int) -> Column:
     return F.expr(f"({percent} * ({a}.n + {b}.n) + {99 + percent}) div {100 + percent}")
 
 
+def _differ(a: str, b: str) -> Column:
+    """The least number of words in only one of two lines, by the widest bitmap that both have."""
+    wide = " + ".join(f"bit_count({a}.wide.w{k} ^ {b}.wide.w{k})" for k in range(8))
+    half = f"bit_count({a}.half ^ {b}.half) + bit_count({a}.bits ^ {a}.half ^ {b}.bits ^ {b}.half)"
+    return F.expr(f"coalesce({wide}, {half}, bit_count({a}.bits ^ {b}.bits))")
+
+
 def _may_match(a: str, b: str, percent: int) -> Column:
     """Join condition of a line ``a`` and an earlier one, ``b``, that share a rare word."""
     need = _shared(a, b, percent)
     rest = F.expr(f"least({a}.n - {a}.pos, {b}.n - {b}.pos)")
     return (F.expr(f"{a}.word = {b}.word") & _earlier(a, b)
             & F.expr(f"{b}.n * 100 >= {a}.n * {percent} and {a}.n * 100 >= {b}.n * {percent}") & (rest >= need)
-            & (F.expr(f"bit_count({a}.bits ^ {b}.bits) - {a}.n - {b}.n") <= -2 * need))
+            & (_differ(a, b) <= F.expr(f"{a}.n + {b}.n") - 2 * need))
 
 
 def _verified(a: str, b: str, percent: int) -> Column:
@@ -179,13 +211,13 @@ def _verified(a: str, b: str, percent: int) -> Column:
 
 
 def _by_word(lines: DataFrame, *keep: str) -> DataFrame:
-    return lines.select("id", "line", "n", "bits", *keep, F.posexplode("prefix").alias("pos", "word"))
+    return lines.select("id", "line", "n", *MAPS, *keep, F.posexplode("prefix").alias("pos", "word"))
 
 
 def _match_first_of_word(lines: DataFrame, percent: int) -> DataFrame:
     """Lines that are similar to the first line with one of their rare words."""
     rows = _by_word(lines)
-    heads = rows.groupBy("word").agg(F.min(F.struct("id", "line", "n", "bits", "pos")).alias("b")).select("word", "b.*")
+    heads = rows.groupBy("word").agg(F.min(F.struct("id", "line", "n", *MAPS, "pos")).alias("b")).select("word", "b.*")
     pairs = (rows.alias("a").join(heads.alias("b"), _may_match("a", "b", percent))
              .select("a.id", "a.line", F.col("b.id").alias("id2"), F.col("b.line").alias("line2")).distinct())
     words = lines.select("id", "line", "n", "words")
@@ -202,7 +234,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     """
     ranks = word_ranks(docs)
     lines = stage(described_lines(docs, ranks, percent, min_words, False), "lines")
-    first = F.min(F.struct("id", "line", "n", "bits", "prefix")).alias("first")
+    first = F.min(F.struct("id", "line", "n", *MAPS, "prefix")).alias("first")
     firsts = stage(lines.groupBy("key").agg(first).select("first.*"), "first_lines")
     copies = lines.select("id", "line").join(firsts, ["id", "line"], "left_anti")
 
