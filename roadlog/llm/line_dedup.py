@@ -190,20 +190,21 @@ def _shared(a: str, b: str, percent: int) -> Column:
     return F.expr(f"({percent} * ({a}.n + {b}.n) + {99 + percent}) div {100 + percent}")
 
 
-def _differ(a: str, b: str) -> Column:
-    """The least number of words in only one of two lines, by the widest bitmap that both have."""
-    wide = " + ".join(f"bit_count({a}.wide.w{k} ^ {b}.wide.w{k})" for k in range(8))
-    half = f"bit_count({a}.half ^ {b}.half) + bit_count({a}.bits ^ {a}.half ^ {b}.bits ^ {b}.half)"
-    return F.expr(f"coalesce({wide}, {half}, bit_count({a}.bits ^ {b}.bits))")
+def _may_match(a: str, b: str, percent: int, wide: bool) -> Column:
+    """Join condition of a line ``a`` and an earlier one, ``b``, that share a rare word.
 
-
-def _may_match(a: str, b: str, percent: int) -> Column:
-    """Join condition of a line ``a`` and an earlier one, ``b``, that share a rare word."""
-    need = _shared(a, b, percent)
-    rest = F.expr(f"least({a}.n - {a}.pos, {b}.n - {b}.pos)")
-    return (F.expr(f"{a}.word = {b}.word") & _earlier(a, b)
-            & F.expr(f"{b}.n * 100 >= {a}.n * {percent} and {a}.n * 100 >= {b}.n * {percent}") & (rest >= need)
-            & (_differ(a, b) <= F.expr(f"{a}.n + {b}.n") - 2 * need))
+    Similar lines differ by at most a fixed part of the words of both, which their bitmaps,
+    lengths and the places of the shared word must allow.  ``wide`` bitmaps cost more to compare.
+    """
+    tests = [f"bit_count({a}.bits ^ {b}.bits)",
+             f"{a}.n + {b}.n - 2 * least({a}.n - {a}.pos, {b}.n - {b}.pos)",
+             f"coalesce(bit_count({a}.half ^ {b}.half) + bit_count({a}.bits ^ {a}.half ^ {b}.bits ^ {b}.half), 0)"]
+    if wide:
+        tests.append("coalesce(" + " + ".join(f"bit_count({a}.wide.w{k} ^ {b}.wide.w{k})" for k in range(8)) + ", 0)")
+    found = F.expr(f"{a}.word = {b}.word")
+    for differ in tests:
+        found &= F.expr(f"({differ}) * {100 + percent} <= ({a}.n + {b}.n) * {100 - percent}")
+    return found & _earlier(a, b)
 
 
 def _verified(a: str, b: str, percent: int) -> Column:
@@ -211,14 +212,14 @@ def _verified(a: str, b: str, percent: int) -> Column:
 
 
 def _by_word(lines: DataFrame, *keep: str) -> DataFrame:
-    return lines.select("id", "line", "n", *MAPS, *keep, F.posexplode("prefix").alias("pos", "word"))
+    return lines.select("id", "line", "n", "bits", "half", *keep, F.posexplode("prefix").alias("pos", "word"))
 
 
 def _match_first_of_word(lines: DataFrame, percent: int) -> DataFrame:
     """Lines that are similar to the first line with one of their rare words."""
-    rows = _by_word(lines)
+    rows = _by_word(lines, "wide")
     heads = rows.groupBy("word").agg(F.min(F.struct("id", "line", "n", *MAPS, "pos")).alias("b")).select("word", "b.*")
-    pairs = (rows.alias("a").join(heads.alias("b"), _may_match("a", "b", percent))
+    pairs = (rows.alias("a").join(heads.alias("b"), _may_match("a", "b", percent, True))
              .select("a.id", "a.line", F.col("b.id").alias("id2"), F.col("b.line").alias("line2")).distinct())
     words = lines.select("id", "line", "n", "words")
     return (pairs.join(words.withColumnsRenamed({"id": "id2", "line": "line2"}).select("id2", "line2", F.struct("n", "words").alias("b")),
@@ -234,13 +235,13 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     """
     ranks = word_ranks(docs)
     lines = stage(described_lines(docs, ranks, percent, min_words, False), "lines")
-    first = F.min(F.struct("id", "line", "n", *MAPS, "prefix")).alias("first")
+    first = F.min(F.struct("id", "line", "n", "bits", "half", "prefix")).alias("first")
     firsts = stage(lines.groupBy("key").agg(first).select("first.*"), "first_lines")
     copies = lines.select("id", "line").join(firsts, ["id", "line"], "left_anti")
 
     rows = _by_word(firsts)
-    later = rows.alias("a").join(rows.alias("b"), _may_match("a", "b", percent), "left_semi")
-    earlier = rows.alias("b").join(rows.alias("a"), _may_match("a", "b", percent), "left_semi")
+    later = rows.alias("a").join(rows.alias("b"), _may_match("a", "b", percent, False), "left_semi")
+    earlier = rows.alias("b").join(rows.alias("a"), _may_match("a", "b", percent, False), "left_semi")
     likely = stage(later.select("id", "line", F.lit(True).alias("later"))
                    .union(earlier.select("id", "line", F.lit(False)))
                    .groupBy("id", "line").agg(F.max("later").alias("later")), "likely_lines")
@@ -252,12 +253,14 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     near = stage(_match_first_of_word(words, percent), "near_first_lines")
 
     # What is left has no match among those first lines, but may have one elsewhere.
-    open_lines = stage(words.join(likely.where("later").join(near, ["id", "line"], "left_anti"), ["id", "line"], "left_semi"),
-                       "open_lines")
-    partners = _by_word(words).alias("b").join(_by_word(open_lines).alias("a"), _may_match("a", "b", percent), "left_semi")
-    partners = words.join(partners.select("id", "line").distinct(), ["id", "line"], "left_semi")
-    others = _by_word(open_lines, "words").alias("a").join(
-        _by_word(partners, "words").alias("b"), _may_match("a", "b", percent) & _verified("a", "b", percent), "left_semi")
+    rest = words.join(likely.where("later").join(near, ["id", "line"], "left_anti"), ["id", "line"], "left_semi")
+    may_match = _may_match("a", "b", percent, True)
+    later = _by_word(rest, "wide").alias("a").join(_by_word(words, "wide").alias("b"), may_match, "left_semi")
+    later = stage(words.join(later.select("id", "line").distinct(), ["id", "line"], "left_semi"), "open_lines")
+    earlier = _by_word(words, "wide").alias("b").join(_by_word(later, "wide").alias("a"), may_match, "left_semi")
+    earlier = words.join(earlier.select("id", "line").distinct(), ["id", "line"], "left_semi")
+    others = _by_word(later, "wide", "words").alias("a").join(
+        _by_word(earlier, "wide", "words").alias("b"), may_match & _verified("a", "b", percent), "left_semi")
     return copies.union(near).union(others.select("id", "line")).distinct()
 
 
@@ -276,9 +279,9 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int
     count = gone.count()
     gone = gone.groupBy("id").agg(F.collect_list("line").alias("__gone")).withColumnRenamed("id", "__id")
     all_lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("__gone"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__gone"))
     text = F.array_join(F.transform(kept, lambda i: F.get(F.col("__lines"), i)), "\n")
-    return (join_few(docs.withColumn("__id", key), gone, "__id", "left", count).withColumn("__lines", all_lines)
+    return (join_few(docs.withColumn("__id", key), gone, "__id", "left", count).withColumn("__lines", F.when(F.col("__gone").isNotNull(), all_lines))
             .withColumn("text", F.when(F.col("__gone").isNull(), F.col("text")).otherwise(text))
             .select(*docs.columns))
 
@@ -286,6 +289,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """All documents without their repeated lines, and how many lines each had and lost."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    lines = lambda: F.when(F.coalesce("text", F.lit("")) == "", 0).otherwise(F.size(F.split("text", "\n")))
-    done = drop_repeated_lines(docs.withColumn("lines_before", lines()))
-    return done.select("doc_id", "text", "lines_before", lines().alias("lines_after"))
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
+    lines = F.when(F.coalesce("text", F.lit("")) == "", 0).otherwise(breaks + 1)
+    done = drop_repeated_lines(docs.withColumn("lines_before", lines))
+    return done.select("doc_id", "text", "lines_before", lines.alias("lines_after"))
