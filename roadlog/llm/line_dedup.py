@@ -26,9 +26,8 @@ from roadlog.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-#: Similarity in percent, and distinct words that a line must have to be compared.
+#: Similarity in percent.
 PERCENT = 80
-MIN_WORDS = 5
 
 #: A block of lines is hashed at once: at most so many lines, and characters unless one line has more.
 BLOCK_LINES = 1 << 13
@@ -43,6 +42,10 @@ HALF_FROM = 64
 WIDE_FROM = 256
 MAPS = ("bits", "half", "wide")
 
+#: White space: ASCII's by its byte, and all other.
+_IS_SPACE = np.array([c < 128 and chr(c).isspace() for c in range(256)])
+_WIDE_SPACES = [chr(c) for c in range(128, 1 << 16) if chr(c).isspace()]
+
 _BASE = 0x9E3779B97F4A7C15
 _powers: list[np.ndarray] = []
 
@@ -58,19 +61,23 @@ def _powers_of_base(size: int) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word of ``lines``, and the number of its line.
 
-    Words stand between spaces; case doesn't count.
+    Words stand between white space of any kind; case doesn't count.
     """
-    data = np.frombuffer(("\n".join(lines) + "\n").lower().encode("utf-8", "replace"), dtype=np.uint8)
+    text = ("\n".join(lines) + "\n").lower()
+    if not text.isascii():
+        for space in _WIDE_SPACES:
+            text = text.replace(space, " ")
+    data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
     powers, inverses = _powers_of_base(len(data))
-    ends = np.flatnonzero((data == 32) | (data == 10))
-    starts = np.concatenate([[0], ends[:-1] + 1])
+    edges = np.flatnonzero(np.diff(_IS_SPACE[data], prepend=True))
+    starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(data * powers[:len(data)], out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * inverses[starts]
     for shift in (32, 29):
         hashes = (hashes ^ (hashes >> np.uint64(shift))) * np.uint64(0xD6E8FEB86659FD93)
-    last = data[ends] == 10
-    return hashes ^ (hashes >> np.uint64(32)), np.cumsum(last) - last
+    counts = np.diff(np.searchsorted(starts, np.flatnonzero(data == 10)), prepend=0)
+    return hashes ^ (hashes >> np.uint64(32)), np.repeat(np.arange(len(lines)), counts)
 
 
 def ordered_words(lines: list[str], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +87,9 @@ def ordered_words(lines: list[str], ranks: np.ndarray) -> tuple[np.ndarray, np.n
     keys = ((line.astype(np.uint64) << np.uint64(WORD_BITS)) | (rank << np.uint64(HASH_BITS))
             | (hashes >> np.uint64(64 - HASH_BITS)))
     keys.sort()
-    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
+    new = np.ones(len(keys), dtype=bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    keys = keys[new]
     counts = np.bincount((keys >> np.uint64(WORD_BITS)).astype(np.int64), minlength=len(lines))
     return keys & np.uint64((1 << WORD_BITS) - 1), counts
 
@@ -146,9 +155,10 @@ def bitmaps(words: np.ndarray, n: np.ndarray) -> list[pa.Array]:
             pa.StructArray.from_arrays([pa.array(w) for w in wide], [f"w{k}" for k in range(8)], mask=pa.array(~long))]
 
 
-def described_lines(docs: DataFrame, ranks: np.ndarray, percent: int, min_words: int, all_words: bool) -> DataFrame:
-    """Lines of enough words: ``n`` words, their bitmaps (``maps``) and the rarest of them, ``prefix``.
+def described_lines(docs: DataFrame, ranks: np.ndarray, percent: int, all_words: bool) -> DataFrame:
+    """Lines that aren't blank: ``n`` words, their bitmaps (``maps``) and the rarest of them, ``prefix``.
 
+    The prefix is empty if a line is so short that only one of the same words is similar.
     Adds a digest of the words (``key``), or the words themselves if ``all_words``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -156,23 +166,24 @@ def described_lines(docs: DataFrame, ranks: np.ndarray, percent: int, min_words:
     def describe(batches):
         for ids, numbers, lines in _blocks(_lines(batches)):
             words, n = ordered_words(lines, shared.value)
+            rows = np.flatnonzero(n)
+            if not len(rows):
+                continue
+            n = n[rows]
             ends = np.cumsum(n)
             starts = ends - n
-            rows = np.flatnonzero(n >= min_words)
             # Two similar lines share one of so many of their rarest words.
-            sizes = np.where(n >= min_words, n - (n * percent + 99) // 100 + 1, 0)
+            sizes = np.where(100 * n >= percent * (n + 1), n - (n * percent + 99) // 100 + 1, 0)
             in_prefix = np.arange(len(words)) - np.repeat(starts, n) < np.repeat(sizes, n)
-            prefix = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes[rows])]).astype(np.int32),
+            prefix = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
                                               words[in_prefix].astype(np.uint32).view(np.int32))
             if all_words:
-                of_rows = np.repeat(n >= min_words, n)
-                last = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n[rows])]).astype(np.int32),
-                                                words[of_rows].view(np.int64))
+                last = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), words.view(np.int64))
             else:
-                last = pa.array([blake2b(words[starts[i]:ends[i]], digest_size=16).digest() for i in rows], pa.binary())
+                last = pa.array([blake2b(words[a:b], digest_size=16).digest() for a, b in zip(starts, ends)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.array(ids, dtype=np.int64)[rows]), pa.array(np.array(numbers, dtype=np.int32)[rows]),
-                 pa.array(n[rows].astype(np.int32)), *[m.take(pa.array(rows)) for m in bitmaps(words, n)], prefix, last],
+                 pa.array(n.astype(np.int32)), *bitmaps(words, n), prefix, last],
                 ["id", "line", "n", *MAPS, "prefix", "words" if all_words else "key"])
 
     wide = ", ".join(f"w{k}: long" for k in range(8))
@@ -228,13 +239,13 @@ def _match_first_of_word(lines: DataFrame, percent: int) -> DataFrame:
             .where(_verified("a", "b", percent)).select("id", "line").distinct())
 
 
-def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Lines (id, line) of ``docs`` (id, text) with an equal or similar one before them.
 
     Lines are ordered by document id, then position, both from the smallest.
     """
     ranks = word_ranks(docs)
-    lines = stage(described_lines(docs, ranks, percent, min_words, False), "lines")
+    lines = stage(described_lines(docs, ranks, percent, False), "lines")
     first = F.min(F.struct("id", "line", "n", "bits", "half", "prefix")).alias("first")
     firsts = stage(lines.groupBy("key").agg(first).select("first.*"), "first_lines")
     copies = lines.select("id", "line").join(firsts, ["id", "line"], "left_anti")
@@ -249,7 +260,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     count = likely.count()
     wanted = likely.groupBy("id").agg(F.collect_list("line").alias("wanted"))
     texts = join_few(docs, wanted, "id", "inner", count).select("id", "text", "wanted")
-    words = stage(described_lines(texts, ranks, percent, min_words, True), "likely_line_words")
+    words = stage(described_lines(texts, ranks, percent, True), "likely_line_words")
     near = stage(_match_first_of_word(words, percent), "near_first_lines")
 
     # What is left has no match among those first lines, but may have one elsewhere.
@@ -264,17 +275,17 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     return copies.union(near).union(others.select("id", "line")).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` without the lines that repeat an earlier line of any document.
 
     Lines repeat when the Jaccard similarity of their distinct words is at least
-    ``percent``; words stand between spaces, and case doesn't count.  Lines of fewer than
-    ``min_words`` distinct words stay.  Every document stays too, with an empty
-    text if all its lines go.  A null text stays null.  Rows that repeat a
+    ``percent``; words stand between white space, and case doesn't count.  A line in a
+    script without spaces is one word, so only its copies repeat it.  Blank lines
+    stay.  Every document stays too, with an empty text if all its lines go.  A null text stays null.  Rows that repeat a
     ``doc_id`` are one document; a null id comes before all others.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    gone = stage(repeated_lines(docs.select(key.alias("id"), "text").where("text is not null"), percent, min_words),
+    gone = stage(repeated_lines(docs.select(key.alias("id"), "text").where("text is not null"), percent),
                  "repeated_lines")
     count = gone.count()
     gone = gone.groupBy("id").agg(F.collect_list("line").alias("__gone")).withColumnRenamed("id", "__id")

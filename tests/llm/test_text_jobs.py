@@ -217,18 +217,23 @@ def test_repeated_lines_equal_brute_force(docs, texts, empty):
     for i, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            words = set(line.lower().split(" "))
-            if len(words) >= 5:
-                if not any(_similar(words, s, 0.8) for s in seen):
-                    kept.append(line)
-                seen.append(words)
-            else:
+            words = set(line.lower().split())
+            if not words or not any(_similar(words, s, 0.8) for s in seen):
                 kept.append(line)
+            if words:
+                seen.append(words)
         want[i] = None if text is None else "\n".join(kept)
     assert got == want
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_tabbed_and_unspaced_lines_repeat_too(spark):
+    rows = [(1, "Share this\n\n \t\na\tb\tc\td\te\tf\n\u4f60\u597d\u4e16\u754c\none two three four"),
+            (2, "share  THIS\n\n \t\na b\u3000c\td\te\n\u4f60\u597d\u4e16\u754c\r\none two three four five\nshare that")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "\n \t\nshare that"}
+
+
 def test_repeated_lines_of_rows_that_repeat_an_id(spark):
     line, other = "one two three four five six", "seven eight nine ten eleven twelve"
     docs = spark.createDataFrame([(1, line), (1, f"x\n{other}"), (2, f"{other}\n{line} ")], "doc_id long, text string")
@@ -237,9 +242,9 @@ def test_repeated_lines_of_rows_that_repeat_an_id(spark):
 
 
 def test_word_hashes_tell_words_apart():
-    lines = ["Ab ab  a", "", "ba é É " + "z" * 5000]
+    lines = ["Ab ab  a", "", " \t", "ba\té\u00a0É " + "z" * 5000, ""]
     hashes, line = line_dedup.word_hashes(lines)
-    words = [(i, w) for i, text in enumerate(lines) for w in text.lower().split(" ")]
+    words = [(i, w) for i, text in enumerate(lines) for w in text.lower().split()]
     assert line.tolist() == [i for i, _ in words]
     assert len(dict(zip(hashes.tolist(), (w for _, w in words)))) == len({w for _, w in words})
     assert all(hashes[i] == hashes[j] for i, (_, a) in enumerate(words) for j, (_, b) in enumerate(words) if a == b)
