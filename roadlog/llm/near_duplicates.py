@@ -10,7 +10,8 @@ A group of n similar documents is not compared pair by pair.  Under each node,
 documents are first compared with one representative.  Those that still stand
 outside their node's largest group afterwards are then compared with all of it,
 block by block, and with each other, so no candidate pair that would join two
-groups is left out.
+groups is left out.  Only to count how many texts each one is similar to are the
+members of a group compared with each other, in blocks that return sums.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ TREES = 32
 DEPTH = 12
 STEP = 4
 BLOCK = 4096
+#: A hash is common in a block if more than so many members, and more than one in so many, have it.
+COMMON = 32
 #: Bytes of text on each side of a comparison of blocks.
 BLOCK_BYTES = 4 << 20
 
@@ -130,38 +133,58 @@ def verify(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -
             .select("a", "b", "one", "two").mapInPandas(check, "a long, b long"))
 
 
-def _similar_in_blocks(members: pd.DataFrame, others: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Pairs (a, b) of ``others`` and ``members`` (id, text) that seem so similar by their hashes."""
-    hashes = [np.unique(shingle_hashes(words_of(t))) for t in members["text"]]
+def _close(members: pd.Series, others: pd.Series, similarity: float):
+    """For each text of ``others``, which of ``members`` seem so similar by their hashes.
+
+    Hashes that many members have are counted by a product of matrices, the others
+    by looking up who has them.
+    """
+    hashes = [np.unique(shingle_hashes(words_of(t))) for t in members]
     sizes = np.array([len(h) for h in hashes])
     owner, hashes = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(hashes)
     order = np.argsort(hashes, kind="stable")
     owner, hashes = owner[order], hashes[order]
-    found = []
-    for a, text in zip(others["id"], others["text"]):
-        own = np.unique(shingle_hashes(words_of(text)))
-        low, high = np.searchsorted(hashes, own), np.searchsorted(hashes, own, side="right")
-        runs = high - low
-        at = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs) + np.repeat(low, runs)
-        shared = np.bincount(owner[at], minlength=len(sizes))
-        close = shared >= similarity * (len(own) + sizes - shared) - 1e-9
-        found += [(a, b) for b in members["id"].to_numpy()[close] if a != b]
+    distinct, column, runs = np.unique(hashes, return_inverse=True, return_counts=True)
+    often = runs > max(COMMON, len(sizes) // COMMON)
+    common, column, rare = distinct[often], (np.cumsum(often) - 1)[column], ~np.repeat(often, runs)
+    has = np.zeros((len(common), len(sizes)), dtype=np.float32)
+    has[column[~rare], owner[~rare]] = 1
+    owner, hashes = owner[rare], hashes[rare]
+    step = max(1, min(256, BLOCK_BYTES // len(sizes)))
+    for start in range(0, len(others), step):
+        own = [np.unique(shingle_hashes(words_of(t))) for t in others.iloc[start:start + step]]
+        mine = np.array([np.isin(common, h, assume_unique=True) for h in own], dtype=np.float32)
+        for h, shared in zip(own, mine @ has):
+            low, high = np.searchsorted(hashes, h), np.searchsorted(hashes, h, side="right")
+            runs = high - low
+            at = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs) + np.repeat(low, runs)
+            shared = shared + np.bincount(owner[at], minlength=len(sizes))
+            yield shared >= similarity * (len(h) + sizes - shared) - 1e-9
+
+
+def _similar_in_blocks(members: pd.DataFrame, others: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Pairs (a, b) of ``others`` and ``members`` (id, text) that seem so similar by their hashes."""
+    ids = members["id"].to_numpy()
+    found = [(a, b) for a, close in zip(others["id"], _close(members["text"], others["text"], similarity))
+             for b in ids[close] if a != b]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+def _blocks(rows: DataFrame, name: str) -> DataFrame:
+    """Into how many blocks of bounded size the texts of each ``label`` are cut."""
+    parts = F.ceil((F.sum(F.octet_length("text")) + 1) / BLOCK_BYTES).cast("int")
+    return rows.groupBy("label").agg(parts.alias(name))
+
+
 def compare_with_groups(apart: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Likely similar pairs of the documents ``apart`` (id, label) and the members of group ``label``.
 
     Both sides of a group are cut into blocks of bounded size and every block
     meets every other, so a large group is spread over many tasks.
     """
-    def blocks(rows, name):
-        parts = F.ceil((F.sum(F.octet_length("text")) + 1) / BLOCK_BYTES).cast("int")
-        return rows.groupBy("label").agg(parts.alias(name))
-
     others = stage(apart.distinct().join(texts, "id"), "apart_texts")
     members = stage(groups.join(apart.select("label").distinct(), "label").join(texts, "id"), "group_texts")
-    sizes = stage(blocks(members, "blocks").join(blocks(others, "lots"), "label"), "block_counts")
+    sizes = stage(_blocks(members, "blocks").join(_blocks(others, "lots"), "label"), "block_counts")
     part = lambda n: F.pmod(F.hash("id"), F.col(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     left = members.join(sizes, "label").select("id", "text", "label", part("blocks").alias("block"), each("lots").alias("lot"))
@@ -176,6 +199,36 @@ def compare_with_groups(apart: DataFrame, groups: DataFrame, texts: DataFrame, s
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInPandas(compare, "a long, b long")
 
 
+def count_links(groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """How many texts of its group (``label``) each ``id`` is similar to.
+
+    Every two blocks of a group meet once and return a sum for each text, not pairs.
+    """
+    sized = groups.join(groups.groupBy("label").agg(F.count("*").alias("size")), "label")
+    members = stage(sized.where("size > 2").select("id", "label").join(texts, "id"), "class_texts")
+    part = F.pmod(F.hash("id"), F.col("blocks")).cast("int")
+    met = (members.join(_blocks(members, "blocks"), "label")
+           .select("id", "text", "label", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+           .select("id", "text", "label", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+
+    def count(frame):
+        low, high = frame["low"].iloc[0], frame["high"].iloc[0]
+        one, two = frame[frame["part"] == low], frame[frame["part"] == high]
+        if one.empty or two.empty:
+            return pd.DataFrame({"id": [], "links": []}, dtype="int64")
+        of_one, of_two = np.zeros(len(one), dtype=np.int64), np.zeros(len(two), dtype=np.int64)
+        for i, close in enumerate(_close(one["text"], two["text"], similarity)):
+            of_one += close
+            of_two[i] = close.sum()
+        if low == high:  # each text has met itself
+            return pd.DataFrame({"id": one["id"], "links": of_one - 1})
+        return pd.DataFrame({"id": np.concatenate([one["id"], two["id"]]), "links": np.concatenate([of_one, of_two])})
+
+    counted = met.groupBy("label", "low", "high").applyInPandas(count, "id long, links long")
+    return (counted.groupBy("id").agg(F.sum("links").alias("links"))
+            .union(sized.where("size = 2").select("id", F.lit(1).cast("long"))))
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id (``label``) that each linked ``id`` is connected with.
 
@@ -215,8 +268,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
 
     Returns a row per row of ``docs``: ``id``, ``class_id``, the smallest id that
     similar documents connect it with, ``copies``, the rows with the same words,
-    and ``links``, the other texts it was verified to be similar to.  In a dense
-    group those are its representatives, not all members.
+    and ``links``, how many different texts of its class it is similar to.
 
     Case and punctuation don't count.  Null and empty texts are copies of each
     other and similar to nothing else.
@@ -260,7 +312,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     links = links.union(stage(verify(stage(pairs, "pairs"), texts, similarity), "links"))
     groups = components(links)
 
-    degrees = links.union(links.select("b", "a")).distinct().groupBy(F.col("a").alias("first")).agg(F.count("*").alias("links"))
+    degrees = count_links(groups, texts, similarity).withColumnRenamed("id", "first")
     classes = stage(texts_of.join(groups.withColumnRenamed("id", "first"), "first", "left").join(degrees, "first", "left")
                     .select("digest", F.coalesce("label", "first").alias("class_id"), "copies",
                             F.coalesce("links", F.lit(0)).cast("long").alias("links")), "classes")

@@ -211,6 +211,18 @@ def test_near_duplicate_classes_equal_brute_force(docs, texts, empty):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 22, 9000])
+def test_links_of_dense_groups_equal_brute_force(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block_bytes)
+    base = [f"w{i}" for i in range(90)]
+    texts = [" ".join([*base[:90 - i % 12], *(f"edit{i}x{k}" for k in range(i % 5 + 1))]) for i in range(70)]
+    texts += [texts[0], texts[5].upper(), "alone in the world", "p q r s t u v", "p q r s t u v w", "p q r s t u v w x"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got = {r.id: r.links for r in near_duplicates.similar_documents(rows).collect()}
+    sets = [frozenset(near_duplicates.shingles(t.lower())) for t in texts]
+    assert got == {i: sum(x != y and _similar(x, y, 0.8) for y in set(sets)) for i, x in enumerate(sets)}
+
+
 def test_repeated_lines_equal_brute_force(docs, texts, empty):
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     seen, want = [], {}
