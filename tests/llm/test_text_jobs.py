@@ -153,6 +153,14 @@ def test_shards_are_even_and_keep_small_groups_together(spark):
     assert sum(len(s) > 1 for g, s in where.items() if g not in (None, "hot")) <= 4
 
 
+def test_a_group_larger_than_a_shard_takes_as_few_as_hold_it(spark):
+    groups = ["hot"] * 800 + [f"g{i // 2}" for i in range(800)] + [None] * 800
+    rows = stage(spark.createDataFrame(list(enumerate(groups)), "row long, group string"), "test_rows")
+    placed = sharding.balanced_shards(rows, shards=8).collect()
+    assert len({r.shard for r in placed if r.group == "hot"}) == 3
+    assert set(collections.Counter(r.shard for r in placed).values()) == {300}
+
+
 def test_archives_read_back_and_report_damage(spark, tmp_path):
     pages = [(i, f"http://x.test/{i}", None if i % 9 == 0 else f"<p>{i % 5}</p>" * 30) for i in range(60)]
     records = warc.page_records(spark.createDataFrame(pages, "page_id long, url string, html string"))
