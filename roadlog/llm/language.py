@@ -109,11 +109,23 @@ def temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(tried[int(np.argmin(loss))])
 
 
+def calibration_split(labels: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the documents to fit weights on, and of a fifth of each label to calibrate with.
+
+    ``places`` are hashes of the documents' ids, so the order of storage doesn't matter.
+    """
+    order = np.lexsort((places, labels))
+    sizes = np.bincount(labels)
+    rank = np.arange(len(labels)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    aside = rank < np.repeat(sizes // 5, sizes)
+    return order[~aside], order[aside]
+
+
 def train(docs: DataFrame, max_rows: int = MAX_ROWS) -> dict | None:
     """Learn from the ``text`` and ``lang`` of documents that aren't held out.
 
-    Weights are fitted on at most ``max_rows`` documents, a fifth of which only
-    set the temperature.  Without a labelled document there is no model.
+    The sample has at most ``max_rows`` documents, of which a fifth of each language
+    only sets the temperature.  Without a labelled document there is no model.
     """
     known = docs.where(~held_out(F.col("doc_id")) & F.col("text").isNotNull() & F.col("lang").isNotNull())
     idf = document_frequencies(known)
@@ -121,21 +133,21 @@ def train(docs: DataFrame, max_rows: int = MAX_ROWS) -> dict | None:
     def count(frames):
         for frame in frames:
             found = [np.unique(ngrams(t), return_counts=True) for t in frame["text"]]
-            yield pd.DataFrame({"lang": frame["lang"], "at": [a.astype(np.int32) for a, _ in found],
+            yield pd.DataFrame({"lang": frame["lang"], "place": frame["place"], "at": [a.astype(np.int32) for a, _ in found],
                                 "tf": [(c / c.sum()).astype(np.float32) for _, c in found]})
 
     ids = bounded_sample(known.select("doc_id").distinct(), "doc_id", max_rows)
-    sample = (known.join(F.broadcast(ids), "doc_id").select("lang", "text")
-              .mapInPandas(count, "lang string, at array<int>, tf array<float>").toPandas())
+    sample = (known.join(F.broadcast(ids), "doc_id").select("lang", "text", F.xxhash64("doc_id").alias("place"))
+              .mapInPandas(count, "lang string, place long, at array<int>, tf array<float>").toPandas())
     if sample.empty:
         return None
     langs, labels = np.unique(sample["lang"].astype(str), return_inverse=True)
     rows = [(np.asarray(a), np.asarray(t) * idf[a] * SCALE) for a, t in zip(sample["at"], sample["tf"])]
-    cut = len(rows) - len(rows) // 5
-    w = fit(rows[:cut], labels[:cut], len(langs))
-    logits = np.array([x @ w[at] for at, x in rows[cut:]]).reshape(-1, len(langs))
+    fitted, aside = calibration_split(labels, sample["place"].to_numpy())
+    w = fit([rows[i] for i in fitted], labels[fitted], len(langs))
+    logits = np.array([x @ w[at] for at, x in (rows[i] for i in aside)]).reshape(-1, len(langs))
     return {"langs": [str(x) for x in langs], "w": (w * idf[:, None] * SCALE).astype(np.float32),
-            "t": temperature(logits, labels[cut:])}
+            "t": temperature(logits, labels[aside])}
 
 
 def predict(docs: DataFrame, model: dict | None) -> DataFrame:

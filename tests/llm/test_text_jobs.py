@@ -296,6 +296,15 @@ def test_classifiers_on_held_out_documents(spark, empty):
     assert quality.keep_good(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_languages_stored_one_after_another_are_all_learnt(spark):
+    rng = random.Random(6)
+    letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno", "dd": "pqrst", "ee": "uvwxy"}
+    rows = [(i, _prose(rng, letters[lang]), lang) for i, lang in enumerate(x for x in letters for _ in range(60))]
+    docs = stage(spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1), "test_documents")
+    found = {r.doc_id: r.lang_pred for r in language.predict(docs, language.train(docs)).collect()}
+    assert np.mean([found[i] == lang for i, _, lang in rows]) > 0.97
+
+
 def test_pipeline_stages_keep_the_documents_columns(spark, tmp_path, docs):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(i, 1, 0) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(
