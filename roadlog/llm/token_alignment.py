@@ -32,7 +32,7 @@ ship_with_tasks(__name__)
 #: How the byte-level vocabulary parts a text before it joins bytes.
 PARTS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Bytes of text that are aligned together; a longer text is aligned alone.
-BATCH_BYTES = 1_000_000
+BATCH_BYTES = 250_000
 #: Pairs with at least this share of the links outside the array: at most its inverse.
 FREQUENT_SHARE = 1 / 200_000
 
@@ -57,6 +57,8 @@ def bytes_of_a(tokenizer_json: str) -> list[bytes]:
     ids = [model["vocab"][x] for x in merged]
     if ids != sorted(ids):
         raise ValueError("the vocabulary's ids do not follow the order of its merges")
+    if not model["vocab"].keys() >= byte.keys():
+        raise ValueError("the vocabulary lacks tokens of single bytes")
     found = [b""] * (max(model["vocab"].values()) + 1)
     for entry in [*byte, *merged]:
         found[model["vocab"][entry]] = bytes(map(byte.__getitem__, entry))
@@ -115,8 +117,8 @@ class Aligner:
             return none, none
         spelled = f" {text}".encode()
         a, b = self.a.encode_ordinary(f" {text}"), self.b.encode(text)
-        given_back = (b"".join(map(self.bytes_a.__getitem__, a)) == spelled
-                      and b"".join(map(self.bytes_b.__getitem__, b)) == spelled)
+        # A has a token for every single byte, so it always gives the text back.
+        given_back = b"".join(map(self.bytes_b.__getitem__, b)) == spelled
         return (np.array(a), np.array(b)) if given_back else (none, none)
 
     def align(self, docs: list, texts: list[str | None]) -> pa.RecordBatch:
