@@ -1,19 +1,16 @@
 """Packing documents into training windows by non-negative least squares.
 
-Only lengths matter for packing, and there are at most ``capacity`` different
-ones.  So Spark tokenises and counts documents per length.  All shallow
-combinations of lengths that fill a window exactly (some documents of one length
-and some of another) are listed, and non-negative least squares finds how often to
-repeat each so that together they use up the lengths' counts.  The repeats are
-rounded to whole windows.
+A task tokenises its documents and packs them in large batches, each on its own, so
+nothing is shuffled and a lost task is simply done again.  All shallow combinations of
+lengths that fill a window exactly (some documents of one length and some of another)
+are listed, and non-negative least squares finds how often to repeat each so that
+together they use up the batch's histogram of lengths.  The repeats are rounded to
+whole windows.
 
 What is left over is packed greedily: laid end to end and cut wherever a window is
 full.  The end of that line fills windows cut short at powers of two, which need no
 padding.  So no window has any padding, and only documents that are left over, or
 longer than a window, are cut.
-
-The plan's size depends on the window, not on the number of documents: a document
-looks up its place by its length and its number among documents of that length.
 """
 
 from __future__ import annotations
@@ -22,58 +19,26 @@ import os
 import zlib
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlog.llm.packing import TokenCache
-from roadlog.llm.staging import stage, table
+from roadlog.llm.staging import table
+from roadlog.llm.word_tokens import MergedWords
 from roadlog.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 CAPACITY = 4096
 END_ID = 2
+#: Tokens that are packed together, about 2,000 windows or more.
+BATCH_TOKENS = 8_000_000
 STEPS = 150
 #: Least squares is solved again for what rounding left, as long as it places this share of it.
 WORTHWHILE = 0.05
 
-SPANS = "doc_id long, start long, ids binary, length long, doc_tokens long, task int, nth long"
-PLACED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-          "sequence_id long, offset long")
-
-
-def token_spans(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """Every document's token ids with ``END_ID``, as full windows and a shorter rest.
-
-    ``ids`` are little-endian 32-bit numbers.  ``task`` and ``nth`` number the spans
-    of each length within the task that made them.
-    """
-    with open(tokenizer_path, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast({"model": f.read()})
-    end = np.array([END_ID], dtype="<u4").tobytes()
-
-    def encode(frames):
-        # A worker keeps broadcast values between tasks, and with them the words it has seen.
-        state = shared.value
-        if "words" not in state:
-            state["words"] = TokenCache(state["model"])
-        task = TaskContext.get().partitionId()
-        seen = np.zeros(capacity + 1, dtype=np.int64)
-        for frame in frames:
-            rows = []
-            for doc, text in zip(frame["doc_id"], frame["text"]):
-                ids = state["words"].encode(text) + end
-                for at in range(0, len(ids), 4 * capacity):
-                    span = ids[at:at + 4 * capacity]
-                    n = len(span) // 4
-                    rows.append((doc, at // 4, span, n, len(ids) // 4, task, seen[n]))
-                    seen[n] += 1
-            out = pd.DataFrame(rows, columns=[c.split()[0] for c in SPANS.split(", ")])
-            yield out.astype({"doc_id": "Int64"})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, SPANS)
+PLACED = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def combinations(counts: np.ndarray) -> np.ndarray:
@@ -134,104 +99,118 @@ def whole_repeats(counts: np.ndarray, combos: np.ndarray, repeats: np.ndarray) -
     return whole
 
 
-def window_plan(counts: np.ndarray) -> tuple[pd.DataFrame, np.ndarray, int]:
+def window_plan(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Which documents of each length go to which windows.
 
     ``counts`` holds the number of documents per length from 0 to the window's size.
-    In the plan, documents of ``length`` from number ``first`` on go to the windows
-    from ``sequence`` on, ``each`` of them to a window, the first at ``offset``.
-    Also returns how many documents of each length that places, and the number of
-    windows.
+    A row (length, first, window, each, offset) of the plan, ordered by length and
+    number, sends documents of that length from number ``first`` on to the windows from
+    ``window`` on, ``each`` of them to a window, the first at ``offset``.  Also returns
+    how many documents of each length that places, and the number of windows.
     """
     given = np.zeros(len(counts), dtype=np.int64)
-    rows, sequence = [], 0
+    rows, window = [], 0
     while True:
         left = counts - given
         combos = combinations(left)
         whole = whole_repeats(left, combos, least_squares(left, combos))
         for (a, i, b, j), times in zip(combos[whole > 0].tolist(), whole[whole > 0].tolist()):
-            rows.append((a, int(given[a]), sequence, i, 0))
+            rows.append((a, int(given[a]), window, i, 0))
             given[a] += i * times
             if j:
-                rows.append((b, int(given[b]), sequence, j, a * i))
+                rows.append((b, int(given[b]), window, j, a * i))
                 given[b] += j * times
-            sequence += times
+            window += times
         if (counts - given).sum() >= (1 - WORTHWHILE) * left.sum():
-            break
-    return (pd.DataFrame(rows, columns=["length", "first", "sequence", "each", "offset"], dtype="int64"),
-            given, sequence)
+            return np.array(sorted(rows), dtype=np.int64).reshape(-1, 5), given, window
 
 
-def tail_windows(tokens: int, capacity: int) -> np.ndarray:
-    """Starts of the windows that a line of ``tokens`` is cut into, and its end.
+def cut_line(tokens: int, capacity: int) -> np.ndarray:
+    """Where a line of ``tokens`` is cut into windows, both ends included.
 
-    Full windows are not listed: the first start is that of the rest, which is cut at
-    powers of two.
+    Windows are full except for the last ones, which are powers of two.
     """
-    at = tokens - tokens % capacity
-    starts = [at]
-    while at < tokens:
-        at += 1 << ((tokens - at).bit_length() - 1)
-        starts.append(at)
-    return np.array(starts, dtype=np.int64)
-
-
-def fill_windows(spans: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Place staged spans (see ``token_spans``), cut where a window ends."""
-    made = spans.groupBy("length", "task").agg(F.count("*").alias("made"))
-    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = made.select("length", "task", F.coalesce(F.sum("made").over(before), F.lit(0)).alias("before"))
-    counts = np.zeros(capacity + 1, dtype=np.int64)
-    for length, n in spans.groupBy("length").count().collect():
-        counts[length] = n
-    plan, given, windows = window_plan(counts)
-    left = (counts - given) * np.arange(capacity + 1)
-    line = np.cumsum(left) - left
-    shared = spans.sparkSession.sparkContext.broadcast(
-        (plan.sort_values(["length", "first"]).to_numpy(), given, line, tail_windows(int(left.sum()), capacity)))
-
-    def place(frames):
-        rows, given, line, tail = shared.value
-        step = np.int64(1) << 44
-        keys = rows[:, 0] * step + rows[:, 1]
-        full = tail[0] // capacity
-        for frame in frames:
-            out = []
-            nth = (frame["nth"] + frame["before"]).to_numpy()
-            lengths = frame["length"].to_numpy()
-            found = np.searchsorted(keys, lengths * step + nth, side="right") - 1
-            for doc, start, ids, length, total, n, at in zip(
-                    frame["doc_id"], frame["start"], frame["ids"], lengths.tolist(), frame["doc_tokens"],
-                    nth.tolist(), found.tolist()):
-                if n < given[length]:
-                    _, first, sequence, each, offset = rows[at].tolist()
-                    out.append((doc, start, length, zlib.crc32(ids), total,
-                                sequence + (n - first) // each, offset + (n - first) % each * length))
-                    continue
-                at, done = int(line[length]) + (n - int(given[length])) * length, 0
-                while done < length:
-                    if at < tail[0]:
-                        sequence, offset = divmod(at, capacity)
-                        room = capacity - offset
-                    else:
-                        k = int(np.searchsorted(tail, at, side="right"))
-                        sequence, offset, room = full + k - 1, at - int(tail[k - 1]), int(tail[k]) - at
-                    size = min(room, length - done)
-                    out.append((doc, start + done, size, zlib.crc32(ids[4 * done:4 * (done + size)]), total,
-                                windows + sequence, offset))
-                    at, done = at + size, done + size
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in PLACED.split(", ")]).astype({"doc_id": "Int64"})
-
-    return spans.join(numbered, ["length", "task"]).mapInPandas(place, PLACED)
+    cuts = list(range(0, tokens + 1, capacity))
+    while cuts[-1] < tokens:
+        cuts.append(cuts[-1] + (1 << ((tokens - cuts[-1]).bit_length() - 1)))
+    return np.array(cuts, dtype=np.int64)
+
+
+def fill_windows(docs: list, ids: list[bytes], capacity: int, number: int) -> tuple[pa.RecordBatch, int]:
+    """Pack documents, given by their little-endian 32-bit token ids.
+
+    Windows are numbered from ``number`` on; returns the placed pieces and the next
+    free number.
+    """
+    sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
+    spans = -(-sizes // capacity)
+    doc = np.repeat(np.arange(len(ids)), spans)
+    start = (np.arange(len(doc)) - np.repeat(np.cumsum(spans) - spans, spans)) * capacity
+    length = np.minimum(sizes[doc] - start, capacity)
+    order = np.argsort(length, kind="stable")
+    doc, start, length = doc[order], start[order], length[order]
+    nth = np.arange(len(length)) - np.searchsorted(length, length)
+    plan, given, windows = window_plan(np.bincount(length, minlength=capacity + 1))
+
+    whole = nth < given[length]
+    step = np.int64(1) << 40
+    at = np.searchsorted(plan[:, 0] * step + plan[:, 1], length[whole] * step + nth[whole], side="right") - 1
+    _, first, window, each, offset = plan[at].T
+    within = nth[whole] - first
+    placed = [np.stack([doc[whole], start[whole], length[whole], number + window + within // each,
+                        offset + within % each * length[whole]], axis=1)]
+
+    # Cutting the rest at the ends of both documents and windows gives its pieces.
+    doc, start, length = doc[~whole], start[~whole], length[~whole]
+    ends = np.cumsum(length)
+    line = cut_line(int(length.sum()), capacity)
+    cuts = np.union1d(np.r_[0, ends], line)
+    left, size = cuts[:-1], np.diff(cuts)
+    owner = np.searchsorted(ends, left, side="right")
+    window = np.searchsorted(line, left, side="right") - 1
+    placed.append(np.stack([doc[owner], start[owner] + left - (ends - length)[owner], size,
+                            number + windows + window, left - line[window]], axis=1))
+
+    doc, start, length, window, offset = np.concatenate(placed).T
+    checks = [zlib.crc32(memoryview(ids[d])[4 * s:4 * (s + n)])
+              for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist())]
+    columns = [pa.array(docs, pa.int64()).take(pa.array(doc)), start, length, checks, sizes[doc], window, offset]
+    return (pa.record_batch([pa.array(c, pa.int64()) for c in columns], list(PLACED)),
+            number + windows + len(line) - 1)
 
 
 def fill_with_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Every piece of every document with its window and its place there.
 
-    A null or empty text is the closing id alone.  Repeated rows and ids are packed
-    each on its own; columns other than ``doc_id`` and ``text`` are ignored.
+    Each document is closed by ``END_ID``; a null or empty text is that id alone.
+    Repeated rows and ids are packed each on its own; columns other than ``doc_id`` and
+    ``text`` are ignored.
     """
-    return fill_windows(stage(token_spans(docs, tokenizer_path, capacity), "token_spans"), capacity)
+    with open(tokenizer_path, encoding="utf-8") as f:
+        shared = docs.sparkSession.sparkContext.broadcast({"model": f.read()})
+    end = np.array([END_ID], dtype="<u4").tobytes()
+
+    def fill(batches):
+        # A worker keeps broadcast values between tasks, and with them the words it has seen.
+        state = shared.value
+        if "words" not in state:
+            state["words"] = MergedWords(state["model"])
+        number = TaskContext.get().partitionId() << 40
+        found, ids, size = [], [], 0
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found.append(doc)
+                ids.append(state["words"].encode(text.as_py()) + end)
+                size += len(ids[-1]) // 4
+                if size >= BATCH_TOKENS:
+                    placed, number = fill_windows(found, ids, capacity, number)
+                    yield placed
+                    found, ids, size = [], [], 0
+        if ids:
+            yield fill_windows(found, ids, capacity, number)[0]
+
+    return (docs.select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(fill, ", ".join(f"{c} long" for c in PLACED)))
 
 
 def filled_windows(spark: SparkSession, root: str) -> DataFrame:

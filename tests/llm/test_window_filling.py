@@ -1,13 +1,16 @@
 """Windows hold every token once, and are full or as long as a power of two."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from roadlog.llm import window_filling
 from roadlog.llm.window_filling import fill_with_documents, window_plan
+from roadlog.llm.word_tokens import MergedWords
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -54,6 +57,25 @@ def test_real_documents_are_seldom_cut(spark):
     assert sum(len(p) > 1 for p in short) < 0.3 * len(short)
 
 
+def test_batches_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(window_filling, "BATCH_TOKENS", 3000)
+    rows = [(i, " ".join(["word"] * (i * 5 % 97))) for i in range(500)]
+    check(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 128)
+
+
+def test_words_have_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(PATH)
+    with open(PATH, encoding="utf-8") as f:
+        words = MergedWords(f.read())
+    letters = [*map(chr, range(0x180)), "Σσς", "'s", "'re", "don't", "e\u0301", "<|endoftext|>", "漢字", "\u2028", "..."]
+    rng = random.Random(2)
+    for _ in range(20000):
+        text = "".join(rng.choices(letters, k=rng.randint(1, 7)))
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.encode(text), dtype="<u4").tolist() == want, text
+
+
 def test_empty_table(spark):
     assert fill_with_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).collect() == []
 
@@ -65,6 +87,6 @@ def test_plan_uses_up_counts_that_fit():
     plan, given, windows = window_plan(counts)
     assert (given <= counts).all() and given.sum() > 0.99 * counts.sum()
     placed = defaultdict(int)
-    for length, _, sequence, each, _ in plan.to_numpy():
-        placed[sequence] += length * each
+    for length, _, window, each, _ in plan.tolist():
+        placed[window] += length * each
     assert set(placed.values()) == {8} and windows * 8 == (given * np.arange(9)).sum()
