@@ -38,9 +38,9 @@ FREQUENT_SHARE = 1 / 200_000
 
 ALIGNED = pa.schema([
     ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
-    ("groups_sha256", pa.string()), ("same", pa.list_(pa.int32())), ("other", pa.list_(pa.int64()))])
+    ("groups_sha256", pa.string()), ("same", pa.binary()), ("other", pa.list_(pa.int64()))])
 ALIGNED_SQL = ("doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, "
-               "same array<int>, other array<long>")
+               "same binary, other array<long>")
 
 
 def bytes_of_a(tokenizer_json: str) -> list[bytes]:
@@ -145,19 +145,21 @@ class Aligner:
         single = (np.diff(last_a, prepend=-1) == 1) & (np.diff(last_b, prepend=-1) == 1)
         single &= self.same[a[last_a]] == b[last_b]
         groups_before = lambda which: np.r_[0, np.cumsum(which)][np.searchsorted(last_a, np.r_[0, np.cumsum(n_a)])]
-        listed = lambda which, values: pa.ListArray.from_arrays(
-            pa.array(groups_before(which), pa.int32()), pa.array(values[which]))
+        same = a[last_a][single].astype("<u4").tobytes()
+        cuts = (4 * groups_before(single)).tolist()
+        other = (a[last_a] * len(self.bytes_b) + b[last_b])[~single]
         return pa.record_batch([
             pa.array(docs, pa.int64()), pa.array(n_a), pa.array(n_b),
             pa.array(np.diff(groups_before(np.ones(len(last_a), dtype=bool)))), pa.array(digests, pa.string()),
-            listed(single, a[last_a].astype(np.int32)),
-            listed(~single, a[last_a] * len(self.bytes_b) + b[last_b])], schema=ALIGNED)
+            pa.array([same[i:j] for i, j in zip(cuts, cuts[1:])], pa.binary()),
+            pa.ListArray.from_arrays(pa.array(groups_before(~single), pa.int32()), pa.array(other))], schema=ALIGNED)
 
 
 def aligned_documents(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataFrame:
     """Token and group counts of every document, its groups' digest and its links.
 
-    ``same`` holds the A ids of links within the array, ``other`` the other links, as
+    ``same`` holds the A ids of links within the array, as little-endian 32-bit numbers,
+    which cross to Python much faster than a list; ``other`` lists the other links as
     A id times B's vocabulary size plus B id.  A text that is null, empty, or not given
     back by both tokenizers has no tokens.
     """
@@ -184,12 +186,18 @@ def aligned_documents(docs: DataFrame, tokenizer_json: str, model: bytes) -> Dat
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ALIGNED_SQL)
 
 
+def unpack(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All A ids of a column of ``same``, and the row of each."""
+    parts = column.to_pylist()
+    return np.frombuffer(b"".join(parts), "<u4"), np.repeat(np.arange(len(parts)), [len(x) // 4 for x in parts])
+
+
 def count_same(aligned: DataFrame, size: int) -> np.ndarray:
     """How often each A id is linked within the array; each task counts in one vector."""
     def tally(batches):
         total = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            total += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
+            total += np.bincount(unpack(batch.column(0))[0], minlength=size)
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -235,19 +243,17 @@ def link_strengths(docs: DataFrame, tokenizer_path: str, model_path: str) -> Dat
         known_strong = known[:, 1] == best[known[:, 0] % len(best)]
         for batch in batches:
             n = batch.num_rows
-            ids, owner = batch.column(1).flatten().to_numpy(), pa.compute.list_parent_indices(batch.column(1))
+            ids, owner = unpack(batch.column(1))
             links, of = batch.column(2).flatten().to_numpy(), pa.compute.list_parent_indices(batch.column(2)).to_numpy()
             at = np.searchsorted(known[:, 0], links)
             hit = np.zeros(len(links), dtype=bool)
             inside = at < len(known)
             hit[inside] = known[at[inside], 0] == links[inside]
             at, of = at[hit], of[hit]
-            owner = owner.to_numpy()
             sums, bests = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
             np.add.at(sums, owner, counts[ids])
             np.add.at(sums, of, known[at, 1])
-            np.add.at(bests, owner, strong[ids])
-            np.add.at(bests, of, known_strong[at])
+            bests += np.bincount(owner[strong[ids]], minlength=n) + np.bincount(of[known_strong[at]], minlength=n)
             yield pa.record_batch([batch.column(0), pa.array(bests), pa.array(sums)], ["row", "n_best", "count_sum"])
 
     near = aligned.select("row", "same", "other").mapInArrow(add_up, "row long, n_best long, count_sum long")
