@@ -96,3 +96,13 @@ def page_duplicate_audit(df: DataFrame, key: str = "collision_id",
     A row alone on its page is not reported when only a later page repeats it.
     """
     return page_duplicate_flags(df, key, page_col).where("within_page OR seen_earlier")
+
+
+def repeated_or_loaded(records: DataFrame, loaded: DataFrame, key: str = "collision_id",
+                       page_col: str = "_page") -> DataFrame:
+    """:func:`page_duplicate_audit` of new records, where keys in ``loaded`` count as seen earlier."""
+    known = loaded.select(F.col(key).alias("__known")).where("__known IS NOT NULL").distinct()
+    flags = page_duplicate_flags(records, key, page_col)
+    return (flags.join(known, flags[key] == known["__known"], "left")
+            .withColumn("seen_earlier", F.col("seen_earlier") | F.col("__known").isNotNull())
+            .drop("__known").where("within_page OR seen_earlier"))

@@ -11,38 +11,27 @@ a restarted run that re-applies a batch changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlog import schemas
 from roadlog.operators.dedup import keep_last
-from roadlog.operators.joins import already_seen
 from roadlog.operators.ordering import running_sum
 from roadlog.plans import sql_parts as _q
 from roadlog.plans.etl import run_etl, transform_crashes_sql, wide_table_sql
-from roadlog.session import run_dir
+from roadlog.session import run_dir, state_dir
 from roadlog.sources import landed
-from roadlog.sources.bucketed_table import BucketedTable
-from roadlog.sources.commit_log import CommitLog
-from roadlog.sources.json_pages import scan_pages
+from roadlog.sources.deliveries import DeliveryTable, Progress
+from roadlog.sources.json_pages import scan_pages, unreadable_pages
 
 ORDER_COLS = ("__origin", "_seq", "_page")
 
 # A crash row with its delivery order: origin 0 for landed rows, 1 for feed records.
-STATE_SCHEMA = T.StructType(
+DELIVERY_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in schemas.CRASH_COLUMNS]
     + [T.StructField("_seq", T.LongType()), T.StructField("_page", T.LongType()),
        T.StructField("__origin", T.IntegerType())])
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("batch", T.LongType()), T.StructField("last_page", T.LongType()),
-    T.StructField("manifest_path", T.StringType()), T.StructField("seen_path", T.StringType()),
-    T.StructField("buckets", T.LongType())])
-SEEN_SCHEMA = T.StructType([
-    T.StructField("collision_id", T.StringType()), T.StructField("_page", T.LongType()),
-    T.StructField("_seq", T.LongType()), T.StructField("batch", T.IntegerType())])
 
 
 def delivery_rows(crashes: DataFrame, records: DataFrame) -> DataFrame:
@@ -60,129 +49,79 @@ def latest_rows(rows: DataFrame) -> DataFrame:
 
 def merge_feed(crashes: DataFrame, pages: DataFrame) -> DataFrame:
     """The crash table after all feed pages, in one pass (29 columns)."""
-    return latest_rows(delivery_rows(crashes, scan_pages(pages))).select(*schemas.CRASH_COLUMNS)
+    return latest_rows(delivery_rows(crashes, scan_pages(pages, skip_damaged=True))).select(*schemas.CRASH_COLUMNS)
+
+
+def loaded_before(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Feed records whose crash was landed or came on an earlier page.
+
+    That depends on the pages alone, not on the batches they are merged in.
+    """
+    keys = records.select("collision_id").distinct()
+    came = F.when(F.col("__origin") == 0, -1).otherwise(F.col("_page"))
+    first = (deliveries.join(keys, "collision_id", "left_semi")
+             .groupBy("collision_id").agg(F.min(came).alias("__first")))
+    return records.join(first, "collision_id").where("__first < _page").drop("__first")
 
 
 class FeedUpsert:
     """Restartable page-by-page merge of feed pages into the crash table.
 
-    The table is a :class:`BucketedTable` under ``state_dir/table``: a
-    batch reads and rewrites only the buckets its crash ids fall in, so its
-    cost follows the batch, not the table.  One commit record per finished
-    batch (batch number, last page applied, the table manifest and the
-    batch's seen-log folder) lives under ``commits``.  A batch is committed
-    only after its table buckets and log are fully written; a run stopped
-    before the commit leaves folders that no commit names, and the
-    restarted run writes the batch afresh.  Nothing is ever deleted or
-    overwritten.
+    Landed crashes and feed records are appended to a table of deliveries; the latest
+    one of each crash is chosen on reading.  Records whose crash was already loaded, and
+    pages that could not be read, are logged beside it.  Each batch of pages is noted
+    when all of it is written, so a stopped run goes on after the last noted page.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 16):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.store = BucketedTable(spark, f"{self.state_dir}/table", "collision_id", STATE_SCHEMA,
-                                   buckets)
-        self.log = CommitLog(spark, f"{self.state_dir}/commits", COMMIT_SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.deliveries = DeliveryTable(spark, f"{folder}/deliveries", DELIVERY_SCHEMA)
+        self.seen = DeliveryTable(spark, f"{folder}/seen_log", "collision_id string, _page long, _seq long")
+        self.unreadable = DeliveryTable(spark, f"{folder}/unreadable_pages", "page_id long, page_offset long, body string")
+        self.progress = Progress(spark, f"{folder}/progress")
 
-    def last_commit(self) -> dict | None:
-        return self.log.latest()
-
-    def table(self) -> DataFrame | None:
-        commit = self.last_commit()
-        if commit is None:
-            return None
-        return self.store.read(self.store.load_manifest(commit["manifest_path"]))
+    def table(self) -> DataFrame:
+        return latest_rows(self.deliveries.rows()).select(*schemas.CRASH_COLUMNS)
 
     def seen_log(self) -> DataFrame:
-        """Feed records whose crash was already loaded, from committed batches."""
-        logs = [c["seen_path"] for c in self.log.read() if c.get("seen_path")]
-        if not logs:
-            return self.spark.createDataFrame([], SEEN_SCHEMA)
-        return self.spark.read.schema(SEEN_SCHEMA).parquet(*logs)
-
-    def _commit(self, batch: int, last_page: int, manifest_path: str,
-                seen_path: str | None) -> None:
-        record = {"batch": batch, "last_page": last_page, "manifest_path": manifest_path,
-                  "seen_path": seen_path, "buckets": self.store.buckets}
-        self.log.write(batch, record)
-
-    def _initialise(self, crashes: DataFrame) -> dict:
-        version = f"{0:09d}-{uuid.uuid4().hex[:8]}"
-        manifest = self.store.write(latest_rows(delivery_rows(crashes, crashes.limit(0))), version)
-        manifest_path = self.store.save_manifest(manifest, version)
-        self._commit(0, -1, manifest_path, None)
-        return {"batch": 0, "last_page": -1, "manifest_path": manifest_path,
-                "buckets": self.store.buckets}
-
-    def apply(self, records: DataFrame, batch: int, manifest: dict[int, str] | None,
-              crashes: DataFrame | None = None) -> tuple[dict, str]:
-        """Merge one batch of feed records; returns the new manifest and the
-        folder of the batch's seen log.
-
-        With no manifest yet, the batch is merged with the landed
-        ``crashes`` and the result is the table's first version, so a fresh
-        run writes the whole table once.
-        """
-        tag = f"{batch:09d}-{uuid.uuid4().hex[:8]}"
-        staged = f"{self.state_dir}/batches/b={tag}"
-        records.select(*schemas.CRASH_COLUMNS, "_seq", "_page", F.lit(1).alias("__origin")) \
-            .write.mode("errorifexists").parquet(staged)
-        records = self.spark.read.parquet(staged)
-        if manifest is None:
-            touched, old = None, latest_rows(delivery_rows(crashes, crashes.limit(0)))
-            loaded = crashes.select("collision_id")
-        else:
-            touched = self.store.buckets_of(records)
-            old = self.store.read(manifest, touched)
-            loaded = old.select("collision_id")
-        seen_path = f"{self.state_dir}/seen_log/b={tag}"
-        already_seen(records, loaded).select(
-            "collision_id", "_page", "_seq", F.lit(batch).alias("batch")) \
-            .write.mode("errorifexists").parquet(seen_path)
-        merged = latest_rows(old.unionByName(records))
-        return self.store.write(merged, tag, touched, manifest), seen_path
+        """Feed records whose crash was already loaded, each once."""
+        return self.seen.rows().dropDuplicates(["_page", "_seq"]).drop("batch")
+
+    def unreadable_log(self) -> DataFrame:
+        return self.unreadable.rows().dropDuplicates(["page_id"]).drop("batch")
+
+    def apply(self, pages: DataFrame, batch: int) -> None:
+        """Append the records of some pages and log what is odd about them."""
+        records = scan_pages(pages, skip_damaged=True).withColumn("__origin", F.lit(1))
+        self.deliveries.append(records, batch)
+        deliveries = self.deliveries.rows()
+        self.seen.append(loaded_before(deliveries.where((F.col("batch") == batch) & (F.col("__origin") == 1)),
+                                       deliveries), batch)
+        self.unreadable.append(unreadable_pages(pages), batch)
 
     def run(self, crashes: DataFrame, pages: DataFrame, pages_per_batch: int | None = None,
             max_batches: int | None = None) -> DataFrame:
-        """Apply pending pages (page_id above the last commit) in batches of
-        ``pages_per_batch`` pages (all at once when None), stopping after
-        ``max_batches`` batches when given.  Returns the current table."""
-        commit = self.last_commit()
-        if commit is None:
-            batch, last_page, manifest = 0, -1, None
-        else:
-            self.store.check_buckets(commit.get("buckets"))
-            batch, last_page = commit["batch"], commit["last_page"]
-            manifest = self.store.load_manifest(commit["manifest_path"])
-        pending_ids = pages.where(F.col("page_id") > last_page).select("page_id")
-        done = 0
-        while max_batches is None or done < max_batches:
-            pending = pending_ids.where(F.col("page_id") > last_page)
-            if pages_per_batch is None:
-                hi = pending.agg(F.max("page_id")).collect()[0][0]
-            else:
-                hi = (pending.orderBy("page_id").limit(pages_per_batch)
-                      .agg(F.max("page_id")).collect()[0][0])
-            if hi is None:
-                break
-            chunk = pages.where((F.col("page_id") > last_page) & (F.col("page_id") <= hi))
-            batch += 1
-            manifest, seen_path = self.apply(scan_pages(chunk), batch, manifest, crashes)
-            version = f"{batch:09d}-{uuid.uuid4().hex[:8]}"
-            self._commit(batch, hi, self.store.save_manifest(manifest, version), seen_path)
-            last_page = hi
-            done += 1
-        if manifest is None:
-            manifest = self.store.load_manifest(self._initialise(crashes)["manifest_path"])
-        return self.store.read(manifest)
+        """Merge pending pages in batches of ``pages_per_batch`` (all at once when None),
+        stopping after ``max_batches`` batches when given.  Returns the current table."""
+        if self.progress.last_page() is None:
+            self.deliveries.append(delivery_rows(crashes, crashes.limit(0)), Progress.BEFORE_PAGES)
+            self.progress.note(Progress.BEFORE_PAGES)
+        for batch, end in self.progress.pending(pages, pages_per_batch, max_batches):
+            self.apply(batch, end)
+        return self.table()
+
+
+def current_crash_table(spark: SparkSession, root: str) -> DataFrame:
+    """The crash table with every feed page merged, going on where an earlier run stopped."""
+    return FeedUpsert(spark, state_dir(spark, "crash_feed", root)).run(
+        landed.crashes(spark, root), landed.feed_pages(spark, root))
 
 
 def crash_feed_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Crash table after merging the feed, via the restartable merge; the
-    merged table is written as a new table version."""
-    upsert = FeedUpsert(spark, run_dir(spark, "crash_feed_upsert"))
-    table = upsert.run(landed.crashes(spark, root), landed.feed_pages(spark, root))
-    return table.select(*schemas.CRASH_COLUMNS)
+    """Crash table after merging the feed; the merged table is written as Parquet."""
+    merged = current_crash_table(spark, root)
+    path = f"{run_dir(spark, 'crash_feed_upsert')}/crashes"
+    merged.write.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def json_page_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -218,9 +157,7 @@ def paged_upsert_replay(spark: SparkSession, root: str) -> DataFrame:
 def wide_table_after_feed(spark: SparkSession, root: str) -> DataFrame:
     """The wide table rebuilt with the feed merged into the crashes."""
     folder = run_dir(spark, "wide_table_after_feed")
-    upsert = FeedUpsert(spark, f"{folder}/feed_state")
-    merged = upsert.run(landed.crashes(spark, root), landed.feed_pages(spark, root))
-    etl = run_etl(spark, merged.select(*schemas.CRASH_COLUMNS), landed.vehicles(spark, root),
+    etl = run_etl(spark, current_crash_table(spark, root), landed.vehicles(spark, root),
                   landed.persons(spark, root), folder=f"{folder}/etl", crashes_deduplicated=True)
     return etl.wide
 

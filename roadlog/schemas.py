@@ -97,6 +97,7 @@ DATASETS = {
     "vehicles": VEHICLE_SCHEMA,
     "persons": PERSON_SCHEMA,
     "crash_feed_pages": FEED_PAGE_SCHEMA,
+    "vehicle_feed_pages": FEED_PAGE_SCHEMA,
     "geo_replies": GEO_REPLY_SCHEMA,
     "movie": MOVIE_SCHEMA,
 }

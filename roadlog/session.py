@@ -10,6 +10,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import sys
 import tempfile
@@ -96,6 +97,14 @@ def log_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/roadlog/logs/{name}"
 
 
+def state_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which a merge of the data at ``source`` keeps what it has done.
+
+    It is the same on every run, so that a stopped run is gone on with.
+    """
+    return f"{shared_dir(spark)}/roadlog/state/{name}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def new_run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 

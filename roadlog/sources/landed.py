@@ -39,6 +39,10 @@ def feed_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, "crash_feed_pages")
 
 
+def vehicle_feed_pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_landed(spark, root, "vehicle_feed_pages")
+
+
 def geo_replies(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, "geo_replies")
 

@@ -1,189 +1,110 @@
 """Keeping the crash table, its monthly counts and the duplicate log current
 from a stream of fetched feed pages.
 
-Fetched pages land as Parquet files in a landing folder, in fetch order.
-A Structured Streaming query reads the folder (``maxFilesPerTrigger`` pages
-files per micro-batch), turns each page into crash records and hands every
-micro-batch to :class:`FeedStreamProcessor` through ``foreachBatch``.
-
-The processor keeps versioned state under ``state_dir``: the crash table
-as a :class:`~roadlog.sources.bucketed_table.BucketedTable` (a batch reads
-and rewrites only the buckets its crash ids fall in), one monthly-count
-version and one duplicate-log folder per batch, and a commit record per
-batch naming them.  A batch whose commit record exists is skipped, so a batch re-run
-after a restart is applied once.  The stream's own checkpoint records which
-files were consumed, so a restart resumes after the last committed batch.
-Nothing is ever overwritten or deleted.
-
-* crash table: per collision_id (null ids one group) the latest delivery;
-  every feed record is later than every landed crash row, feed records are
-  ordered by ``_seq`` then ``_page``.
-* monthly counts: per batch, the months of the replaced rows are decremented
-  and the months of the new rows incremented (retraction), touching only
-  the keys in the batch.
-* duplicate log: records repeated within their page, or whose id was already
-  loaded or delivered on an earlier page, appended per batch.
+Fetched pages land as Parquet files in a landing folder, in fetch order.  A
+Structured Streaming query reads the folder (``maxFilesPerTrigger`` page files per
+micro-batch) and hands every micro-batch of pages to :class:`FeedStreamProcessor`
+through ``foreachBatch``.  The stream's checkpoint records which files were consumed,
+so a restart goes on after them.
+
+The processor only appends, and each appended row names its batch:
+
+* deliveries: the landed crashes, then the records of every batch.  The latest
+  delivery of each crash is chosen on reading.
+* count changes: per batch, the months of the replaced rows count down and those of
+  the new rows up, touching only the crashes in the batch.
+* duplicate log: records repeated within their page, or whose id was already loaded
+  or delivered on an earlier page.
+
+A batch that the stream runs again after a stop appends the same rows again, and
+readers take one copy of each.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadlog import schemas
 from roadlog.functions import month_name, parse_date, year_month
-from roadlog.operators.dedup import page_duplicate_flags
-from roadlog.plans.feed import STATE_SCHEMA, delivery_rows, latest_rows
-from roadlog.sources.bucketed_table import BucketedTable
-from roadlog.sources.commit_log import CommitLog
-from roadlog.sources.json_pages import scan_pages
-
-ORIGIN_FEED = 1
+from roadlog.operators.dedup import repeated_or_loaded
+from roadlog.plans.feed import DELIVERY_SCHEMA, delivery_rows, latest_rows
+from roadlog.sources.deliveries import DeliveryTable
+from roadlog.sources.json_pages import scan_pages, unreadable_pages
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("batch", T.LongType()), T.StructField("manifest_path", T.StringType()),
-    T.StructField("counts_path", T.StringType()), T.StructField("audit_path", T.StringType()),
-    T.StructField("buckets", T.LongType())])
-AUDIT_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in schemas.CRASH_COLUMNS]
-    + [T.StructField("_seq", T.LongType()), T.StructField("_page", T.LongType()),
-       T.StructField("within_page", T.BooleanType()), T.StructField("seen_earlier", T.BooleanType()),
-       T.StructField("batch", T.LongType())])
+MONTH = ("crash_date_YM", "crash_date_Month")
+LANDED = -1
+AUDIT_SCHEMA = (", ".join(f"{c} string" for c in schemas.CRASH_COLUMNS)
+                + ", _seq long, _page long, within_page boolean, seen_earlier boolean")
 
 
 def _month_counts(rows: DataFrame, sign: int = 1) -> DataFrame:
     d = parse_date("crash_date")
     return (rows.where(d.isNotNull())
-            .groupBy(year_month(d).alias("crash_date_YM"), month_name(d).alias("crash_date_Month"))
+            .groupBy(year_month(d).alias(MONTH[0]), month_name(d).alias(MONTH[1]))
             .agg((F.count(F.lit(1)) * sign).alias("n_crashes")))
 
 
 class FeedStreamProcessor:
-    """``foreachBatch`` handler that merges feed records into versioned state."""
-
-    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 16):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.store = BucketedTable(spark, f"{self.state_dir}/table", "collision_id", STATE_SCHEMA,
-                                   buckets)
-        self.log = CommitLog(spark, f"{self.state_dir}/commits", COMMIT_SCHEMA)
-
-    # -------------------------------------------------------------- state
-    def commits(self) -> list[dict]:
-        return sorted(self.log.read(), key=lambda r: r["batch"])
+    """``foreachBatch`` handler that keeps tables under ``folder`` current."""
 
-    def latest(self) -> dict | None:
-        return self.log.latest()
+    def __init__(self, spark: SparkSession, folder: str):
+        folder = folder.rstrip("/")
+        self.deliveries = DeliveryTable(spark, f"{folder}/deliveries", DELIVERY_SCHEMA)
+        self.changes = DeliveryTable(spark, f"{folder}/count_changes",
+                                     "crash_date_YM string, crash_date_Month string, n_crashes long")
+        self.audit = DeliveryTable(spark, f"{folder}/duplicate_log", AUDIT_SCHEMA)
+        self.unreadable = DeliveryTable(spark, f"{folder}/unreadable_pages", "page_id long, page_offset long, body string")
 
     def table(self) -> DataFrame:
-        manifest = self.store.load_manifest(self.latest()["manifest_path"])
-        return self.store.read(manifest).select(*schemas.CRASH_COLUMNS)
+        return latest_rows(self.deliveries.rows()).select(*schemas.CRASH_COLUMNS)
 
     def monthly_counts(self) -> DataFrame:
-        return self.spark.read.parquet(self.latest()["counts_path"])
+        """Current crashes per month, from the changes of all batches."""
+        return (self.changes.rows().dropDuplicates(["batch", *MONTH]).groupBy(*MONTH)
+                .agg(F.sum("n_crashes").alias("n_crashes")).where("n_crashes > 0"))
 
     def duplicate_log(self) -> DataFrame:
-        """Flagged records of every committed batch."""
-        logs = [c["audit_path"] for c in self.commits() if c.get("audit_path")]
-        if not logs:
-            return self.spark.createDataFrame([], AUDIT_SCHEMA)
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(*logs)
-
-    def _commit(self, batch: int, manifest_path: str, counts_path: str,
-                audit_path: str | None) -> None:
-        record = {"batch": batch, "manifest_path": manifest_path, "counts_path": counts_path,
-                  "audit_path": audit_path, "buckets": self.store.buckets}
-        self.log.write(batch + 1, record)
+        """Flagged records of every batch."""
+        return self.audit.rows().dropDuplicates(["_page", "_seq"])
 
     def initialise(self, crashes: DataFrame) -> None:
-        """Write version 0 from the landed crashes unless state exists."""
-        latest = self.latest()
-        if latest is not None:
-            self.store.check_buckets(latest.get("buckets"))
+        """Take over the landed crashes unless an earlier run did."""
+        if not self.changes.rows().isEmpty():
             return
-        version = f"{0:09d}-{uuid.uuid4().hex[:8]}"
-        manifest = self.store.write(latest_rows(delivery_rows(crashes, crashes.limit(0))), version)
-        manifest_path = self.store.save_manifest(manifest, version)
-        counts_path = f"{self.state_dir}/counts/v={version}"
-        _month_counts(self.store.read(manifest)).write.parquet(counts_path)
-        self._commit(-1, manifest_path, counts_path, None)
-
-    # -------------------------------------------------------------- batches
-    def __call__(self, records: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 in self.log.folders():
-            return
-        base = self.log.latest()
-        manifest = self.store.load_manifest(base["manifest_path"])
-        version = f"{batch_id + 1:09d}-{uuid.uuid4().hex[:8]}"
-        staged = f"{self.state_dir}/batches/b={version}"
-        records.select(*schemas.CRASH_COLUMNS, "_seq", "_page").write.parquet(staged)
-        records = self.spark.read.parquet(staged)
-
-        # Only the buckets this batch's ids fall in are read and rewritten.
-        touched = self.store.buckets_of(records)
-        state = self.store.read(manifest, touched)
-        audit_path = self._audit(records, state, batch_id, version)
-        merged = latest_rows(state.unionByName(records.withColumn("__origin", F.lit(ORIGIN_FEED))))
-        new_manifest = self.store.write(merged, version, touched, manifest)
-        new_state = self.store.read(new_manifest, touched)
+        self.deliveries.append(delivery_rows(crashes, crashes.limit(0)), LANDED)
+        self.changes.append(_month_counts(self.table()), LANDED)
+
+    def __call__(self, pages: DataFrame, batch: int) -> None:
+        self.unreadable.append(unreadable_pages(pages), batch)
+        self.deliveries.append(scan_pages(pages, skip_damaged=True).withColumn("__origin", F.lit(1)), batch)
+        rows = self.deliveries.rows()
+        records = rows.where(F.col("batch") == batch).dropDuplicates(["_page", "_seq"])
+        before = rows.where(F.col("batch") < batch)
+        self.audit.append(repeated_or_loaded(records, before), batch)
 
         keys = records.select(F.col("collision_id").alias("__k")).distinct()
-        touched_old = state.join(keys, state["collision_id"].eqNullSafe(keys["__k"]), "left_semi")
-        touched_new = new_state.join(keys, new_state["collision_id"].eqNullSafe(keys["__k"]),
-                                     "left_semi")
-        delta = _month_counts(touched_new).unionByName(_month_counts(touched_old, -1))
-        prev_counts = self.spark.read.parquet(base["counts_path"])
-        counts = (prev_counts.unionByName(delta)
-                  .groupBy("crash_date_YM", "crash_date_Month")
-                  .agg(F.sum("n_crashes").cast("bigint").alias("n_crashes"))
-                  .where(F.col("n_crashes") > 0))
-        counts_path = f"{self.state_dir}/counts/v={version}"
-        counts.write.parquet(counts_path)
-        self._commit(batch_id, self.store.save_manifest(new_manifest, version), counts_path,
-                     audit_path)
-
-    def _audit(self, records: DataFrame, state: DataFrame, batch_id: int, version: str) -> str:
-        """Write this batch's repeated and already-seen records; returns the folder.
-
-        Ids already in the state were loaded, or delivered on an earlier
-        batch (earlier pages); within the batch, page order decides.  The
-        folder is named in the batch's commit, so a batch re-run after a
-        stop is logged once.
-        """
-        flags = page_duplicate_flags(records)
-        known = (state.select(F.col("collision_id").alias("__known"))
-                 .where(F.col("__known").isNotNull()))
-        flagged = (flags.join(known, flags["collision_id"] == known["__known"], "left")
-                   .withColumn("seen_earlier", F.col("seen_earlier") | F.col("__known").isNotNull())
-                   .drop("__known")
-                   .where(F.col("within_page") | F.col("seen_earlier")))
-        path = f"{self.state_dir}/duplicate_log/b={version}"
-        flagged.withColumn("batch", F.lit(batch_id)).select(
-            *[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA.fields]) \
-            .write.mode("errorifexists").parquet(path)
-        return path
-
-
-def feed_page_stream(spark: SparkSession, landing_dir: str, pages_files_per_batch: int = 1) -> DataFrame:
-    """Streaming DataFrame of crash records from landed page files."""
-    pages = (spark.readStream.schema(schemas.FEED_PAGE_SCHEMA)
-             .option("maxFilesPerTrigger", pages_files_per_batch).parquet(landing_dir))
-    return scan_pages(pages)
+        touched = before.join(keys, before["collision_id"].eqNullSafe(keys["__k"]), "left_semi")
+        change = _month_counts(latest_rows(touched.unionByName(records))).unionByName(
+            _month_counts(latest_rows(touched), -1))
+        self.changes.append(change.groupBy(*MONTH).agg(F.sum("n_crashes").alias("n_crashes")), batch)
+
+
+def feed_page_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Streaming DataFrame of landed pages."""
+    return (spark.readStream.schema(schemas.FEED_PAGE_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 
 
 def run_feed_stream(spark: SparkSession, crashes: DataFrame, landing_dir: str, state_dir: str,
-                    pages_files_per_batch: int = 1, buckets: int = 16) -> FeedStreamProcessor:
+                    files_per_batch: int = 1) -> FeedStreamProcessor:
     """Consume every landed page file not yet consumed, then stop.
 
-    Restarting with the same ``state_dir`` resumes from the stream
-    checkpoint; already committed batches are never applied twice.
+    Restarting with the same ``state_dir`` goes on after the consumed files.
     """
-    processor = FeedStreamProcessor(spark, state_dir, buckets)
+    processor = FeedStreamProcessor(spark, state_dir)
     processor.initialise(crashes)
-    query = (feed_page_stream(spark, landing_dir, pages_files_per_batch).writeStream
+    query = (feed_page_stream(spark, landing_dir, files_per_batch).writeStream
              .foreachBatch(processor)
              .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
              .trigger(availableNow=True)

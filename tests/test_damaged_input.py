@@ -16,15 +16,16 @@ PAGES = "page_id long, page_offset long, http_status int, body string"
 
 
 @pytest.mark.parametrize("body", ['[{"collision_id": "1"}, {"collision_id": "2', "<html>busy</html>"])
-def test_damaged_page_is_reported_and_nothing_after_it_is_committed(spark, body):
+def test_damaged_page_is_reported_and_its_refetch_used(spark, body):
     pages = spark.createDataFrame([(1, 0, 200, '[{"collision_id": "7"}]'), (2, 100, 200, body),
-                                   (3, 200, 200, '[{"collision_id": "8"}]'), (4, 300, 200, "[]")], PAGES)
-    assert [r.collision_id for r in scan_pages(pages, skip_damaged=True).collect()] == ["7", "8"]
-    crashes = spark.createDataFrame([], ", ".join(f"{c} string" for c in CRASH_COLUMNS) + ", _page long, _seq long")
-    upsert = FeedUpsert(spark, run_dir(spark, "test_damaged_page"), buckets=2)
+                                   (3, 100, 200, '[{"collision_id": "8"}]'), (4, 200, 200, "[]")], PAGES)
     with pytest.raises(PySparkException, match="feed page 2 has a damaged body"):
-        upsert.run(crashes, pages, pages_per_batch=1)
-    assert upsert.last_commit()["last_page"] == 1
+        scan_pages(pages).collect()
+    crashes = spark.createDataFrame([], ", ".join(f"{c} string" for c in CRASH_COLUMNS) + ", _page long, _seq long")
+    upsert = FeedUpsert(spark, run_dir(spark, "test_damaged_page"))
+    merged = upsert.run(crashes, pages, pages_per_batch=1)
+    assert sorted(r.collision_id for r in merged.collect()) == ["7", "8"]
+    assert [r.page_id for r in upsert.unreadable_log().collect()] == [2]
 
 
 def test_text_after_a_date_or_time_is_not_ignored(spark):

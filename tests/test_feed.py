@@ -75,65 +75,38 @@ def test_replay_law(spark, root):
     assert after[-1] == distinct
 
 
-def test_small_batch_rewrites_only_its_buckets(spark):
-    import os
-    from roadlog.plans.feed import delivery_rows, latest_rows
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    crashes = landed.crashes(spark, root)
-    upsert = FeedUpsert(spark, run_dir(spark, "test_buckets"), buckets=16)
-    upsert.run(crashes, landed.feed_pages(spark, root).limit(0))
-    before = upsert.store.load_manifest(upsert.last_commit()["manifest_path"])
-    assert len(before) == 16
-    # Two corrections made up for the test: later deliveries of two crashes
-    # with a changed borough.
-    ids = [r[0] for r in crashes.where(F.col("collision_id").isNotNull())
-           .select("collision_id").distinct().orderBy("collision_id").limit(2).collect()]
-    records = (crashes.where(F.col("collision_id").isin(ids))
-               .withColumn("borough", F.lit("CORRECTED"))
-               .withColumn("_seq", F.col("_seq") + F.lit(10 ** 9)))
-    after, _ = upsert.apply(records, 1, before)
-    changed = {b for b in before if before[b] != after[b]}
-    assert changed == set(upsert.store.buckets_of(records))
-    assert 1 <= len(changed) <= 2
-    want = latest_rows(delivery_rows(crashes, records))
-    assert _rows(upsert.store.read(after)) == _rows(want)
-    merged = upsert.store.read(after).where(F.col("collision_id").isin(ids))
-    assert {r["borough"] for r in merged.collect()} == {"CORRECTED"}
-
-
-def test_reopening_state_with_other_buckets_fails(spark):
-    import os
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def test_seen_log_does_not_depend_on_batches(spark, root):
     crashes, pages = landed.crashes(spark, root), landed.feed_pages(spark, root)
-    state = run_dir(spark, "test_bucket_count")
-    FeedUpsert(spark, state, buckets=8).run(crashes, pages.limit(0))
-    with pytest.raises(ValueError, match="buckets"):
-        FeedUpsert(spark, state, buckets=16).run(crashes, pages)
+    logs = []
+    for per_batch in (None, 1):
+        upsert = FeedUpsert(spark, run_dir(spark, "test_seen_log"))
+        upsert.run(crashes, pages, pages_per_batch=per_batch)
+        logs.append(rows_of_spark(upsert.seen_log()))
+    assert logs[0] == logs[1] and logs[0]
 
 
-def test_batch_replayed_after_a_crash_before_commit_applies_once(spark):
+def test_batch_done_again_after_a_stop_changes_nothing(spark, root):
+    """A run stopped after a batch is written, but before that is noted."""
+    crashes, pages = landed.crashes(spark, root), landed.feed_pages(spark, root)
+    upsert = FeedUpsert(spark, run_dir(spark, "test_stopped_merge"))
+    upsert.run(crashes, pages, pages_per_batch=1, max_batches=1)
+    last = upsert.progress.last_page()
+    upsert.apply(pages.where(F.col("page_id") > last), 10 ** 6)
+    assert upsert.progress.last_page() == last
+    assert _rows(upsert.run(crashes, pages)) == _rows(merge_feed(crashes, pages))
+    log = upsert.seen_log()
+    assert log.count() == log.select("_page", "_seq").distinct().count() > 0
+
+
+def test_stream_batch_done_again_applies_once(spark):
     import os
     from roadlog.streaming.feed_stream import FeedStreamProcessor
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     crashes, pages = landed.crashes(spark, root), landed.feed_pages(spark, root)
-    records = scan_pages(pages)
-    processor = FeedStreamProcessor(spark, run_dir(spark, "test_crash_replay"))
+    processor = FeedStreamProcessor(spark, run_dir(spark, "test_stream_replay"))
     processor.initialise(crashes)
-
-    # Stop the batch after its table buckets and log are written but before
-    # its commit, as a lost driver would.
-    def fail(manifest, version):
-        raise RuntimeError("stopped before commit")
-    processor.store.save_manifest = fail
-    with pytest.raises(RuntimeError):
-        processor(records, 0)
-    assert [c["batch"] for c in processor.commits()] == [-1]
-    del processor.store.save_manifest
-
-    processor(records, 0)
-    processor(records, 0)
-    assert [c["batch"] for c in processor.commits()] == [-1, 0]
-    assert _rows(processor.table()) == _rows(merge_feed(crashes, pages))
-    logged = processor.duplicate_log()
-    assert logged.count() > 0
-    assert logged.count() == logged.select("_seq", "_page").distinct().count()
+    processor(pages, 0)
+    once = rows_of_spark(processor.monthly_counts()), rows_of_spark(processor.duplicate_log())
+    processor(pages, 0)
+    assert (rows_of_spark(processor.monthly_counts()), rows_of_spark(processor.duplicate_log())) == once
+    assert _rows(processor.table()) == _rows(merge_feed(crashes, pages)) and once[1]

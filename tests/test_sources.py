@@ -120,15 +120,24 @@ def test_paged_source_runs_where_workers_cannot_import_the_library(spark, tmp_pa
     assert "ROWS 3" in done.stdout, done.stderr[-2000:]
 
 
-def test_commit_log_reads_latest_and_keeps_order(spark):
-    from pyspark.sql import types as T
-    from roadlog.sources.commit_log import CommitLog
-    schema = T.StructType([T.StructField("batch", T.LongType()), T.StructField("note", T.StringType())])
-    log = CommitLog(spark, run_dir(spark, "test_commit_log"), schema)
-    assert log.latest() is None and log.read() == []
-    for n in (3, 0, 12, 1):
-        log.write(n, {"batch": n, "note": f"n{n}"})
-    assert sorted(log.folders()) == [0, 1, 3, 12]
-    assert [r["batch"] for r in log.read()] == [0, 1, 3, 12]
-    assert log.latest() == {"batch": 12, "note": "n12"}
-    assert [r["note"] for r in log.read([3, 7])] == ["n3"]
+def test_pages_of_any_fields(spark):
+    from roadlog.sources.json_pages import page_records, unreadable_pages
+    # Made up: bodies that break off, hold something else, or have new and null fields.
+    bodies = ['[{"a": "1", "new": null}, {"A": "2", "o": {"x": 1}}]', '[{"a": "1"}, {"a"', '{"a": "1"}', '[1]',
+              '[{"a": "1"}, null]', '[{"a": "1"}] tail', "", "[]"]
+    pages = spark.createDataFrame([(i, 0, 200, b) for i, b in enumerate(bodies)] + [(99, 0, 500, "busy")],
+                                  "page_id long, page_offset long, http_status int, body string")
+    assert [(r.page_id, r.position, r.fields) for r in page_records(pages).collect()] == [
+        (0, 0, {"a": "1", "new": None}), (0, 1, {"A": "2", "o": '{"x":1}'})]
+    assert sorted(r.page_id for r in unreadable_pages(pages).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_deliveries_are_kept_by_batch(spark):
+    from roadlog.session import run_dir
+    from roadlog.sources.deliveries import DeliveryTable
+    table = DeliveryTable(spark, f"{run_dir(spark, 'test_deliveries')}/rows", "id long, name string")
+    assert table.rows().collect() == []
+    table.append(spark.createDataFrame([(1, "a")], "id long, name string"), -1)
+    table.append(spark.createDataFrame([], "id long, name string"), 4)
+    table.append(spark.createDataFrame([("b", 2)], "name string, id long"), 5)
+    assert sorted(map(tuple, table.rows().collect())) == [(1, "a", -1), (2, "b", 5)]
