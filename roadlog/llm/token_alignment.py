@@ -18,6 +18,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,12 @@ ship_with_tasks(__name__)
 
 #: How the byte-level vocabulary parts a text before it joins bytes.
 PARTS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Where both tokenizers part a text: before white space, and around a line feed between
+#: words.  No token of either goes on from something else into white space, except for
+#: carriage returns.
+CHUNKS = re.compile(r"(?<=\S)\n(?=\S)|\s*\S+|\s+")
+#: Chunks whose tokens a worker remembers, about 120 MB, and the longest of them.
+CACHED_CHUNKS, CACHED_LENGTH = 400_000, 40
 #: Bytes of text that are aligned together; a longer text is aligned alone.
 BATCH_BYTES = 250_000
 #: Pairs with at least this share of the links outside the array: at most its inverse.
@@ -92,6 +100,34 @@ def same_bytes(a: list[bytes], b: list[bytes]) -> np.ndarray:
     return np.array([by_bytes.get(x, -1) for x in a], dtype=np.int64)
 
 
+class ChunkTokens(dict):
+    """Both tokenizers' ids of chunks, as 32-bit numbers in bytes.
+
+    A chunk that the piece tokenizer does not give back has None.
+    """
+
+    def __init__(self, a, b, bytes_b: list[bytes]):
+        super().__init__()
+        self.a, self.b, self.bytes_b = a, b, bytes_b
+
+    def __missing__(self, chunk: str) -> tuple[bytes, bytes] | None:
+        if chunk[-1] in ".," and chunk[-2:-1].isalpha():
+            # No token joins a letter and the full stop or comma after it.
+            word, end = self[chunk[:-1]], self[chunk[-1]]
+            return word and (word[0] + end[0], word[1] + end[1])
+        # A line feed keeps the tokenizer's own leading space away from the chunk.
+        b = self.b.encode("\n" + chunk)[2:]
+        found = None
+        # A has a token for every single byte, so it always gives the text back.
+        if b"".join(map(self.bytes_b.__getitem__, b)) == chunk.encode():
+            found = array("i", self.a.encode_ordinary(chunk)).tobytes(), array("i", b).tobytes()
+        if len(chunk) <= CACHED_LENGTH:
+            if len(self) >= CACHED_CHUNKS:
+                self.clear()
+            self[chunk] = found
+        return found
+
+
 class Aligner:
     """Both tokenizers and the tables that align their tokens."""
 
@@ -101,7 +137,7 @@ class Aligner:
         self.bytes_a, self.bytes_b = bytes_of_a(tokenizer_json), bytes_of_b(model)
         ranks = {x: i for i, x in enumerate(self.bytes_a) if x}
         self.a = Encoding("a", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
-        self.b = SentencePieceProcessor(model_proto=model)
+        self.chunks = ChunkTokens(self.a, SentencePieceProcessor(model_proto=model), self.bytes_b)
         self.same = same_bytes(self.bytes_a, self.bytes_b)
         self.length_a = np.array(list(map(len, self.bytes_a)))
         self.length_b = np.array(list(map(len, self.bytes_b)))
@@ -112,19 +148,18 @@ class Aligner:
 
     def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a text with a leading space; none unless both tokenizers give its bytes back."""
-        none = np.empty(0, dtype=np.int64)
-        if not text:
-            return none, none
-        spelled = f" {text}".encode()
-        a, b = self.a.encode_ordinary(f" {text}"), self.b.encode(text)
-        # A has a token for every single byte, so it always gives the text back.
-        given_back = b"".join(map(self.bytes_b.__getitem__, b)) == spelled
-        return (np.array(a), np.array(b)) if given_back else (none, none)
+        text = f" {text}" if text else ""
+        parts = [text] if "\r" in text else CHUNKS.findall(text)
+        tokens = list(map(self.chunks.__getitem__, parts))
+        if not tokens or None in tokens:
+            tokens = [(b"", b"")]
+        a, b = zip(*tokens)
+        return np.frombuffer(b"".join(a), np.int32), np.frombuffer(b"".join(b), np.int32)
 
     def align(self, docs: list, texts: list[str | None]) -> pa.RecordBatch:
         tokens = [self.tokens(x) for x in texts]
         n_a, n_b = (np.array([len(x[side]) for x in tokens]) for side in (0, 1))
-        a, b = (np.concatenate([x[side] for x in tokens]) for side in (0, 1))
+        a, b = (np.concatenate([x[side] for x in tokens]).astype(np.int64) for side in (0, 1))
         # Both sides of a text have equally many bytes, so texts can follow one another.
         end_a, end_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
         ends = np.zeros((2, end_a[-1] + 1 if len(a) else 0), dtype=bool)

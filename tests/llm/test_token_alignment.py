@@ -2,12 +2,13 @@
 
 import hashlib
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from roadlog.llm import token_alignment
-from roadlog.llm.token_alignment import bytes_of_b, link_strengths
+from roadlog.llm.token_alignment import Aligner, bytes_of_b, link_strengths
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
@@ -81,5 +82,24 @@ def test_real_texts(spark):
     assert sorted(got) == sorted(plain_alignment(texts))
 
 
+def test_tokens_of_chunks_are_those_of_the_text():
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+    with open(FILES[0], encoding="utf-8") as f, open(FILES[1], "rb") as g:
+        aligner = Aligner(f.read(), g.read())
+    a_side, b_side = Tokenizer.from_file(FILES[0]), SentencePieceProcessor(model_file=FILES[1])
+    a_side.encode_special_tokens = True
+    parts = ["a", "The", "s", "'s", "’", ".", " ", "  ", "\n", "\t", ",", "3", "½", "²", "\xa0", "▁", "é", "e\u0301",
+             "<s>", "<|endoftext|>", "\x1c", "\x00", "\u3000", "漢字", "_", "-", "\r\n", "\U0001f600", "İ", "\u2028",
+             "...", "0x", "\u200b", "\ufeff", "ﬁ", "\x85"]
+    rng = random.Random(3)
+    for _ in range(20000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 9)))
+        want = a_side.encode(" " + text, add_special_tokens=False).ids, b_side.encode(text)
+        if "▁" in text:
+            want = [], []
+        assert tuple(x.tolist() for x in aligner.tokens(text)) == want, text
+
+
 def test_empty_table(spark):
     assert link_strengths(spark.createDataFrame([], "doc_id long, text string"), *FILES).collect() == []
