@@ -21,14 +21,14 @@ def _towards_smallest(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the node's smallest neighbour."""
-    both = links.union(links.select("b", "a"))
+    both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     return _towards_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang a node and its smaller neighbours on the smallest of them."""
     found = _towards_smallest(links)
-    hung = found.select("b", "low").union(found.select("a", "low")).toDF("a", "b")
+    hung = found.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
     return hung.where("a <> b").distinct()
 
 

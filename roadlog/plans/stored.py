@@ -67,6 +67,15 @@ def sort_rows(spark: SparkSession, root: str) -> DataFrame:
                                               "score")
 
 
+def film_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """A sentence for each stored film, newest first; missing parts print as None."""
+    load_movies(spark, landed.movies(spark, root))
+    told = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("None"))
+    return (scan_table(spark, TABLE, ["title", "year"])
+            .withColumn("sentence", F.concat(told("title"), F.lit(" was released in "), told("year")))
+            .orderBy(F.col("year").desc_nulls_last()))
+
+
 TABLE_LOAD_SQL = "SELECT title, year, score FROM movie"
 
 TOP_K_OFFSET_SQL = """
@@ -79,3 +88,8 @@ SORT_ROWS_SQL = """
 SELECT row_number() OVER (ORDER BY year NULLS FIRST, title NULLS FIRST, score NULLS FIRST) AS position,
        title, year, score FROM movie
 """
+
+FILM_SENTENCES_SQL = """
+SELECT title, year, coalesce(title, 'None') || ' was released in ' || coalesce(CAST(year AS VARCHAR), 'None') AS sentence
+FROM movie
+"""

@@ -5,7 +5,7 @@ import os
 from datetime import date, datetime
 from decimal import Decimal
 
-TABLES = ("crashes", "vehicles", "persons", "crash_feed_pages", "geo_replies", "movie")
+TABLES = ("crashes", "vehicles", "persons", "crash_feed_pages", "vehicle_feed_pages", "geo_replies", "movie")
 
 
 def duck(root: str):

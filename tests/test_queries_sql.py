@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from roadlog.plans import audits, cleaning, etl, feed, geo, reports, stored
+from roadlog.plans import audits, cleaning, database, etl, feed, geo, history, places, reports, sql_parts, stored, vehicle_feed
+from roadlog.schemas import CRASH_COLUMNS
 
 from oracle import duck, rows_of_duck, rows_of_spark
 
@@ -57,6 +58,14 @@ CASES = [
     ("table_load", stored.table_load, stored.TABLE_LOAD_SQL),
     ("top_k_offset", stored.top_k_offset, stored.TOP_K_OFFSET_SQL),
     ("sort_rows", stored.sort_rows, stored.SORT_ROWS_SQL),
+    ("film_sentences", stored.film_sentences, stored.FILM_SENTENCES_SQL),
+    ("crash_hot_zones", places.crash_hot_zones, places.CRASH_HOT_ZONES_SQL),
+    ("crash_map_tiles", places.crash_map_tiles, places.CRASH_MAP_TILES_SQL),
+    ("crash_version_history", history.crash_version_history, history.CRASH_VERSION_HISTORY_SQL),
+    ("audit_log_history", history.audit_log_history, history.AUDIT_LOG_HISTORY_SQL),
+    ("vehicle_feed_upsert", vehicle_feed.vehicle_feed_upsert, vehicle_feed.VEHICLE_FEED_UPSERT_SQL),
+    ("vehicle_crash_history", vehicle_feed.vehicle_crash_history, vehicle_feed.VEHICLE_CRASH_HISTORY_SQL),
+    ("collision_database", database.collision_database, database.COLLISION_DATABASE_SQL),
 ]
 
 
@@ -89,3 +98,45 @@ def test_sort_rows_positions_follow_the_order(spark, tables):
     keys = [(r["year"] is not None, r["year"] or 0, r["title"] or "", r["score"] is not None,
              r["score"] or 0.0) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_secondary_crashes_match_reference_sql(spark, tables):
+    """Distances may differ in their last digits."""
+    root, con = tables
+    got = sorted(map(tuple, places.secondary_crashes(spark, root).collect()))
+    want = sorted(con.execute(places.SECONDARY_CRASHES_SQL).fetchall())
+    assert [r[:4] for r in got] == [r[:4] for r in want] and got
+    assert all(abs(g[4] - w[4]) < 1e-3 for g, w in zip(got, want))
+
+
+def test_raw_snapshot_counts_fields(spark, tables):
+    import json
+    root, con = tables
+    bodies = con.execute("SELECT body FROM crash_feed_pages WHERE http_status = 200").fetchall()
+    records = [r for (body,) in bodies for r in json.loads(body)]
+    total = con.execute("SELECT count(*) FROM crashes").fetchone()[0] + len(records)
+    landed_columns = set(CRASH_COLUMNS)
+    want = set()
+    for name in landed_columns.union(*records):
+        filled = sum(r.get(name) is not None for r in records)
+        if name in landed_columns:
+            filled += con.execute(f"SELECT count({name}) FROM crashes").fetchone()[0]
+        want.add((name, name not in landed_columns, filled, total))
+    assert {tuple(r) for r in history.raw_snapshot_append(spark, root).collect()} == want
+
+
+def test_injury_risk_beats_the_share(spark, tables):
+    """On held-out crashes, whose outcome the model never saw."""
+    from roadlog.plans.injury_risk import injury_risk_model
+    root, con = tables
+    rows = {r.collision_id: r for r in injury_risk_model(spark, root).collect()}
+    known = con.execute(f"""SELECT collision_id, {sql_parts.digits('number_of_persons_injured')} > 0
+                            FROM ({sql_parts.CURRENT_CRASHES})""").fetchall()
+    held_out = lambda i: i.isdigit() and int(i) % 5 == 0
+    assert {i for i, y in known if y is None or held_out(i)} == set(rows)
+    assert all((y is None) == (rows[i].role == "missing") for i, y in known if i in rows)
+    learnt = [y for i, y in known if y is not None and not held_out(i)]
+    share = sum(learnt) / len(learnt)
+    judged = [(rows[i].p_injured, y) for i, y in known if y is not None and held_out(i)]
+    error = sum((p - y) ** 2 for p, y in judged)
+    assert error <= 0.9 * sum((share - y) ** 2 for _, y in judged)
