@@ -15,31 +15,36 @@ from roadlog.llm.line_dedup import drop_repeated_lines
 from roadlog.llm.near_duplicates import drop_near_duplicates
 from roadlog.llm.packing import pack_documents
 from roadlog.llm.quality import keep_good
-from roadlog.llm.staging import stage, table
+from roadlog.llm.staging import hand_over_few_texts, stage, table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    hand_over_few_texts(spark)
     return keep_good(docs, table(spark, sf_dir, "labels"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that repeat an earlier line of any document."""
+    hand_over_few_texts(spark)
     return drop_repeated_lines(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    hand_over_few_texts(spark)
     return drop_near_duplicates(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold too much of a benchmark."""
+    hand_over_few_texts(spark)
     return decontaminate(docs, table(spark, sf_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in a training sequence."""
+    hand_over_few_texts(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

@@ -23,6 +23,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows of whole texts that cross to a Python worker together.
+TEXT_ROWS = 1000
+
+
+def hand_over_few_texts(spark: SparkSession) -> None:
+    """Bound the memory that texts take on their way to Python workers and back.
+
+    Spark hands over 10,000 rows at once unless told otherwise, in buffers that the
+    executor keeps beside its heap.  This sets the session's limit for what runs next.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_ROWS))
+
+
 #: A table of up to so many rows of ids is sent to every executor; a longer one is joined.
 BROADCAST_ROWS = 1_000_000
 
