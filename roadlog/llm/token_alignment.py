@@ -37,8 +37,8 @@ PARTS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: words.  No token of either goes on from something else into white space, except for
 #: carriage returns.
 CHUNKS = re.compile(r"(?<=\S)\n(?=\S)|\s*\S+|\s+")
-#: Chunks whose tokens a worker remembers, about 120 MB, and the longest of them.
-CACHED_CHUNKS, CACHED_LENGTH = 400_000, 40
+#: Chunks whose tokens a worker remembers, about 60 MB, and the longest of them.
+CACHED_CHUNKS, CACHED_LENGTH = 200_000, 40
 #: Bytes of text that are aligned together; a longer text is aligned alone.
 BATCH_BYTES = 250_000
 #: Pairs with at least this share of the links outside the array: at most its inverse.
@@ -221,18 +221,14 @@ def aligned_documents(docs: DataFrame, tokenizer_json: str, model: bytes) -> Dat
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ALIGNED_SQL)
 
 
-def unpack(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """All A ids of a column of ``same``, and the row of each."""
-    parts = column.to_pylist()
-    return np.frombuffer(b"".join(parts), "<u4"), np.repeat(np.arange(len(parts)), [len(x) // 4 for x in parts])
-
-
 def count_same(aligned: DataFrame, size: int) -> np.ndarray:
     """How often each A id is linked within the array; each task counts in one vector."""
     def tally(batches):
         total = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            total += np.bincount(unpack(batch.column(0))[0], minlength=size)
+            rows = batch.column(0).to_pylist()
+            for at in range(0, len(rows), 200):
+                total += np.bincount(np.frombuffer(b"".join(rows[at:at + 200]), "<u4"), minlength=size)
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -278,17 +274,18 @@ def link_strengths(docs: DataFrame, tokenizer_path: str, model_path: str) -> Dat
         known_strong = known[:, 1] == best[known[:, 0] % len(best)]
         for batch in batches:
             n = batch.num_rows
-            ids, owner = unpack(batch.column(1))
             links, of = batch.column(2).flatten().to_numpy(), pa.compute.list_parent_indices(batch.column(2)).to_numpy()
             at = np.searchsorted(known[:, 0], links)
             hit = np.zeros(len(links), dtype=bool)
             inside = at < len(known)
             hit[inside] = known[at[inside], 0] == links[inside]
             at, of = at[hit], of[hit]
-            sums, bests = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
-            np.add.at(sums, owner, counts[ids])
+            sums, bests = np.zeros(n, dtype=np.int64), np.bincount(of[known_strong[at]], minlength=n)
             np.add.at(sums, of, known[at, 1])
-            bests += np.bincount(owner[strong[ids]], minlength=n) + np.bincount(of[known_strong[at]], minlength=n)
+            for row, same_ids in enumerate(batch.column(1).to_pylist()):
+                ids = np.frombuffer(same_ids, "<u4")
+                sums[row] += counts[ids].sum()
+                bests[row] += np.count_nonzero(strong[ids])
             yield pa.record_batch([batch.column(0), pa.array(bests), pa.array(sums)], ["row", "n_best", "count_sum"])
 
     near = aligned.select("row", "same", "other").mapInArrow(add_up, "row long, n_best long, count_sum long")
