@@ -8,7 +8,6 @@ then calibrated with a temperature on documents kept aside.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pandas as pd
@@ -27,7 +26,6 @@ MAX_ROWS = 5000
 SCALE = 64.0
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _ASCII = np.array([c if chr(c).isalpha() else 32 for c in range(128)], dtype=np.uint32)
 
 
@@ -158,7 +156,7 @@ def predict(docs: DataFrame, model: dict | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(text, model):
-        if not model or text is None or not _LETTER.search(text):
+        if not model or text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         found = ngrams(text)
         p = softmax(np.bincount(found, minlength=BUCKETS) @ model["w"] / len(found) / model["t"])

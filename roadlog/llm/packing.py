@@ -6,9 +6,10 @@ length, the packing is worked out on that short histogram, and every document
 then looks up its place by its number within its length.  The plan's size
 depends on the sequence length, not on the number of documents.
 
-The packing first applies Martello-Toth dominance: where the longest remaining
-piece has a partner that is at least as good as any other filling of its
-sequence, the two are fixed for good.  Best-fit decreasing packs the rest.
+The packing first applies Martello-Toth dominance: where a piece has a partner
+that is at least as good as any other filling of its sequence, the two are fixed
+for good.  Best-fit decreasing packs the rest, or its opposite, which prefers the
+emptiest sequence, where that needs fewer.
 """
 
 from __future__ import annotations
@@ -106,38 +107,46 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
 def fix_dominant(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Take groups that provably belong together out of ``counts``.
 
-    For the longest length w, let k be the longest other piece that fits beside
-    it.  Putting w and k together dominates every other filling if k fills the
-    sequence exactly, or if no two pieces fit beside w whose sum exceeds k:
-    swapping k in then never costs a sequence.  Returns (lengths, how many such
-    sequences) and stops at the first length without a dominant filling.
+    For each length w, from the longest, let k be the longest other piece that fits
+    beside it.  Putting w and k together dominates every other filling if nothing
+    else that fits beside w adds up to more than k: whatever lies there can then
+    change places with k, which never costs a sequence.  That holds if k fills the
+    sequence exactly, or if no three pieces fit beside w and no two that do exceed k.
+    Lengths without a dominant filling are left for later.  Returns (lengths, how
+    many such sequences).
     """
     fixed = []
     lengths = sorted(counts)
-    while lengths:
-        w = lengths[-1]
-        room = capacity - w
-        at = bisect_left(lengths, room + 1) - 1
-        if at >= 0 and lengths[at] == w and counts[w] == 1:
-            at -= 1
-        if at < 0:
-            group, times = (w,), counts[w] if 2 * w > capacity else 1
-        else:
-            k = lengths[at]
-            if k != room and _best_pair(lengths, counts, room, w) > k:
-                break
-            group = (w, k)
-            times = counts[w] // 2 if k == w else min(counts[w], counts[k])
-        fixed.append((group, times))
-        for x in group:
-            counts[x] -= times
-        for x in set(group):
-            if not counts[x]:
-                del counts[x]
-                lengths.remove(x)
+    for w in reversed(lengths.copy()):
+        while w in counts:
+            room = capacity - w
+            at = bisect_left(lengths, room + 1) - 1
+            if at >= 0 and lengths[at] == w and counts[w] == 1:
+                at -= 1
+            if at < 0:
+                group, times = (w,), counts[w] if 2 * w > capacity else 1
+            else:
+                k = lengths[at]
+                if k != room and (_three_fit(lengths, counts, room, w) or _best_pair(lengths, counts, room, w) > k):
+                    break
+                group = (w, k)
+                times = counts[w] // 2 if k == w else min(counts[w], counts[k])
+            fixed.append((group, times))
+            for x in group:
+                counts[x] -= times
+            for x in set(group):
+                if not counts[x]:
+                    del counts[x]
+                    lengths.remove(x)
     return fixed
 
 
+def _three_fit(lengths: list[int], counts: dict[int, int], room: int, taken: int) -> bool:
+    """Whether the three shortest pieces fit in ``room``; one ``taken`` is in use."""
+    shortest = [x for x in lengths[:4] for _ in range(min(3, counts[x] - (x == taken)))][:3]
+    return len(shortest) == 3 and sum(shortest) <= room
+
+
 def _best_pair(lengths: list[int], counts: dict[int, int], room: int, taken: int) -> int:
     """Largest sum of two pieces within ``room``, 0 if none; one ``taken`` is in use."""
     best, low, high = 0, 0, len(lengths) - 1
@@ -154,11 +163,12 @@ def _best_pair(lengths: list[int], counts: dict[int, int], room: int, taken: int
     return best
 
 
-def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
+def best_fit(counts: dict[int, int], capacity: int, fullest: bool = True) -> list[tuple[tuple[int, ...], int]]:
     """Best-fit decreasing on counted lengths: (lengths in a sequence, how many such).
 
     Equal sequences are handled together.  A piece goes to the fullest sequence
-    that has room; the next equal piece goes on there while it fits.
+    that has room, or to the emptiest if not ``fullest``; the next equal piece goes
+    on there while it fits.
     """
     rooms: list[int] = []
     open_groups: dict[int, list[tuple[tuple[int, ...], int]]] = {}
@@ -174,6 +184,7 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...
         while left:
             at = bisect_left(rooms, w)
             if at < len(rooms):
+                at = at if fullest else -1
                 room = rooms[at]
                 lengths, times = open_groups[room].pop()
                 if not open_groups[room]:
@@ -202,7 +213,9 @@ def packing_plan(counts: dict[int, int], capacity: int = CAPACITY) -> pd.DataFra
     first at ``offset``.
     """
     counts = {k: v for k, v in counts.items() if v}
-    groups = fix_dominant(counts, capacity) + best_fit(counts, capacity)
+    fixed = fix_dominant(counts, capacity)
+    rest = [best_fit(counts, capacity, fullest) for fullest in (True, False)]
+    groups = fixed + min(rest, key=lambda found: sum(times for _, times in found))
     given: dict[int, int] = {}
     rows, sequence = [], 0
     for lengths, times in groups:

@@ -6,7 +6,9 @@ reader streams an archive frame by frame, so neither a task nor the driver ever
 holds a whole archive, and checks each record's headers, lengths and digest.
 
 Archives are opened through ``pyarrow.fs``, so they may be local or in any store
-that it reaches.
+that it reaches.  Addresses as Spark writes them (``s3a://``, ``wasbs://``) are
+translated; keys and regions come from the environment of the executors, as the
+store's own tools read them.
 """
 
 from __future__ import annotations
@@ -142,9 +144,22 @@ def read_frames(source):
         position += 1
 
 
+def store_address(uri: str) -> str:
+    """``uri``, as Spark's file systems name it, in the form that ``pyarrow.fs`` reads."""
+    scheme, colon, rest = uri.partition(":")
+    if not colon or scheme.lower() != "file" and not rest.startswith("//"):
+        return uri
+    scheme = scheme.lower()
+    if scheme == "file":
+        return "file:///" + rest.lstrip("/")
+    if scheme in ("wasb", "wasbs"):
+        scheme, rest = scheme.replace("wasb", "abfs"), rest.replace(".blob.", ".dfs.", 1)
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}"
+
+
 def _open(uri: str):
     from pyarrow import fs
-    return fs.FileSystem.from_uri(uri if "://" in uri or not uri.startswith("file:") else "file://" + uri[5:])
+    return fs.FileSystem.from_uri(store_address(uri))
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:

@@ -129,13 +129,31 @@ def test_dominant_groups_never_cost_a_sequence():
         return best
 
     rng = random.Random(1)
-    for _ in range(150):
-        items = sorted((rng.randint(1, 12) for _ in range(rng.randint(1, 7))), reverse=True)
+    cases = [(12, [rng.randint(1, 12) for _ in range(rng.randint(1, 7))]) for _ in range(150)]
+    cases += [(22, [rng.randint(8, 16) for _ in range(3)] + [rng.randint(2, 5) for _ in range(5)]) for _ in range(150)]
+    for capacity, items in [*cases, (22, [12, 11, 8, 3, 3, 3, 3])]:
+        items.sort(reverse=True)
         left = collections.Counter(items)
-        fixed = packing.fix_dominant(left, 12)
+        fixed = packing.fix_dominant(left, capacity)
         rest = sorted(left.elements(), reverse=True)
-        assert sum(n for _, n in fixed) + fewest(rest, 12) == fewest(items, 12)
+        assert sum(n for _, n in fixed) + fewest(rest, capacity) == fewest(items, capacity)
         assert sorted(rest + [x for g, n in fixed for x in g * n], reverse=True) == items
+    assert len(packing.packing_plan({12: 1, 11: 1, 8: 1, 3: 4}, 22)["sequence"].unique()) == 2
+
+
+def test_dominance_goes_on_after_a_length_without_a_partner():
+    counts = {18: 1, 15: 1, 7: 1, 1: 6}
+    assert ((15, 7), 1) in packing.fix_dominant(counts, 22) and counts == {18: 1, 1: 6}
+
+
+@pytest.mark.parametrize("uri, address", [
+    ("s3a://bucket/a/b.zst", "s3://bucket/a/b.zst"),
+    ("wasbs://box@name.blob.core.windows.net/a", "abfss://box@name.dfs.core.windows.net/a"),
+    ("abfss://box@name.dfs.core.windows.net/a", "abfss://box@name.dfs.core.windows.net/a"),
+    ("gs://bucket/a", "gs://bucket/a"), ("hdfs://host:8020/a", "hdfs://host:8020/a"),
+    ("file:/tmp/a", "file:///tmp/a"), ("file:///tmp/a", "file:///tmp/a"), ("/tmp/a:b", "/tmp/a:b")])
+def test_archive_addresses_of_spark_are_translated(uri, address):
+    assert warc.store_address(uri) == address
 
 
 def test_shards_are_even_and_keep_small_groups_together(spark):
@@ -284,7 +302,7 @@ def test_classifiers_on_held_out_documents(spark, empty):
         rows.append((i, "!! ".join(text.upper().split()) if junk else text, lang, None, None))
         if i % 3:
             labels.append((i, int(not junk)))
-    rows += [(1000, None, "xx", None, None), (1001, "123 ...", "yy", None, None), (1002, "", None, None, None)]
+    rows += [(1000, None, "xx", None, None), (1001, "123 ½ ² ① ...", "yy", None, None), (1002, "", None, None, None)]
     docs = stage(spark.createDataFrame(rows, DOCS), "test_documents")
     labels = spark.createDataFrame(labels, "doc_id long, quality int")
     kept = {r.doc_id for r in quality.keep_good(docs, labels).collect()}
