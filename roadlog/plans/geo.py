@@ -19,7 +19,8 @@ from roadlog.sources.csv_io import write_csv
 ADDRESS = ("borough", "zip_code", "on_street_name", "off_street_name", "cross_street_name")
 
 
-def _first_flagged(spark: SparkSession, root: str) -> DataFrame:
+def first_flagged(spark: SparkSession, root: str) -> DataFrame:
+    """First deliveries with their address, parsed coordinates and the flag for missing ones."""
     first = keep_first(landed.crashes(spark, root).select(
         "collision_id", "latitude", "longitude", *ADDRESS, "_seq"))
     return with_coord_flags(first)
@@ -27,7 +28,7 @@ def _first_flagged(spark: SparkSession, root: str) -> DataFrame:
 
 def resolver_requests(spark: SparkSession, root: str) -> DataFrame:
     """The address request text for each keep-first crash with missing coordinates."""
-    flagged = _first_flagged(spark, root).where(F.col(FLAG))
+    flagged = first_flagged(spark, root).where(F.col(FLAG))
     return flagged.select("collision_id", resolver_request().alias("request_text"))
 
 
@@ -60,7 +61,7 @@ def enrich_flagged_rows(spark: SparkSession, root: str) -> DataFrame:
 
     Only flagged crashes are looked up, each once.
     """
-    crashes = _first_flagged(spark, root).where(F.col("collision_id").isNotNull())
+    crashes = first_flagged(spark, root).where(F.col("collision_id").isNotNull())
     flagged = crashes.where(F.col(FLAG))
     replies = landed.geo_replies(spark, root).join(
         flagged.select("collision_id"), "collision_id", "left_semi")
@@ -74,7 +75,7 @@ def enrich_flagged_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_coords(spark: SparkSession, root: str) -> DataFrame:
     """Keep-first crashes with coordinates filled from neighbouring crashes."""
-    filled = fill_coords(_first_flagged(spark, root))
+    filled = fill_coords(first_flagged(spark, root))
     return filled.select("collision_id", "Lat_x", "Lon_y", "coord_source")
 
 

@@ -1,10 +1,14 @@
 """Coordinate imputation, resolver enrichment and reply settling."""
 
 from datetime import datetime
+from statistics import median
+
+from pyspark.sql import functions as F
 
 from roadlog.operators.coords import with_coord_flags
 from roadlog.operators.enrich import enrich, resolve_with_retries
 from roadlog.operators.impute import impute_coords
+from roadlog.operators.stats import median_of_others, middle_values
 from roadlog.plans.geo import settle_replies
 from roadlog.session import run_dir
 
@@ -87,3 +91,12 @@ def test_settle_replies_order_and_statuses(spark):
     got = {r["collision_id"]: (r["Lat_x_AI"], r["Lon_y_AI"]) for r in settle_replies(df).collect()}
     assert got == {"a": (40.1, -74.2), "c": (None, None), "d": (None, None), "e": (3.0, 3.0)}
     assert "b" not in got
+
+
+def test_median_of_the_other_values(spark):
+    groups = {"a": [1.0], "b": [5.0, 1.0], "c": [3.0, 1.0, 2.0], "d": [4.0, 4.0, 1.0, 9.0, 4.0, 7.0], "e": [2.0] * 5}
+    df = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v double")
+    found = df.join(middle_values(df, "k", "v"), "k").select("k", "v", median_of_others(F.col("v"), F.col("middle")))
+    want = [(k, v, median(values[:i] + values[i + 1:]))
+            for k, values in groups.items() for i, v in enumerate(values) if len(values) > 1]
+    assert sorted(map(tuple, found.collect())) == sorted(want)

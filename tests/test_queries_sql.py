@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from roadlog.plans import audits, cleaning, database, etl, feed, geo, history, places, reports, sql_parts, stored, vehicle_feed
+from roadlog.plans import accuracy, audits, cleaning, database, etl, feed, geo, history, places, reports, sql_parts, stored, vehicle_feed
 from roadlog.schemas import CRASH_COLUMNS
 
 from oracle import duck, rows_of_duck, rows_of_spark
@@ -140,3 +140,12 @@ def test_injury_risk_beats_the_share(spark, tables):
     judged = [(rows[i].p_injured, y) for i, y in known if y is not None and held_out(i)]
     error = sum((p - y) ** 2 for p, y in judged)
     assert error <= 0.9 * sum((share - y) ** 2 for _, y in judged)
+
+
+def test_coordinate_accuracy_matches_reference_sql(spark, tables):
+    """Distances may differ in their last digits."""
+    root, con = tables
+    got = sorted(map(tuple, accuracy.coordinate_accuracy(spark, root).collect()))
+    want = sorted(con.execute(accuracy.COORDINATE_ACCURACY_SQL).fetchall())
+    assert [r[:3] for r in got] == [r[:3] for r in want] and len(got) == 4
+    assert all((g[3] is None) == (w[3] is None) and abs((g[3] or 0) - (w[3] or 0)) < 1e-3 for g, w in zip(got, want))

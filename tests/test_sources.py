@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlog import schemas
+from roadlog.plans import landing
 from roadlog.plans.stored import load_movies
 from roadlog.session import run_dir
+from roadlog.sources import landed, paged_http
 from roadlog.sources.catalog import table_exists
 from roadlog.sources.csv_io import read_csv, write_csv
 from roadlog.sources.paged_http import FetchError, fetch_page, read_paged
@@ -58,6 +60,37 @@ def test_paged_source_probe_counts_many_pages(spark):
     assert df.select(F.max("_page")).first()[0] == 10
 
 
+def test_landed_datasets_are_complete(spark):
+    folder, root = _local(run_dir(spark, "test_service")), run_dir(spark, "test_landed")
+    _serve(f"{folder}/crashes", [[{"collision_id": "1"}, {"collision_id": "2", "borough": ""}], [{"collision_id": "3"}]])
+    _serve(f"{folder}/vehicles", [[{"unique_id": "7", "collision_id": "3", "vehicle_make": "X"}]])
+    urls = {name: f"file://{folder}/{name}/p" for name in ("crashes", "vehicles")}
+    ask = {"page_size": 2, "order": None, "template": "{url}-{offset}.json", "wait": 0, "pause": 0}
+    rows = landing.land_datasets(spark, urls, root, **ask).collect()
+    assert sorted(map(tuple, rows), key=repr) == [
+        ("crashes", 0, "1", None, 1), ("crashes", 1, "2", None, 2), ("crashes", 2, "3", None, 1), ("vehicles", 0, "3", "7", 3)]
+    assert landed.crashes(spark, root).columns == [*schemas.CRASH_COLUMNS, "_page", "_seq"]
+
+    # A page shorter than asked for, with more behind it; then one that can't be fetched.
+    _serve(f"{folder}/short", [[{"collision_id": "1"}], [{"collision_id": "2"}]])
+    with pytest.raises(ValueError, match="1 records are missing"):
+        landing.land_dataset(spark, "crashes", f"file://{folder}/short/p", run_dir(spark, "test_short"), **ask)
+    with open(f"{folder}/crashes/p-2.json", "w") as fh:
+        fh.write("[{")
+    with pytest.raises(Exception, match="giving up"):
+        landing.land_dataset(spark, "crashes", urls["crashes"], run_dir(spark, "test_broken"), **ask)
+
+
+def test_requests_of_a_task_wait_for_each_other(tmp_path, monkeypatch):
+    waits = []
+    monkeypatch.setattr(paged_http.time, "sleep", waits.append)
+    _serve(tmp_path, [[{"collision_id": "1"}] * 2] * 3)
+    reader = paged_http.PagedJsonReader(schemas.CRASH_SCHEMA, {
+        "url": f"{tmp_path.as_uri()}/p", "template": "{url}-{offset}.json", "page_size": "2"})
+    assert len(list(reader.read(paged_http.PageRange(0, 2)))) == 6
+    assert waits == [0.5, 0.5]
+
+
 def test_fetch_gives_up_after_bounded_retries(tmp_path):
     waits = []
     with pytest.raises(FetchError):
