@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from roadlog.plans import accuracy, audits, cleaning, database, etl, feed, geo, history, places, reports, sql_parts, stored, vehicle_feed
+from roadlog.plans import accuracy, audits, cleaning, database, etl, factors, feed, forecast, geo, history, places, reports, sql_parts, stored, vehicle_feed
 from roadlog.schemas import CRASH_COLUMNS
 
 from oracle import duck, rows_of_duck, rows_of_spark
@@ -149,3 +149,25 @@ def test_coordinate_accuracy_matches_reference_sql(spark, tables):
     want = sorted(con.execute(accuracy.COORDINATE_ACCURACY_SQL).fetchall())
     assert [r[:3] for r in got] == [r[:3] for r in want] and len(got) == 4
     assert all((g[3] is None) == (w[3] is None) and abs((g[3] or 0) - (w[3] or 0)) < 1e-3 for g, w in zip(got, want))
+
+
+def test_factor_odds_match_reference_sql(spark, tables):
+    """Ratios may differ in their last digits."""
+    root, con = tables
+    got = sorted(map(tuple, factors.factor_injury_odds(spark, root).collect()))
+    want = sorted(con.execute(factors.FACTOR_INJURY_ODDS_SQL).fetchall())
+    assert [r[:3] for r in got] == [r[:3] for r in want] and got
+    assert [r[3] for r in got] == [None if r[3] is None else pytest.approx(r[3]) for r in want]
+
+
+def test_forecast_beats_the_same_month_a_year_earlier(spark, tables):
+    root, con = tables
+    rows = {(r.zip_code, r.month): r.predicted for r in forecast.crash_forecast(spark, root).collect()}
+    counts = {(z, m): n for z, m, n in con.execute(f"""
+        SELECT {sql_parts.strip('zip_code')} AS z, {sql_parts.ym(sql_parts.ts('crash_date'))} AS m, count(*)
+        FROM ({sql_parts.CURRENT_CRASHES}) WHERE z <> '' AND m IS NOT NULL GROUP BY 1, 2""").fetchall()}
+    zips = {z for z, m in counts if "2016" <= m < "2025"}
+    assert set(rows) == {(z, f"{y}-{m:02d}") for z in zips for y in (2025, 2026) for m in range(1, 13)}
+    assert min(rows.values()) >= 0
+    error = lambda guess: sum((guess(z, m) - counts.get((z, m), 0)) ** 2 for z, m in rows if m < "2026")
+    assert error(lambda z, m: rows[z, m]) <= 0.9 * error(lambda z, m: counts.get((z, m.replace("2025", "2024")), 0))
