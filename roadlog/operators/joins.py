@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlog.operators.folding import fold, folded_columns, unfold
+
 
 class CardinalityError(ValueError):
     """A join key that must be unique on the left side repeats."""
@@ -44,7 +46,8 @@ def hot_keys(children: DataFrame, key: str, share: float = 1 / 2000) -> list[tup
 
 def attach_children(parent: DataFrame, children: DataFrame, parent_key: str,
                     child_key: str, null_safe: bool = False,
-                    drop_child_key: bool = False, hot_share: float = 1 / 2000) -> DataFrame:
+                    drop_child_key: bool = False, hot_share: float = 1 / 2000,
+                    shuffled: bool = False) -> DataFrame:
     """Left join of a parent table (one row per key) to its children.
 
     Every parent appears once per matching child, or once with null child
@@ -59,6 +62,7 @@ def attach_children(parent: DataFrame, children: DataFrame, parent_key: str,
     parent that meet no child are dropped afterwards (a hot key always has
     children), which keeps the result exactly that of the plain left join.
     The list of hot keys is bounded by ``1 / hot_share`` and is broadcast.
+    With ``shuffled`` the children never are, however small Spark takes them to be.
     """
     child_cols = [c for c in children.columns if not (drop_child_key and c == child_key)]
     out_cols = parent.columns + child_cols
@@ -67,8 +71,11 @@ def attach_children(parent: DataFrame, children: DataFrame, parent_key: str,
     def matches(pk, ck):
         return pk.eqNullSafe(ck) if null_safe else pk == ck
 
+    def side(df):
+        return df.hint("merge") if shuffled else df
+
     if not hot:
-        joined = parent.join(children, matches(parent[parent_key], children[child_key]), "left")
+        joined = parent.join(side(children), matches(parent[parent_key], children[child_key]), "left")
         return joined.select(*[parent[c] for c in parent.columns], *[children[c] for c in child_cols])
 
     spark = parent.sparkSession
@@ -89,12 +96,25 @@ def attach_children(parent: DataFrame, children: DataFrame, parent_key: str,
                              F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1))
                              .alias("__psalt"))
     cond = matches(parents[parent_key], kids[child_key]) & (parents["__psalt"] == kids["__salt"])
-    joined = parents.join(kids, cond, "left")
+    joined = parents.join(side(kids), cond, "left")
     kept = joined.where(~F.col("__hot") | F.col("__child").isNotNull())
     return kept.select(*[parents[c] for c in parent.columns], *[kids[c] for c in child_cols]) \
         .select(*out_cols)
 
 
+def attach_whole_children(parent: DataFrame, children: DataFrame, parent_key: str, child_key: str,
+                          null_safe: bool = False, drop_child_key: bool = False) -> DataFrame:
+    """:func:`attach_children` for callers that use every column; rows move folded.
+
+    Spark takes a folded row for a short one, so the children are kept from being broadcast.
+    """
+    joined = attach_children(fold(parent, [parent_key], "__parent_texts"), fold(children, [child_key], "__child_texts"),
+                             parent_key, child_key, null_safe=null_safe, drop_child_key=drop_child_key, shuffled=True)
+    joined = unfold(joined, folded_columns(parent, [parent_key]), "__parent_texts")
+    joined = unfold(joined, folded_columns(children, [child_key]), "__child_texts")
+    return joined.select(*parent.columns, *[c for c in children.columns if not (drop_child_key and c == child_key)])
+
+
 def already_seen(batch: DataFrame, existing: DataFrame, key: str = "collision_id",
                  existing_key: str | None = None) -> DataFrame:
     """Rows of ``batch`` whose non-null key is already in ``existing``.

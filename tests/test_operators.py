@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from roadlog.operators.dedup import (duplicate_rows, keep_first, keep_last, page_duplicate_audit,
                                      upsert)
-from roadlog.operators.joins import CardinalityError, already_seen, attach_children, require_unique
+from roadlog.operators.folding import fold, with_folded
+from roadlog.operators.joins import (CardinalityError, already_seen, attach_children, attach_whole_children,
+                                     require_unique)
 from roadlog.operators.ordering import running_sum, top_k, with_position
 from roadlog.operators.stats import exact_medians
 
@@ -141,3 +143,21 @@ def test_top_k_offset_fetches(spark):
     order = [F.col("year").desc()]
     assert [r["year"] for r in top_k(df, order, 1, 0).collect()] == [1983]
     assert [r["year"] for r in top_k(df, order, 1, 1).collect()] == [1982]
+
+
+def test_folded_rows_come_back_unchanged(spark):
+    schema = "k string, seq long, a string, b string, c string"
+    rows = [("1", 1, None, "", ' "x", [null]\n'), ("1", 2, "null", "\\", "\u00e9\u2028\t"), (None, 3, None, None, None)]
+    df = spark.createDataFrame(rows, schema)
+    assert sorted(with_folded(df, ["k"], lambda d: d.where("seq > 0")).collect(), key=lambda r: r["seq"]) == rows
+    assert fold(df, ["k"]).columns == ["k", "seq", "__texts"]
+
+
+def test_whole_rows_are_attached_as_plain_ones(spark):
+    parents = spark.createDataFrame([("a", "1", 1), ("b", None, 2), (None, "", 3)], "k string, p string, n int")
+    children = spark.createDataFrame([("a", "x"), ("a", None), (None, "y"), ("z", "w")] + [("b", "h")] * 40, "k string, c string")
+    for null_safe in (True, False):
+        plain = attach_children(parents, children, "k", "k", null_safe=null_safe, drop_child_key=True)
+        whole = attach_whole_children(parents, children, "k", "k", null_safe=null_safe, drop_child_key=True)
+        assert whole.columns == plain.columns
+        assert sorted(map(repr, whole.collect())) == sorted(map(repr, plain.collect()))
