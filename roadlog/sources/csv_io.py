@@ -1,6 +1,7 @@
 """Headed CSV output and input.
 
-Output is written as part files (one per task), without an index column.
+Output is written as gzip-compressed part files (one per task), without an index
+column; Spark and pandas read them as they read plain ones.
 Arrays are written as JSON text.  The writer is told not to trim values and
 to quote with a double quote, so padded street names survive unchanged.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import types as T
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "compression": "gzip",
     "escape": '"',
     "quoteAll": "false",
     "emptyValue": '""',

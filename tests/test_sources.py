@@ -174,3 +174,11 @@ def test_deliveries_are_kept_by_batch(spark):
     table.append(spark.createDataFrame([], "id long, name string"), 4)
     table.append(spark.createDataFrame([("b", 2)], "name string, id long"), 5)
     assert sorted(map(tuple, table.rows().collect())) == [(1, "a", -1), (2, "b", 5)]
+
+
+def test_csv_is_compressed(spark):
+    path = f"{run_dir(spark, 'test_compressed_csv')}/out"
+    write_csv(spark.range(5000).selectExpr("'Unspecified' AS factor"), path)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert sum(os.path.getsize(f"{path}/{f}") for f in files) < 5000
+    assert read_csv(spark, path, schema="factor string").where("factor = 'Unspecified'").count() == 5000
