@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlog.operators.dedup import (duplicate_rows, keep_first, keep_last, page_duplicate_audit,
-                                     upsert)
+                                     repeated_or_loaded, upsert)
 from roadlog.operators.folding import fold, with_folded
 from roadlog.operators.joins import (CardinalityError, already_seen, attach_children, attach_whole_children,
                                      require_unique)
@@ -161,3 +161,12 @@ def test_whole_rows_are_attached_as_plain_ones(spark):
         whole = attach_whole_children(parents, children, "k", "k", null_safe=null_safe, drop_child_key=True)
         assert whole.columns == plain.columns
         assert sorted(map(repr, whole.collect())) == sorted(map(repr, plain.collect()))
+
+
+def test_lookup_of_loaded_keys_takes_only_asked_ones(spark, capsys):
+    records = spark.createDataFrame([("5", 0), ("7", 0), (None, 0), ("-1", 0)], "collision_id string, _page long")
+    loaded = spark.range(20000).selectExpr("CAST(id AS string) AS collision_id")
+    found = repeated_or_loaded(records, loaded)
+    assert sorted(r["collision_id"] for r in found.collect()) == ["5", "7"]
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
