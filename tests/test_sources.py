@@ -2,6 +2,7 @@
 
 import json
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ def test_landed_datasets_are_complete(spark):
 
 def test_requests_of_a_task_wait_for_each_other(tmp_path, monkeypatch):
     waits = []
-    monkeypatch.setattr(paged_http.time, "sleep", waits.append)
+    monkeypatch.setattr(paged_http, "time", SimpleNamespace(sleep=waits.append))
     _serve(tmp_path, [[{"collision_id": "1"}] * 2] * 3)
     reader = paged_http.PagedJsonReader(schemas.CRASH_SCHEMA, {
         "url": f"{tmp_path.as_uri()}/p", "template": "{url}-{offset}.json", "page_size": "2"})
@@ -176,6 +177,13 @@ def test_deliveries_are_kept_by_batch(spark):
     assert sorted(map(tuple, table.rows().collect())) == [(1, "a", -1), (2, "b", 5)]
 
 
+def test_large_dataset_is_fetched_by_a_bounded_number_of_tasks():
+    options = {"url": "https://example.org/rows", "page_size": 100, "max_rows": 10_000_000, "pages_per_partition": 8}
+    parts = paged_http.PagedJsonReader(schemas.CRASH_SCHEMA, options).partitions()
+    assert len(parts) <= 500
+    assert [p for part in parts for p in range(part.first_page, part.last_page + 1)] == list(range(100_000))
+
+
 def test_csv_is_compressed(spark):
     path = f"{run_dir(spark, 'test_compressed_csv')}/out"
     write_csv(spark.range(5000).selectExpr("'Unspecified' AS factor"), path)
