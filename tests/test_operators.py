@@ -170,3 +170,14 @@ def test_lookup_of_loaded_keys_takes_only_asked_ones(spark, capsys):
     assert sorted(r["collision_id"] for r in found.collect()) == ["5", "7"]
     found.explain()
     assert "LeftSemi" in capsys.readouterr().out
+
+
+def test_duplicate_flags_are_not_sent_through_the_driver(spark, capsys):
+    records = spark.range(20).selectExpr("CAST(id % 9 AS string) AS collision_id", "id % 10 AS _page")
+    loaded = spark.range(3).selectExpr("CAST(id AS string) AS collision_id")
+    found = repeated_or_loaded(records, loaded)
+    seen = sorted((r["collision_id"], r["_page"]) for r in found.where("seen_earlier").collect())
+    assert seen == sorted([(str(i % 9), i % 10) for i in range(20)
+                           if i % 9 < 3 or any(j % 9 == i % 9 and j % 10 < i % 10 for j in range(20))])
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
