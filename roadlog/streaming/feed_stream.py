@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from roadlog import schemas
 from roadlog.functions import month_name, parse_date, year_month
 from roadlog.operators.dedup import repeated_or_loaded
-from roadlog.plans.feed import DELIVERY_SCHEMA, delivery_rows, latest_rows
+from roadlog.plans.feed import DELIVERY_SCHEMA, ORDER_COLS, delivery_rows, latest_rows
 from roadlog.sources.deliveries import DeliveryTable
 from roadlog.sources.json_pages import scan_pages, unreadable_pages
 
@@ -80,14 +80,17 @@ class FeedStreamProcessor:
         self.deliveries.append(scan_pages(pages, skip_damaged=True).withColumn("__origin", F.lit(1)), batch)
         rows = self.deliveries.rows()
         records = rows.where(F.col("batch") == batch).dropDuplicates(["_page", "_seq"])
-        before = rows.where(F.col("batch") < batch)
-        self.audit.append(repeated_or_loaded(records, before), batch)
-
-        keys = records.select(F.col("collision_id").alias("__k")).distinct()
-        touched = before.join(keys, before["collision_id"].eqNullSafe(keys["__k"]), "left_semi")
-        change = _month_counts(latest_rows(touched.unionByName(records))).unionByName(
-            _month_counts(latest_rows(touched), -1))
-        self.changes.append(change.groupBy(*MONTH).agg(F.sum("n_crashes").alias("n_crashes")), batch)
+        before = rows.where(F.col("batch") < batch).select("collision_id", "crash_date", *ORDER_COLS)
+        keys = rows.where(F.col("batch") == batch).select(F.col("collision_id").alias("__k")).distinct()
+        # Looked up once for both tables: each lookup sends the batch's keys to all executors.
+        touched = before.join(keys, before["collision_id"].eqNullSafe(keys["__k"]), "left_semi").persist()
+        try:
+            self.audit.append(repeated_or_loaded(records, touched), batch)
+            change = _month_counts(latest_rows(touched.unionByName(records.select(*touched.columns)))).unionByName(
+                _month_counts(latest_rows(touched), -1))
+            self.changes.append(change.groupBy(*MONTH).agg(F.sum("n_crashes").alias("n_crashes")), batch)
+        finally:
+            touched.unpersist()
 
 
 def feed_page_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
