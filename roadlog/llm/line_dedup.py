@@ -266,12 +266,12 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # What is left has no match among those first lines, but may have one elsewhere.
     rest = words.join(likely.where("later").join(near, ["id", "line"], "left_anti"), ["id", "line"], "left_semi")
     may_match = _may_match("a", "b", percent, True)
-    later = _by_word(rest, "wide").alias("a").join(_by_word(words, "wide").alias("b"), may_match, "left_semi")
-    later = stage(words.join(later.select("id", "line").distinct(), ["id", "line"], "left_semi"), "open_lines")
-    earlier = _by_word(words, "wide").alias("b").join(_by_word(later, "wide").alias("a"), may_match, "left_semi")
-    earlier = words.join(earlier.select("id", "line").distinct(), ["id", "line"], "left_semi")
-    others = _by_word(later, "wide", "words").alias("a").join(
-        _by_word(earlier, "wide", "words").alias("b"), may_match & _verified("a", "b", percent), "left_semi")
+    later = stage(_by_word(rest, "wide").alias("a").join(_by_word(words, "wide").alias("b"), may_match, "left_semi"), "open_words")
+    earlier = _by_word(words, "wide").alias("b").join(later.alias("a"), may_match, "left_semi")
+    # Only rare words through which a line may match another carry all words of their line.
+    all_words = words.select("id", "line", "n", "words")
+    later, earlier = (rows.join(all_words, ["id", "line", "n"]) for rows in (later, earlier))
+    others = later.alias("a").join(earlier.alias("b"), may_match & _verified("a", "b", percent), "left_semi")
     return copies.union(near).union(others.select("id", "line")).distinct()
 
 
