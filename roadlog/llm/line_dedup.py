@@ -1,194 +1,69 @@
 """Removing lines that repeat, exactly or nearly, across documents.
 
-An exact set-similarity join on the distinct words of each line.  Two lines
-whose Jaccard similarity reaches the threshold must share a word among their
-rarest few, so only lines that do are compared.  Lengths, the position of the
-shared word and a bitmap of each line's words rule out most of those without
-reading the lines; the rest are verified on all their words.
-
-Words are hashed and put in order by numpy inside the tasks; Spark groups and
-joins the lines.  Lines of equal words are reduced to their first occurrence before
-the join, and the join asks only whether an earlier match exists, so large
-groups of copies never turn into pairs.
+An exact set-similarity join on the distinct words of each line.  The words of a
+line are put in one order for all lines, the longest first since long words tend to
+be rare.  Few differences can't part all neighbours in that order, so two lines whose
+Jaccard similarity reaches the threshold share a pair of neighbours near its start,
+and only lines that do are compared.  Lengths and a bitmap of each line's words rule
+out most others without reading the lines; the rest are verified on all their words.
+
+Lines of equal words are reduced to their first occurrence before the join, and the
+join asks only whether an earlier match exists, so large groups of copies never turn
+into pairs.
 """
 
 from __future__ import annotations
 
-from hashlib import blake2b
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlog.llm.staging import join_few, stage, table
-from roadlog.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 #: Similarity in percent.
 PERCENT = 80
 
-#: A block of lines is hashed at once: at most so many lines, and characters unless one line has more.
-BLOCK_LINES = 1 << 13
-BLOCK_CHARS = 1 << 19
-#: A word's number: 8 bits for how common it is, then 43 bits of its hash.
-WORD_BITS = 51
-HASH_BITS = 43
-#: Words are counted by the first 16 bits of their hash, so the counts have a fixed size.
-COUNTED_BITS = 16
-#: Lines of so many words also have a bitmap of 128 bits, and one of 512 bits.
-HALF_FROM = 64
-WIDE_FROM = 256
-MAPS = ("bits", "half", "wide")
+#: White space of any kind, other than blanks and line ends.
+SPACES = r"[\p{IsWhite_Space}\x1c-\x1f&&[^ \n]]"
+#: Lines of so many words also have a bitmap of 128 bits.
+HALF_FROM = 96
 
-#: White space: ASCII's by its byte, and all other.
-_IS_SPACE = np.array([c < 128 and chr(c).isspace() for c in range(256)])
-_WIDE_SPACES = [chr(c) for c in range(128, 1 << 16) if chr(c).isspace()]
 
-_BASE = 0x9E3779B97F4A7C15
-_powers: list[np.ndarray] = []
+def _neighbours(percent: int) -> str:
+    """How many pairs of neighbours a line of ``n`` words is found by; none if only equal words are similar.
 
+    A word that only one line has parts two pairs of its own line, and one of the other.  At
+    50 percent or less that may be all of them, and single words take the place of pairs.
+    """
+    most = f"(2 * n * {100 - percent}) div 100 + 1" if percent > 50 else f"n - (n * {percent} + 99) div 100 + 1"
+    return f"if(100 * n >= {percent} * (n + 1), cast({most} as int), 0)"
 
-def _powers_of_base(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number modulo 2^64, and their inverses."""
-    if not _powers or len(_powers[0]) < size:
-        _powers[:] = [np.multiply.accumulate(np.full(size, b, dtype=np.uint64))
-                      for b in (_BASE, pow(_BASE, -1, 1 << 64))]
-    return _powers[0], _powers[1]
 
+def text_lines(docs: DataFrame, *keep: str) -> DataFrame:
+    """The lines of ``docs`` (id, text) in lower case, without blank ones; only blanks part their words."""
+    text = F.regexp_replace(F.lower("text"), SPACES, " ")
+    return docs.select("id", *keep, F.posexplode(F.split(text, "\n")).alias("line", "text")).where("trim(text) != ''")
 
-def word_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word of ``lines``, and the number of its line.
 
-    Words stand between white space of any kind; case doesn't count.
-    """
-    text = ("\n".join(lines) + "\n").lower()
-    if not text.isascii():
-        for space in _WIDE_SPACES:
-            text = text.replace(space, " ")
-    data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
-    powers, inverses = _powers_of_base(len(data))
-    edges = np.flatnonzero(np.diff(_IS_SPACE[data], prepend=True))
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(data * powers[:len(data)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * inverses[starts]
-    for shift in (32, 29):
-        hashes = (hashes ^ (hashes >> np.uint64(shift))) * np.uint64(0xD6E8FEB86659FD93)
-    counts = np.diff(np.searchsorted(starts, np.flatnonzero(data == 10)), prepend=0)
-    return hashes ^ (hashes >> np.uint64(32)), np.repeat(np.arange(len(lines)), counts)
-
-
-def ordered_words(lines: list[str], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the distinct words of each line, rarest first, and how many each line has."""
-    hashes, line = word_hashes(lines)
-    rank = ranks[hashes >> np.uint64(64 - COUNTED_BITS)].astype(np.uint64)
-    keys = ((line.astype(np.uint64) << np.uint64(WORD_BITS)) | (rank << np.uint64(HASH_BITS))
-            | (hashes >> np.uint64(64 - HASH_BITS)))
-    keys.sort()
-    new = np.ones(len(keys), dtype=bool)
-    np.not_equal(keys[1:], keys[:-1], out=new[1:])
-    keys = keys[new]
-    counts = np.bincount((keys >> np.uint64(WORD_BITS)).astype(np.int64), minlength=len(lines))
-    return keys & np.uint64((1 << WORD_BITS) - 1), counts
-
-
-def _blocks(rows):
-    """Cuts (id, line number, line) into blocks of bounded size."""
-    block, size = [], 0
-    for row in rows:
-        if block and (len(block) == BLOCK_LINES or size + len(row[2]) > BLOCK_CHARS):
-            yield tuple(zip(*block))
-            block, size = [], 0
-        block.append(row)
-        size += len(row[2])
-    if block:
-        yield tuple(zip(*block))
-
-
-def _lines(batches):
-    """(id, line number, line) of texts; of the lines ``wanted`` only, if the batches name them."""
-    for batch in batches:
-        wanted = batch.column("wanted") if "wanted" in batch.schema.names else None
-        for i, (key, text) in enumerate(zip(batch.column("id").to_pylist(), batch.column("text"))):
-            lines = text.as_py().split("\n")
-            for at in range(len(lines)) if wanted is None else wanted[i].as_py():
-                if at < len(lines):  # rows that repeat an id may have fewer
-                    yield key, at, lines[at]
-
-
-def word_ranks(docs: DataFrame) -> np.ndarray:
-    """How common words are, by the first bits of their hash: four steps for each doubling."""
-    def count(batches):
-        total = np.zeros(1 << COUNTED_BITS, dtype=np.int64)
-        for _, _, lines in _blocks(_lines(batches)):
-            total += np.bincount((word_hashes(lines)[0] >> np.uint64(64 - COUNTED_BITS)).astype(np.int64),
-                                 minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["part", "count"])
-
-    counts = np.zeros(1 << COUNTED_BITS)
-    for part, n in docs.select("id", "text").mapInArrow(count, "part int, count long").groupBy("part").agg(F.sum("count")).collect():
-        counts[part] = n
-    return (4 * np.log2(counts + 1)).astype(np.uint8)
-
-
-def bitmaps(words: np.ndarray, n: np.ndarray) -> list[pa.Array]:
-    """Bitmaps that change by at most one bit for each word by which two lines differ.
-
-    ``bits`` has 64 bits.  ``half`` has those of every other word, so that it and what
-    it leaves of ``bits`` make 128.  ``wide`` has 512.
-    """
-    def of(chosen, sizes):
-        return np.bitwise_xor.reduceat(chosen, np.cumsum(sizes) - sizes).view(np.int64)
-
-    bit = np.uint64(1) << (words & np.uint64(63))
-    part = (words >> np.uint64(6)) & np.uint64(7)
-    long = n >= WIDE_FROM
-    wide = np.zeros((8, len(n)), dtype=np.int64)
-    if long.any():
-        mine = np.repeat(long, n)
-        for k in range(8):
-            wide[k, long] = of(np.where(part[mine] == k, bit[mine], np.uint64(0)), n[long])
-    return [pa.array(of(bit, n)), pa.array(of(bit * (part & np.uint64(1)), n), mask=n < HALF_FROM),
-            pa.StructArray.from_arrays([pa.array(w) for w in wide], [f"w{k}" for k in range(8)], mask=pa.array(~long))]
-
-
-def described_lines(docs: DataFrame, ranks: np.ndarray, percent: int, all_words: bool) -> DataFrame:
-    """Lines that aren't blank: ``n`` words, their bitmaps (``maps``) and the rarest of them, ``prefix``.
-
-    The prefix is empty if a line is so short that only one of the same words is similar.
-    Adds a digest of the words (``key``), or the words themselves if ``all_words``.
+def line_words(lines: DataFrame) -> DataFrame:
+    """``lines`` (id, line, text) with their distinct ``words`` and how many those are (``n``)."""
+    words = F.array_distinct(F.array_remove(F.split("text", " "), ""))
+    return lines.select("id", "line", words.alias("words")).select("*", F.size("words").alias("n"))
+
+
+def described_lines(lines: DataFrame, percent: int) -> DataFrame:
+    """``lines`` (id, line, words, n) with a ``digest`` of the words, bitmaps and the first words in order (``prefix``).
+
+    A word's number has 5 bits for its length and 27 of a hash, so that the longest words come first.
+    The bitmaps change by at most one bit for each word by which two lines differ.  ``bits`` has 64
+    bits.  ``half`` has those of every other word, so that it and what it leaves of ``bits`` make 128.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def describe(batches):
-        for ids, numbers, lines in _blocks(_lines(batches)):
-            words, n = ordered_words(lines, shared.value)
-            rows = np.flatnonzero(n)
-            if not len(rows):
-                continue
-            n = n[rows]
-            ends = np.cumsum(n)
-            starts = ends - n
-            # Two similar lines share one of so many of their rarest words.
-            sizes = np.where(100 * n >= percent * (n + 1), n - (n * percent + 99) // 100 + 1, 0)
-            in_prefix = np.arange(len(words)) - np.repeat(starts, n) < np.repeat(sizes, n)
-            prefix = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
-                                              words[in_prefix].astype(np.uint32).view(np.int32))
-            if all_words:
-                last = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), words.view(np.int64))
-            else:
-                last = pa.array([blake2b(words[a:b], digest_size=16).digest() for a, b in zip(starts, ends)], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(ids, dtype=np.int64)[rows]), pa.array(np.array(numbers, dtype=np.int32)[rows]),
-                 pa.array(n.astype(np.int32)), *bitmaps(words, n), prefix, last],
-                ["id", "line", "n", *MAPS, "prefix", "words" if all_words else "key"])
-
-    wide = ", ".join(f"w{k}: long" for k in range(8))
-    return docs.mapInArrow(describe, f"id long, line int, n int, bits long, half long, wide struct<{wide}>, prefix array<int>, "
-                           + ("words array<long>" if all_words else "key binary"))
+    number = "transform(words, word -> shiftleft(15 - least(octet_length(word), 31), 27) | shiftrightunsigned(hash(word), 5))"
+    numbers = lines.select("id", "line", "n", F.xxhash64(F.sort_array("words")).alias("digest"),
+                           F.sort_array(F.expr(number)).alias("numbers"))
+    bits = "aggregate(numbers, 0L, (bits, word) -> bits ^ shiftleft(1L, word))"
+    half = "aggregate(numbers, 0L, (bits, word) -> bits ^ shiftleft(cast(shiftright(word, 6) & 1 as long), word))"
+    return numbers.select("id", "line", "n", "digest", F.expr(bits).alias("bits"), F.expr(f"if(n < {HALF_FROM}, null, {half})").alias("half"),
+                          F.expr(f"slice(numbers, 1, {_neighbours(percent)} + 1)").alias("prefix"))
 
 
 def _earlier(a: str, b: str) -> Column:
@@ -196,44 +71,50 @@ def _earlier(a: str, b: str) -> Column:
     return F.expr(f"{b}.id < {a}.id or ({b}.id = {a}.id and {b}.line < {a}.line)")
 
 
-def _shared(a: str, b: str, percent: int) -> Column:
-    """How many words two lines must share to be similar."""
-    return F.expr(f"({percent} * ({a}.n + {b}.n) + {99 + percent}) div {100 + percent}")
+def _differ(bits: str, half: str) -> str:
+    """Least number of words by which two lines differ, from their bitmaps' sums without carry."""
+    return f"coalesce(bit_count({half}) + bit_count({bits} ^ {half}), bit_count({bits}))"
 
 
-def _may_match(a: str, b: str, percent: int, wide: bool) -> Column:
-    """Join condition of a line ``a`` and an earlier one, ``b``, that share a rare word.
+def _may_match(a: str, b: str, percent: int) -> Column:
+    """Join condition of a line ``a`` and an earlier one, ``b``, that share a pair of neighbours.
 
-    Similar lines differ by at most a fixed part of the words of both, which their bitmaps,
-    lengths and the places of the shared word must allow.  ``wide`` bitmaps cost more to compare.
+    Similar lines differ by at most a fixed part of the words of both, which their bitmaps
+    and lengths must allow.
     """
-    tests = [f"bit_count({a}.bits ^ {b}.bits)",
-             f"{a}.n + {b}.n - 2 * least({a}.n - {a}.pos, {b}.n - {b}.pos)",
-             f"coalesce(bit_count({a}.half ^ {b}.half) + bit_count({a}.bits ^ {a}.half ^ {b}.bits ^ {b}.half), 0)"]
-    if wide:
-        tests.append("coalesce(" + " + ".join(f"bit_count({a}.wide.w{k} ^ {b}.wide.w{k})" for k in range(8)) + ", 0)")
-    found = F.expr(f"{a}.word = {b}.word")
-    for differ in tests:
-        found &= F.expr(f"({differ}) * {100 + percent} <= ({a}.n + {b}.n) * {100 - percent}")
+    found = F.expr(f"{a}.key = {b}.key")
+    for differ in (f"abs({a}.n - {b}.n)", _differ(f"({a}.bits ^ {b}.bits)", f"({a}.half ^ {b}.half)")):
+        found &= F.expr(f"{differ} * {100 + percent} <= ({a}.n + {b}.n) * {100 - percent}")
     return found & _earlier(a, b)
 
 
 def _verified(a: str, b: str, percent: int) -> Column:
-    return F.size(F.array_intersect(f"{a}.words", f"{b}.words")) >= _shared(a, b, percent)
+    """Whether two lines share enough words to be similar."""
+    least = F.expr(f"({percent} * ({a}.n + {b}.n) + {99 + percent}) div {100 + percent}")
+    return F.size(F.array_intersect(f"{a}.words", f"{b}.words")) >= least
+
+
+def _keys(lines: DataFrame, percent: int) -> DataFrame:
+    """A row (key, id, line) for each pair of neighbours that a line is found by."""
+    following = "coalesce(get(prefix, pos + 1), 0)" if percent > 50 else "0"
+    key = f"coalesce(shiftleft(cast(word as long), 32) | (cast({following} as long) & 4294967295), 0)"
+    return (lines.select("id", "line", "n", "prefix", F.posexplode("prefix").alias("pos", "word"))
+            .where(f"pos < {_neighbours(percent)}").select(F.expr(key).alias("key"), "id", "line"))
 
 
-def _by_word(lines: DataFrame, *keep: str) -> DataFrame:
-    return lines.select("id", "line", "n", "bits", "half", *keep, F.posexplode("prefix").alias("pos", "word"))
+def _of_shared_keys(lines: DataFrame, percent: int) -> DataFrame:
+    """A row for each pair of neighbours that a line is found by, if another line has the same."""
+    same = F.count("*").over(Window.partitionBy("key"))
+    found = _keys(lines, percent).withColumn("same", same).where("same > 1").drop("same")
+    return found.join(lines.select("id", "line", "n", "bits", "half"), ["id", "line"])
 
 
-def _match_first_of_word(lines: DataFrame, percent: int) -> DataFrame:
-    """Lines that are similar to the first line with one of their rare words."""
-    rows = _by_word(lines, "wide")
-    heads = rows.groupBy("word").agg(F.min(F.struct("id", "line", "n", *MAPS, "pos")).alias("b")).select("word", "b.*")
-    pairs = (rows.alias("a").join(heads.alias("b"), _may_match("a", "b", percent, True))
+def _match_first_of_key(rows: DataFrame, words: DataFrame, percent: int) -> DataFrame:
+    """Lines that are similar to the first line with one of their keys."""
+    heads = rows.groupBy("key").agg(F.min(F.struct("id", "line", "n", "bits", "half")).alias("b")).select("key", "b.*")
+    pairs = (rows.alias("a").join(heads.alias("b"), _may_match("a", "b", percent))
              .select("a.id", "a.line", F.col("b.id").alias("id2"), F.col("b.line").alias("line2")).distinct())
-    words = lines.select("id", "line", "n", "words")
-    return (pairs.join(words.withColumnsRenamed({"id": "id2", "line": "line2"}).select("id2", "line2", F.struct("n", "words").alias("b")),
+    return (pairs.join(words.select(F.col("id").alias("id2"), F.col("line").alias("line2"), F.struct("n", "words").alias("b")),
                        ["id2", "line2"])
             .join(words.select("id", "line", F.struct("n", "words").alias("a")), ["id", "line"])
             .where(_verified("a", "b", percent)).select("id", "line").distinct())
@@ -244,33 +125,32 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Lines are ordered by document id, then position, both from the smallest.
     """
-    ranks = word_ranks(docs)
-    lines = stage(described_lines(docs, ranks, percent, False), "lines")
-    first = F.min(F.struct("id", "line", "n", "bits", "half", "prefix")).alias("first")
-    firsts = stage(lines.groupBy("key").agg(first).select("first.*"), "first_lines")
+    lines = stage(described_lines(line_words(text_lines(docs)), percent), "lines")
+    first = F.min(F.struct("id", "line", "half", "prefix")).alias("first")
+    firsts = stage(lines.groupBy("digest", "bits", "n").agg(first).select("first.*", "n", "bits"), "first_lines")
     copies = lines.select("id", "line").join(firsts, ["id", "line"], "left_anti")
 
-    rows = _by_word(firsts)
-    later = rows.alias("a").join(rows.alias("b"), _may_match("a", "b", percent, False), "left_semi")
-    earlier = rows.alias("b").join(rows.alias("a"), _may_match("a", "b", percent, False), "left_semi")
+    rows = stage(_of_shared_keys(firsts, percent), "shared_keys")
+    may_match = _may_match("a", "b", percent)
+    later = rows.alias("a").join(rows.alias("b"), may_match, "left_semi")
+    earlier = rows.alias("b").join(rows.alias("a"), may_match, "left_semi")
     likely = stage(later.select("id", "line", F.lit(True).alias("later"))
                    .union(earlier.select("id", "line", F.lit(False)))
                    .groupBy("id", "line").agg(F.max("later").alias("later")), "likely_lines")
 
     count = likely.count()
     wanted = likely.groupBy("id").agg(F.collect_list("line").alias("wanted"))
-    texts = join_few(docs, wanted, "id", "inner", count).select("id", "text", "wanted")
-    words = stage(described_lines(texts, ranks, percent, True), "likely_line_words")
-    near = stage(_match_first_of_word(words, percent), "near_first_lines")
+    texts = text_lines(join_few(docs, wanted, "id", "inner", count), "wanted").where("array_contains(wanted, line)")
+    words = stage(line_words(texts), "likely_line_words")
+    rows = stage(join_few(rows, likely, ["id", "line"], "inner", count), "likely_keys")
+    near = stage(_match_first_of_key(rows, words, percent), "near_first_lines")
 
     # What is left has no match among those first lines, but may have one elsewhere.
-    rest = words.join(likely.where("later").join(near, ["id", "line"], "left_anti"), ["id", "line"], "left_semi")
-    may_match = _may_match("a", "b", percent, True)
-    later = stage(_by_word(rest, "wide").alias("a").join(_by_word(words, "wide").alias("b"), may_match, "left_semi"), "open_words")
-    earlier = _by_word(words, "wide").alias("b").join(later.alias("a"), may_match, "left_semi")
-    # Only rare words through which a line may match another carry all words of their line.
-    all_words = words.select("id", "line", "n", "words")
-    later, earlier = (rows.join(all_words, ["id", "line", "n"]) for rows in (later, earlier))
+    rest = join_few(rows.where("later"), near, ["id", "line"], "left_anti", count)
+    later = stage(rest.alias("a").join(rows.alias("b"), may_match, "left_semi"), "open_keys")
+    earlier = rows.alias("b").join(later.alias("a"), may_match, "left_semi")
+    # Only keys through which a line may match another carry all words of their line.
+    later, earlier = (keys.join(words, ["id", "line", "n"]) for keys in (later, earlier))
     others = later.alias("a").join(earlier.alias("b"), may_match & _verified("a", "b", percent), "left_semi")
     return copies.union(near).union(others.select("id", "line")).distinct()
 

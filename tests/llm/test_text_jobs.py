@@ -279,15 +279,45 @@ def test_repeated_lines_of_rows_that_repeat_an_id(spark):
     assert (2, "") in got and (1, line) in got
 
 
-def test_word_hashes_tell_words_apart():
+def test_word_hashes_tell_words_apart(spark):
     lines = ["Ab ab  a", "", " \t", "ba\té\u00a0É " + "z" * 5000, ""]
-    hashes, line = line_dedup.word_hashes(lines)
     words = [(i, w) for i, text in enumerate(lines) for w in text.lower().split()]
-    assert line.tolist() == [i for i, _ in words]
-    assert len(dict(zip(hashes.tolist(), (w for _, w in words)))) == len({w for _, w in words})
+    docs = spark.createDataFrame([(0, "\n".join(lines)), (1, "\n".join(w for _, w in words))], "id long, text string")
+    found = line_dedup.line_words(line_dedup.text_lines(docs)).orderBy("id", "line")
+    assert [(r.line, w) for r in found.where("id = 0").collect() for w in r.words] == list(dict.fromkeys(words))
+    hashes = [r.digest for r in line_dedup.described_lines(found.where("id = 1"), 80).orderBy("line").collect()]
+    assert len(hashes) == len(words)
+    assert len(dict(zip(hashes, (w for _, w in words)))) == len({w for _, w in words})
     assert all(hashes[i] == hashes[j] for i, (_, a) in enumerate(words) for j, (_, b) in enumerate(words) if a == b)
 
 
+def test_words_of_lines_stand_between_white_space_of_any_kind(spark):
+    spaces = [chr(c) for c in range(1 << 16) if chr(c).isspace() and chr(c) != "\n"]
+    docs = spark.createDataFrame([(0, "".join(f"w{i}{space}" for i, space in enumerate(spaces)))], "id long, text string")
+    assert line_dedup.line_words(line_dedup.text_lines(docs)).first().words == [f"w{i}" for i in range(len(spaces))]
+
+
+def test_repeated_lines_are_found_by_dataframe_operations_alone(docs, monkeypatch):
+    plans = []
+
+    def staged(df, name):
+        plans.append(df._jdf.queryExecution().toString())
+        return stage(df, name)
+
+    monkeypatch.setattr(line_dedup, "stage", staged)
+    plans.append(line_dedup.drop_repeated_lines(docs)._jdf.queryExecution().toString())
+    assert len(plans) > 1 and not any(step in plan for plan in plans for step in ("MapIn", "Python", "InPandas"))
+
+
+@pytest.mark.parametrize("percent", [40, 51, 65, 90])
+def test_repeated_lines_of_any_similarity_equal_brute_force(spark, percent):
+    rng = random.Random(percent)
+    lines = [rng.sample("abcdefghijklmnop", rng.randint(1, 12)) for _ in range(120)]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "id long, text string")
+    want = {i for i, a in enumerate(lines) if any(_similar(set(a), set(b), percent / 100) for b in lines[:i])}
+    assert {r.id for r in line_dedup.repeated_lines(docs, percent).collect()} == want
+
+
 def _prose(rng, letters):
     return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 7))) for _ in range(40))
 
